@@ -8,7 +8,7 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import advisories, bridge, lookups, reports
+from fleetrecon.plans import advisories, bridge, lookups, profiles, reports, summaries
 
 JOBS = {
     "first_network_element": lookups.first_network_element,
@@ -40,6 +40,21 @@ JOBS = {
     "bridged_report": reports.bridged_report,
     "report_completeness": reports.report_completeness,
     "report_agreement": reports.report_agreement,
+    "items_per_element": profiles.items_per_element,
+    "duplicate_key_profile": profiles.duplicate_key_profile,
+    "null_key_profile": profiles.null_key_profile,
+    "dangling_references": profiles.dangling_references,
+    "contract_conflicts": profiles.contract_conflicts,
+    "element_relisting_changes": profiles.element_relisting_changes,
+    "feed_row_counts": profiles.feed_row_counts,
+    "feed_head": profiles.feed_head,
+    "feed_select": profiles.feed_select,
+    "uncovered_hardware": profiles.uncovered_hardware,
+    "approx_distinct_serials": profiles.approx_distinct_serials,
+    "coverage_status_summary": summaries.coverage_status_summary,
+    "software_release_summary": summaries.software_release_summary,
+    "product_family_coverage": summaries.product_family_coverage,
+    "eol_year_summary": summaries.eol_year_summary,
 }
 
 REFERENCE_SQL = {
@@ -70,4 +85,18 @@ REFERENCE_SQL = {
     "full_report": reports.FULL_REPORT_SQL,
     "bridged_report": reports.BRIDGED_REPORT_SQL,
     "report_completeness": reports.REPORT_COMPLETENESS_SQL,
+    "items_per_element": profiles.ITEMS_PER_ELEMENT_SQL,
+    "duplicate_key_profile": profiles.DUPLICATE_KEY_PROFILE_SQL,
+    "null_key_profile": profiles.NULL_KEY_PROFILE_SQL,
+    "dangling_references": profiles.DANGLING_REFERENCES_SQL,
+    "contract_conflicts": profiles.CONTRACT_CONFLICTS_SQL,
+    "element_relisting_changes": profiles.ELEMENT_RELISTING_CHANGES_SQL,
+    "feed_row_counts": profiles.FEED_ROW_COUNTS_SQL,
+    "feed_head": profiles.FEED_HEAD_SQL,
+    "feed_select": profiles.FEED_SELECT_SQL,
+    "uncovered_hardware": profiles.UNCOVERED_HARDWARE_SQL,
+    "coverage_status_summary": summaries.COVERAGE_STATUS_SUMMARY_SQL,
+    "software_release_summary": summaries.SOFTWARE_RELEASE_SUMMARY_SQL,
+    "product_family_coverage": summaries.PRODUCT_FAMILY_COVERAGE_SQL,
+    "eol_year_summary": summaries.EOL_YEAR_SUMMARY_SQL,
 }
