@@ -8,7 +8,8 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import advisories, bridge, lookups, profiles, reports, summaries
+from fleetrecon.plans import (advisories, bridge, landing, lookups, page_reports, profiles,
+                              reports, summaries)
 
 JOBS = {
     "first_network_element": lookups.first_network_element,
@@ -55,6 +56,15 @@ JOBS = {
     "software_release_summary": summaries.software_release_summary,
     "product_family_coverage": summaries.product_family_coverage,
     "eol_year_summary": summaries.eol_year_summary,
+    "paged_feed_scan": landing.paged_feed_scan,
+    "page_cutoff": landing.page_cutoff,
+    "corrupt_page_quarantine": landing.corrupt_page_quarantine,
+    "records_to_table": landing.records_to_table,
+    "field_profile": landing.field_profile,
+    "report_readiness": landing.report_readiness,
+    "page_ingest": landing.page_ingest,
+    "full_report_from_pages": page_reports.full_report_from_pages,
+    "bridged_report_from_pages": page_reports.bridged_report_from_pages,
 }
 
 REFERENCE_SQL = {

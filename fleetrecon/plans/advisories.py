@@ -24,6 +24,7 @@ from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS, first_bulletins
 from fleetrecon.sources.tables import Feeds
 
 CRITICAL = "Critical"  # the one rating value counted as critical, compared exactly
+ADVISORY_ID = "securityAdvisoryInstanceId"
 
 
 def is_critical(rating: Column) -> Column:
@@ -31,33 +32,35 @@ def is_critical(rating: Column) -> Column:
     return F.coalesce(rating == F.lit(CRITICAL), F.lit(False))
 
 
-def bulletin_weights(advisory_bulletins: DataFrame) -> DataFrame:
-    """Per advisory id: catalog rows and critical catalog rows."""
+def bulletin_weights(advisory_bulletins: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per advisory id (and tenant, for tenant catalogs): rows and critical rows."""
     return (advisory_bulletins
-            .groupBy("securityAdvisoryInstanceId")
+            .groupBy(*(keys or [ADVISORY_ID]))
             .agg(F.count(F.lit(1)).alias("bulletins"),
                  F.count_if(is_critical(F.col("securityImpactRating"))).alias("critical_bulletins")))
 
 
-def device_advisory_counts(advisories: DataFrame, advisory_bulletins: DataFrame) -> DataFrame:
+def device_advisory_counts(advisories: DataFrame, advisory_bulletins: DataFrame,
+                           tenant_catalog: bool = False) -> DataFrame:
     """Per tenant and non-null device: total and critical finding pairs.
 
     Devices without findings do not appear; a device with findings but no
-    critical pair has ``critical`` 0.
+    critical pair has ``critical`` 0.  ``tenant_catalog`` matches findings
+    with the catalog rows of their own tenant (catalogs read per tenant).
     """
-    weights = bulletin_weights(advisory_bulletins)
+    keys = ["customerId", ADVISORY_ID] if tenant_catalog else [ADVISORY_ID]
+    weights = bulletin_weights(advisory_bulletins, keys)
     findings = advisories.where(F.col("neInstanceId").isNotNull())
-    n_catalog = weights.count()
-    if n_catalog <= CATALOG_BROADCAST_ROWS:
-        weighted = (findings.select("customerId", "neInstanceId", "securityAdvisoryInstanceId")
-                    .join(F.broadcast(weights), "securityAdvisoryInstanceId", "left")
+    if not tenant_catalog and weights.count() <= CATALOG_BROADCAST_ROWS:
+        weighted = (findings.select("customerId", "neInstanceId", ADVISORY_ID)
+                    .join(F.broadcast(weights), ADVISORY_ID, "left")
                     .select("customerId", "neInstanceId",
                             F.coalesce("bulletins", F.lit(1)).alias("pairs"),
                             F.coalesce("critical_bulletins", F.lit(0)).alias("critical_pairs")))
     else:
-        pre = (findings.groupBy("customerId", "neInstanceId", "securityAdvisoryInstanceId")
+        pre = (findings.groupBy("customerId", "neInstanceId", ADVISORY_ID)
                .agg(F.count(F.lit(1)).alias("n")))
-        weighted = (lookup_join(pre, weights, ["securityAdvisoryInstanceId"], null_safe=False,
+        weighted = (lookup_join(pre, weights, keys, null_safe=False,
                                 salt_by=["customerId", "neInstanceId"])
                     .select("customerId", "neInstanceId",
                             (F.col("n") * F.coalesce("bulletins", F.lit(1))).alias("pairs"),

@@ -42,24 +42,30 @@ def first_bulletins(advisory_bulletins: DataFrame) -> DataFrame:
     return keep_first(advisory_bulletins, ["securityAdvisoryInstanceId"])
 
 
-def first_eol_bulletins(eol_bulletins: DataFrame) -> DataFrame:
-    """The first catalog row of each end-of-life bulletin id."""
-    return keep_first(eol_bulletins, ["hwEolInstanceId"])
+def first_eol_bulletins(eol_bulletins: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The first catalog row of each end-of-life bulletin id (per tenant if keyed so)."""
+    return keep_first(eol_bulletins, keys or ["hwEolInstanceId"])
 
 
-def eol_dates_of(eol_notices: DataFrame, eol_bulletins: DataFrame) -> DataFrame:
+def eol_dates_of(eol_notices: DataFrame, eol_bulletins: DataFrame,
+                 tenant_catalog: bool = False) -> DataFrame:
     """Per tenant and item id, the dates of its first notice's first bulletin.
 
     A first notice without a bulletin gives null dates even when a later
     notice has one; the notice is chosen before the bulletin is looked up.
+    ``tenant_catalog`` looks bulletins up in the notice's own tenant catalog.
     """
     notice = keep_first(eol_notices.select("customerId", "seq", "hwInstanceId", "hwEolInstanceId"),
                         ["customerId", "hwInstanceId"])
-    bulletin = first_eol_bulletins(eol_bulletins).select(
-        "hwEolInstanceId", "lastDateOfSupport", "eoSwMaintenanceReleasesDate")
-    return (catalog_join(notice, bulletin, ["hwEolInstanceId"], CATALOG_BROADCAST_ROWS)
-                  .select("customerId", "hwInstanceId", "lastDateOfSupport",
-                          "eoSwMaintenanceReleasesDate"))
+    keys = ["customerId", "hwEolInstanceId"] if tenant_catalog else ["hwEolInstanceId"]
+    bulletin = first_eol_bulletins(eol_bulletins, keys).select(
+        *keys, "lastDateOfSupport", "eoSwMaintenanceReleasesDate")
+    if tenant_catalog:
+        dated = lookup_join(notice, bulletin, keys, null_safe=False)
+    else:
+        dated = catalog_join(notice, bulletin, keys, CATALOG_BROADCAST_ROWS)
+    return dated.select("customerId", "hwInstanceId", "lastDateOfSupport",
+                        "eoSwMaintenanceReleasesDate")
 
 
 # --- registered queries ----------------------------------------------------

@@ -54,18 +54,21 @@ def device_lookup(elements: DataFrame, counts: DataFrame) -> DataFrame:
 
 def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage: DataFrame,
                      advisories: DataFrame, advisory_bulletins: DataFrame,
-                     eol_notices: DataFrame, eol_bulletins: DataFrame) -> DataFrame:
+                     eol_notices: DataFrame, eol_bulletins: DataFrame,
+                     tenant_catalogs: bool = False) -> DataFrame:
     """The full report (customerId, seq and the 26 columns) from the seven feeds.
 
     Inputs need the landed-table columns; extra columns are ignored.
+    ``tenant_catalogs`` reads both bulletin catalogs per tenant (they then
+    carry customerId) instead of one catalog shared by all tenants.
     """
     hw = hardware.select(*FULL_HARDWARE_COLUMNS)
     elements = first_elements(network_elements).select("customerId", "neInstanceId",
                                                        *ELEMENT_COLUMNS)
-    counts = device_advisory_counts(advisories, advisory_bulletins)
+    counts = device_advisory_counts(advisories, advisory_bulletins, tenant_catalogs)
     devices = device_lookup(elements, counts)
     contracts = first_contracts(coverage).select("customerId", "serialNumber", *CONTRACT_COLUMNS)
-    eol = eol_dates_of(eol_notices, eol_bulletins)
+    eol = eol_dates_of(eol_notices, eol_bulletins, tenant_catalogs)
 
     joined = lookup_join(hw, devices, ["customerId", "neInstanceId"])
     joined = lookup_join(joined, contracts, ["customerId", "serialNumber"])
