@@ -8,7 +8,7 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import (advisories, bridge, landing, lookups, page_reports, profiles,
+from fleetrecon.plans import (advisories, bridge, exports, landing, lookups, page_reports, profiles,
                               reports, summaries)
 
 JOBS = {
@@ -65,6 +65,7 @@ JOBS = {
     "page_ingest": landing.page_ingest,
     "full_report_from_pages": page_reports.full_report_from_pages,
     "bridged_report_from_pages": page_reports.bridged_report_from_pages,
+    "csv_export": exports.csv_export,
 }
 
 REFERENCE_SQL = {
@@ -109,4 +110,5 @@ REFERENCE_SQL = {
     "software_release_summary": summaries.SOFTWARE_RELEASE_SUMMARY_SQL,
     "product_family_coverage": summaries.PRODUCT_FAMILY_COVERAGE_SQL,
     "eol_year_summary": summaries.EOL_YEAR_SUMMARY_SQL,
+    "csv_export": exports.CSV_EXPORT_SQL,
 }
