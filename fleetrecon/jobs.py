@@ -8,7 +8,7 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import (advisories, bridge, exports, landing, lookups, page_reports, profiles,
+from fleetrecon.plans import (advisories, bridge, exports, identity, landing, lookups, page_reports, profiles,
                               reports, summaries)
 
 JOBS = {
@@ -66,6 +66,7 @@ JOBS = {
     "full_report_from_pages": page_reports.full_report_from_pages,
     "bridged_report_from_pages": page_reports.bridged_report_from_pages,
     "csv_export": exports.csv_export,
+    "asset_identity_components": identity.asset_identity_components,
 }
 
 REFERENCE_SQL = {
@@ -111,4 +112,5 @@ REFERENCE_SQL = {
     "product_family_coverage": summaries.PRODUCT_FAMILY_COVERAGE_SQL,
     "eol_year_summary": summaries.EOL_YEAR_SUMMARY_SQL,
     "csv_export": exports.CSV_EXPORT_SQL,
+    "asset_identity_components": identity.ASSET_IDENTITY_COMPONENTS_SQL,
 }

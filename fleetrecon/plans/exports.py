@@ -116,7 +116,7 @@ SELECT customerId, seq,
        array_to_string(list_transform(
          [CAST(neInstanceId AS VARCHAR), ipAddress, hostname, sysName, swType, swVersion,
           collectorId, sysLocation],
-         v -> CASE WHEN v IS NULL THEN ''
+         lambda v: CASE WHEN v IS NULL THEN ''
                    WHEN regexp_matches(v, '[,"\r\n]') THEN '"' || replace(v, '"', '""') || '"'
                    ELSE v END), ',') AS line
 FROM network_elements
