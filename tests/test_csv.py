@@ -6,7 +6,7 @@ import datetime as dt
 import glob
 import os
 
-from conftest import data_dir
+from compare import data_dir
 
 from fleetrecon.functions.csv import csv_header, csv_line
 from fleetrecon.plans import exports, reports

@@ -6,7 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import data_dir, rows_of
+from compare import data_dir, rows_of
 from page_reader import accepted_records, load_pages, text_of
 
 from fleetrecon.plans import page_reports

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from compare import assert_same_rows, data_dir
 
 from fleetrecon.jobs import JOBS, REFERENCE_SQL
 
