@@ -131,14 +131,18 @@ def customer_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("cus
     return joined.drop(_SALT)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to the planner.
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
 
-    The count runs on the (small) input of a catalog, so it is cheap; the
-    bound is checked on the data, not assumed from documentation.
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
+    input; the bound is checked on the data, not assumed from documentation.
     """
-    n = df.count()
-    if n <= max_rows:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to the planner."""
+    if within_rows(df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -150,7 +154,6 @@ def catalog_join(left: DataFrame, catalog: DataFrame, keys: Sequence[str],
     Within ``max_rows`` (counted) the catalog is broadcast and the large side
     is never shuffled; beyond it the join is a salted shuffle join.
     """
-    n = catalog.count()
-    if n <= max_rows:
+    if within_rows(catalog, max_rows):
         return left.join(F.broadcast(catalog), list(keys), how)
     return lookup_join(left, catalog, keys, how=how, null_safe=False)

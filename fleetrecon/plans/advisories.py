@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetrecon.operators.dedupe import keep_first
-from fleetrecon.operators.joins import catalog_join, lookup_join
+from fleetrecon.operators.joins import catalog_join, lookup_join, within_rows
 from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS, first_bulletins
 from fleetrecon.sources.tables import Feeds
 
@@ -51,7 +51,8 @@ def device_advisory_counts(advisories: DataFrame, advisory_bulletins: DataFrame,
     keys = ["customerId", ADVISORY_ID] if tenant_catalog else [ADVISORY_ID]
     weights = bulletin_weights(advisory_bulletins, keys)
     findings = advisories.where(F.col("neInstanceId").isNotNull())
-    if not tenant_catalog and weights.count() <= CATALOG_BROADCAST_ROWS:
+    # the raw catalog bounds the per-id weights; checking it avoids an aggregation job
+    if not tenant_catalog and within_rows(advisory_bulletins, CATALOG_BROADCAST_ROWS):
         weighted = (findings.select("customerId", "neInstanceId", ADVISORY_ID)
                     .join(F.broadcast(weights), ADVISORY_ID, "left")
                     .select("customerId", "neInstanceId",
@@ -137,8 +138,7 @@ def advisories_without_bulletin(spark: SparkSession, base: str) -> DataFrame:
     feeds = Feeds(spark, base)
     ids = feeds.advisory_bulletins.select("securityAdvisoryInstanceId").distinct()
     sa = feeds.advisories.select("customerId", "neInstanceId", "securityAdvisoryInstanceId")
-    n_ids = ids.count()
-    if n_ids <= CATALOG_BROADCAST_ROWS:
+    if within_rows(feeds.advisory_bulletins, CATALOG_BROADCAST_ROWS):
         orphans = sa.join(F.broadcast(ids), "securityAdvisoryInstanceId", "left_anti")
     else:
         orphans = sa.join(ids, "securityAdvisoryInstanceId", "left_anti")

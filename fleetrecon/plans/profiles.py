@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.operators.joins import lookup_join
+from fleetrecon.operators.joins import within_rows
 from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS
 from fleetrecon.sources.tables import Feeds, for_customer
 
@@ -95,7 +95,7 @@ def _dangling(source: DataFrame, id_col: str, target_ids: DataFrame, per_tenant:
     pre = (source.where(F.col(id_col).isNotNull())
            .groupBy("customerId", id_col).agg(F.count(F.lit(1)).alias("n")))
     targets = target_ids.where(F.col(id_col).isNotNull()).select(*keys).distinct()
-    if not per_tenant and targets.count() <= CATALOG_BROADCAST_ROWS:
+    if not per_tenant and within_rows(target_ids, CATALOG_BROADCAST_ROWS):
         targets = F.broadcast(targets)
     orphans = pre.join(targets, keys, "left_anti")
     return (orphans.groupBy("customerId")

@@ -38,18 +38,12 @@ def device_lookup(elements: DataFrame, counts: DataFrame) -> DataFrame:
     """Per (tenant, element): first listing fields and advisory counts, either may be absent.
 
     ``elements`` is unique per key (null key one row per tenant); ``counts``
-    is unique per non-null key.
+    is unique per non-null key.  A plain equi-join suffices: the null-key
+    listing has no counts and comes out unmatched, as it should.  Both sides
+    are already hash-partitioned on (customerId, neInstanceId) by their
+    dedupe and aggregation, so the join adds no shuffle.
     """
-    e = elements.alias("e")
-    c = counts.alias("c")
-    cond = ((F.col("e.customerId") == F.col("c.customerId"))
-            & F.col("e.neInstanceId").eqNullSafe(F.col("c.neInstanceId")))
-    cols = [F.coalesce("e.customerId", "c.customerId").alias("customerId"),
-            F.when(F.col("e.customerId").isNotNull(), F.col("e.neInstanceId"))
-             .otherwise(F.col("c.neInstanceId")).alias("neInstanceId")]
-    cols += [F.col(f"e.{n}") for n in elements.columns if n not in ("customerId", "neInstanceId")]
-    cols += [F.col(f"c.{n}") for n in counts.columns if n not in ("customerId", "neInstanceId")]
-    return e.join(c, cond, "full").select(*cols)
+    return elements.join(counts, ["customerId", "neInstanceId"], "full")
 
 
 def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage: DataFrame,
@@ -97,18 +91,11 @@ def serial_lookup(devices: DataFrame, contracts: DataFrame) -> DataFrame:
 
     A serial with a contract and no device gives one row without device
     fields; a serial with devices and no contract gives its device rows.
-    The null serial (contracts only) matches null like the contract lookup.
+    Devices always have a serial, so the null-serial contract comes out
+    unmatched from a plain equi-join and still matches null-serial items
+    in the hardware lookup.
     """
-    d = devices.alias("d")
-    c = contracts.alias("c")
-    cond = ((F.col("d.customerId") == F.col("c.customerId"))
-            & F.col("d.serialNumber").eqNullSafe(F.col("c.serialNumber")))
-    cols = [F.coalesce("d.customerId", "c.customerId").alias("customerId"),
-            F.when(F.col("d.customerId").isNotNull(), F.col("d.serialNumber"))
-             .otherwise(F.col("c.serialNumber")).alias("serialNumber")]
-    cols += [F.col(f"d.{n}") for n in devices.columns if n not in ("customerId", "serialNumber")]
-    cols += [F.col(f"c.{n}") for n in contracts.columns if n not in ("customerId", "serialNumber")]
-    return d.join(c, cond, "full").select(*cols)
+    return devices.join(contracts, ["customerId", "serialNumber"], "full")
 
 
 # --- registered queries ----------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetrecon.operators.joins import customer_join
+from fleetrecon.operators.joins import customer_join, within_rows
 from fleetrecon.plans.advisories import ADVISORY_ID, bulletin_weights, is_critical
 from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS, CONTRACT_COLUMNS
 from fleetrecon.plans.landing import ingest_rows
@@ -32,7 +32,7 @@ AVAILABLE_NOW = {"availableNow": True}
 
 def _bounded_static(df: DataFrame) -> DataFrame:
     """Broadcast a static lookup of a stream-static join once its size is checked."""
-    if df.count() > CATALOG_BROADCAST_ROWS:
+    if not within_rows(df, CATALOG_BROADCAST_ROWS):
         raise ValueError("lookup too large to join with a stream; land it as a table first")
     return F.broadcast(df)
 
