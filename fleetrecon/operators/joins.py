@@ -40,8 +40,9 @@ def _filler(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported join key type {dtype.simpleString()}")
 
 
-def _key_columns(df: DataFrame, keys: Sequence[str], tag: str) -> tuple[DataFrame, list[str], Column]:
-    """Add is-null and null-filled columns for ``keys``; return the any-null test."""
+def _key_columns(df: DataFrame, keys: Sequence[str], tag: str,
+                 prefix: str = "") -> tuple[list[Column], list[str], Column]:
+    """Is-null and null-filled columns for ``keys``, their names, and the any-null test."""
     fields = {f.name: f.dataType for f in df.schema.fields}
     names: list[str] = []
     any_null = F.lit(False)
@@ -50,11 +51,11 @@ def _key_columns(df: DataFrame, keys: Sequence[str], tag: str) -> tuple[DataFram
         if k not in fields:
             raise ValueError(f"join key {k!r} missing from {tag} side")
         n_col, v_col = f"__n{i}", f"__v{i}"
-        cols += [F.col(k).isNull().alias(n_col),
-                 F.coalesce(F.col(k), _filler(fields[k])).alias(v_col)]
+        cols += [F.col(k).isNull().alias(prefix + n_col),
+                 F.coalesce(F.col(k), _filler(fields[k])).alias(prefix + v_col)]
         names += [n_col, v_col]
         any_null = any_null | F.col(k).isNull()
-    return df.select("*", *cols), names, any_null
+    return cols, names, any_null
 
 
 def check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
@@ -89,27 +90,22 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if salt_by is None:
         salt_by = ["seq"] if "seq" in left.columns else list(keys)
 
-    l2, names, l_null = _key_columns(left, keys, "left")
-    l2 = l2.withColumn(
-        _SALT,
-        F.when(l_null, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
-         .otherwise(F.lit(0)).cast("int"))
+    l_cols, names, l_null = _key_columns(left, keys, "left")
+    salt = (F.when(l_null, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
+             .otherwise(F.lit(0)).cast("int"))
+    l2 = left.select("*", *l_cols, salt.alias(_SALT))
 
-    r2, _, r_null = _key_columns(right, keys, "right")
+    r_cols, _, r_null = _key_columns(right, keys, "right", prefix="__r")
+    right_cols = [c for c in right.columns if c not in keys]
     if null_safe:
-        r2 = r2.withColumn(
-            _SALT,
-            F.explode(F.when(r_null, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                       .otherwise(F.array(F.lit(0)))))
+        r_salt = F.explode(F.when(r_null, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
+                            .otherwise(F.array(F.lit(0))))
+        r2 = right.select(*right_cols, *r_cols, r_salt.alias("__r" + _SALT))
     else:
-        r2 = r2.where(~r_null).withColumn(_SALT, F.lit(0))
-    join_cols = names + [_SALT]
-    r2 = r2.drop(*keys).select(
-        *[F.col(c).alias("__r" + c) if c in join_cols else F.col(c) for c in r2.drop(*keys).columns])
-    cond = [F.col(c) == F.col("__r" + c) for c in join_cols]
-    joined = l2.join(r2, cond, how)
-    right_cols = [c for c in right.columns if c not in keys]
-    return joined.select(*left.columns, *right_cols)
+        r2 = right.where(~r_null).select(*right_cols, *r_cols, F.lit(0).alias("__r" + _SALT))
+
+    cond = [F.col(c) == F.col("__r" + c) for c in names + [_SALT]]
+    return l2.join(r2, cond, how).select(*left.columns, *right_cols)
 
 
 def customer_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("customerId",),

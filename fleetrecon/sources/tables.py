@@ -43,6 +43,33 @@ FEED_FIELDS = {
 }
 
 
+# Declared schemas of the landed tables: reading them needs no footer inference,
+# and a table written with extra columns still reads as the library expects.
+TABLE_SCHEMAS = {
+    "hardware": "customerId bigint, seq bigint, fetchedAt timestamp, hwInstanceId bigint, "
+                "neInstanceId bigint, serialNumber string, productId string, basePid string, "
+                "productDescription string, itemDescription string, productFamily string, "
+                "productType string, ldosDate string, eosmDate string",
+    "network_elements": "customerId bigint, seq bigint, fetchedAt timestamp, neInstanceId bigint, "
+                        "ipAddress string, hostname string, sysName string, swType string, "
+                        "swVersion string, collectorId string, sysLocation string",
+    "coverage": "customerId bigint, seq bigint, fetchedAt timestamp, neInstanceId bigint, "
+                "serialNumber string, contractNumber string, coverageEndDate string, "
+                "coverageStatus string, serviceLevel string, serviceProgram string",
+    "advisories": "customerId bigint, seq bigint, fetchedAt timestamp, neInstanceId bigint, "
+                  "securityAdvisoryInstanceId bigint, vulnerabilityStatus string",
+    "advisory_bulletins": "securityAdvisoryInstanceId bigint, seq bigint, fetchedAt timestamp, "
+                          "advisoryId string, headline string, securityImpactRating string, "
+                          "cvssBaseScore double, publishedDate string",
+    "eol_notices": "customerId bigint, seq bigint, fetchedAt timestamp, hwInstanceId bigint, "
+                   "hwEolInstanceId bigint",
+    "eol_bulletins": "hwEolInstanceId bigint, seq bigint, fetchedAt timestamp, "
+                     "bulletinNumber string, endOfSaleDate string, lastDateOfSupport string, "
+                     "eoSwMaintenanceReleasesDate string",
+    "feed_pages": "customerId bigint, feed string, page int, fetchedAt timestamp, body string",
+}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -51,7 +78,10 @@ def read_table(spark: SparkSession, base: str, name: str,
                columns: list[str] | None = None,
                where: Column | None = None) -> DataFrame:
     """Read one landed table; ``columns`` prunes, ``where`` is pushed to the scan."""
-    df = spark.read.parquet(table_path(base, name))
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(table_path(base, name))
     if where is not None:
         df = df.where(where)
     if columns is not None:
