@@ -40,10 +40,9 @@ def _filler(dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported join key type {dtype.simpleString()}")
 
 
-def _key_columns(df: DataFrame, keys: Sequence[str], tag: str,
+def _key_columns(fields: dict[str, T.DataType], keys: Sequence[str], tag: str,
                  prefix: str = "") -> tuple[list[Column], list[str], Column]:
     """Is-null and null-filled columns for ``keys``, their names, and the any-null test."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
     names: list[str] = []
     any_null = F.lit(False)
     cols = []
@@ -58,15 +57,24 @@ def _key_columns(df: DataFrame, keys: Sequence[str], tag: str,
     return cols, names, any_null
 
 
-def check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Refuse keys whose types differ: a text-to-number join fails at run time."""
-    lt = {f.name: f.dataType for f in left.schema.fields}
-    rt = {f.name: f.dataType for f in right.schema.fields}
+def _fields(df: DataFrame) -> dict[str, T.DataType]:
+    return {f.name: f.dataType for f in df.schema.fields}
+
+
+def _check(lf: dict, rf: dict, keys: Sequence[str]) -> None:
     for k in keys:
-        if lt[k] != rt[k]:
+        if k in lf and k in rf and lf[k] != rf[k]:
             raise TypeError(
-                f"join key {k!r} is {lt[k].simpleString()} on the left and "
-                f"{rt[k].simpleString()} on the right")
+                f"join key {k!r} is {lf[k].simpleString()} on the left and "
+                f"{rf[k].simpleString()} on the right")
+    clash = (set(lf) & set(rf)) - set(keys)
+    if clash:
+        raise ValueError(f"columns on both sides of the lookup: {sorted(clash)}")
+
+
+def check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse keys whose types differ: a text-to-number join fails at run time."""
+    _check(_fields(left), {k: v for k, v in _fields(right).items() if k in keys}, keys)
 
 
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
@@ -83,20 +91,18 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner'")
-    check_key_types(left, right, keys)
-    clash = (set(left.columns) & set(right.columns)) - set(keys)
-    if clash:
-        raise ValueError(f"columns on both sides of the lookup: {sorted(clash)}")
+    lf, rf = _fields(left), _fields(right)
+    _check(lf, rf, keys)
     if salt_by is None:
-        salt_by = ["seq"] if "seq" in left.columns else list(keys)
+        salt_by = ["seq"] if "seq" in lf else list(keys)
 
-    l_cols, names, l_null = _key_columns(left, keys, "left")
+    l_cols, names, l_null = _key_columns(lf, keys, "left")
     salt = (F.when(l_null, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
              .otherwise(F.lit(0)).cast("int"))
     l2 = left.select("*", *l_cols, salt.alias(_SALT))
 
-    r_cols, _, r_null = _key_columns(right, keys, "right", prefix="__r")
-    right_cols = [c for c in right.columns if c not in keys]
+    r_cols, _, r_null = _key_columns(rf, keys, "right", prefix="__r")
+    right_cols = [c for c in rf if c not in keys]
     if null_safe:
         r_salt = F.explode(F.when(r_null, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                             .otherwise(F.array(F.lit(0))))
@@ -105,7 +111,7 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         r2 = right.where(~r_null).select(*right_cols, *r_cols, F.lit(0).alias("__r" + _SALT))
 
     cond = [F.col(c) == F.col("__r" + c) for c in names + [_SALT]]
-    return l2.join(r2, cond, how).select(*left.columns, *right_cols)
+    return l2.join(r2, cond, how).select(*lf, *right_cols)
 
 
 def customer_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("customerId",),
@@ -116,10 +122,7 @@ def customer_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("cus
     Every left row is salted, so a tenant holding a large share of the rows
     is split over ``salt_buckets`` tasks; the lookup is replicated per salt.
     """
-    check_key_types(left, right, keys)
-    clash = (set(left.columns) & set(right.columns)) - set(keys)
-    if clash:
-        raise ValueError(f"columns on both sides of the lookup: {sorted(clash)}")
+    _check(_fields(left), _fields(right), keys)
     l2 = left.withColumn(
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)).cast("int"))
     r2 = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

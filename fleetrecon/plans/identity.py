@@ -7,21 +7,24 @@ smallest element id.
 
 The components come from min-label propagation over the bipartite edge
 table: each round gives every serial the smallest label of its elements
-and every element the smallest label of its serials.  A round is two
+and every element the smallest label of its serials, then lets every
+element take the label of the element its label names (pointer jumping,
+so a long chain needs logarithmically many rounds).  A round is three
 equi-joins and two grouped minima (partial aggregation before each
 shuffle), so no component is gathered in one task.  Labels only shrink, so
-the loop ends when a round changes none; each round's labels are
-checkpointed to the shared checkpoint folder, which keeps the plan short
-and lets a lost executor recompute from the last round.
+the loop ends when a round changes none; each round's labels are written
+once as a table in the shared checkpoint folder (and the round before is
+dropped), which keeps the plan short and lets a lost executor re-read the
+last round instead of recomputing all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrecon.plans.bridge import candidate_pairs
-from fleetrecon.session import checkpoint_dir
+from fleetrecon.session import materialize, remove_table, write_table
 from fleetrecon.sources.tables import Feeds
 
 
@@ -34,10 +37,10 @@ def identity_edges(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
 def element_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Final (element labels, serial labels) of the bipartite graph in ``edges``."""
     spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.checkpoint()
+    edges = materialize(edges, "identity-edges")
     labels = (edges.select("customerId", "neInstanceId").distinct()
-              .withColumn("label", F.col("neInstanceId")).checkpoint())
+              .withColumn("label", F.col("neInstanceId")))
+    previous = None
     while True:
         serial_labels = (edges.join(labels, ["customerId", "neInstanceId"])
                          .groupBy("customerId", "serialNumber")
@@ -45,14 +48,29 @@ def element_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         reached = (edges.join(serial_labels, ["customerId", "serialNumber"])
                    .groupBy("customerId", "neInstanceId")
                    .agg(F.min("label").alias("reached")))
-        updated = (labels.join(reached, ["customerId", "neInstanceId"], "left")
-                   .select("customerId", "neInstanceId",
-                           F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.coalesce("reached", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
+        stepped = (labels.join(reached, ["customerId", "neInstanceId"], "left")
+                   .select("customerId", "neInstanceId", "label",
+                           F.least("label", F.coalesce("reached", "label")).alias("step")))
+        # pointer jumping: a label names an element of the same component, so
+        # taking that element's label too halves long chains every round
+        via = stepped.select("customerId", F.col("neInstanceId").alias("step"),
+                             F.col("step").alias("jump"))
+        jumped = (stepped.join(via, ["customerId", "step"], "left")
+                  .select("customerId", "neInstanceId", "label",
+                          F.least("step", F.coalesce("jump", "step")).alias("new_label")))
+        # the job that writes a round's labels also counts the labels it changed
+        round_stats = Observation("identity_round")
+        path = write_table(
+            jumped.observe(round_stats,
+                           F.count_if(F.col("new_label") < F.col("label")).alias("changed"))
+            .select("customerId", "neInstanceId", F.col("new_label").alias("label")),
+            "identity-labels")
+        labels = spark.read.parquet(path)
+        # the previous round's table was written by this run and is no longer read
+        if previous is not None:
+            remove_table(spark, previous)
+        previous = path
+        if round_stats.get["changed"] == 0:
             serial_labels = (edges.join(labels, ["customerId", "neInstanceId"])
                              .groupBy("customerId", "serialNumber")
                              .agg(F.min("label").alias("label")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrecon.operators.joins import customer_join
-from fleetrecon.session import checkpoint_dir
+from fleetrecon.session import materialize
 from fleetrecon.plans.reports import bridged_report_rows, full_report_rows
 from fleetrecon.sources import pages as P
 from fleetrecon.sources.tables import FEED_FIELDS, read_table
@@ -69,8 +69,7 @@ def materialized_records(feed_pages: DataFrame, feeds) -> DataFrame:
     copy, so bodies are parsed and the cut-off decided once per run, and
     the lineage the report plans carry starts here.
     """
-    checkpoint_dir(feed_pages.sparkSession)
-    return P.feed_records(feed_pages, feeds).checkpoint(eager=True)
+    return materialize(P.feed_records(feed_pages, feeds), "page-records")
 
 
 def full_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:

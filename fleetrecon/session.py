@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: UTC timestamps, and adaptive execution
 # that coalesces small shuffle partitions and splits skewed join partitions.
@@ -66,3 +67,27 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder, for job-written tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return "/".join([base, "fleetrecon", *parts])
+
+
+def write_table(df: DataFrame, name: str) -> str:
+    """Write ``df`` once as a new parquet table in the shared folder; return its path."""
+    path = work_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared folder and read it back.
+
+    The plan runs once (``checkpoint()`` would run it again to write its
+    files), the returned DataFrame's lineage starts at the table, and a lost
+    executor re-reads the table instead of recomputing the plan.
+    """
+    return df.sparkSession.read.parquet(write_table(df, name))
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table this run wrote with ``materialize`` (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
