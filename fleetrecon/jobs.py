@@ -67,6 +67,9 @@ JOBS = {
     "bridged_report_from_pages": page_reports.bridged_report_from_pages,
     "csv_export": exports.csv_export,
     "asset_identity_components": identity.asset_identity_components,
+    "hardware_bridged_network": bridge.hardware_bridged_network,
+    "coverage_end_year_summary": summaries.coverage_end_year_summary,
+    "eol_family_exposure": summaries.eol_family_exposure,
 }
 
 REFERENCE_SQL = {
@@ -113,4 +116,7 @@ REFERENCE_SQL = {
     "eol_year_summary": summaries.EOL_YEAR_SUMMARY_SQL,
     "csv_export": exports.CSV_EXPORT_SQL,
     "asset_identity_components": identity.ASSET_IDENTITY_COMPONENTS_SQL,
+    "hardware_bridged_network": bridge.HARDWARE_BRIDGED_NETWORK_SQL,
+    "coverage_end_year_summary": summaries.COVERAGE_END_YEAR_SUMMARY_SQL,
+    "eol_family_exposure": summaries.EOL_FAMILY_EXPOSURE_SQL,
 }

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrecon.operators.columns import drop_null_keys
 from fleetrecon.operators.dedupe import keep_first
 from fleetrecon.operators.joins import lookup_join
 from fleetrecon.operators.union import priority_union
@@ -24,8 +25,8 @@ BRIDGE_SOURCES = ("hardware", "coverage")  # in priority order
 
 def candidate_pairs(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
     """(tenant, element, serial) pairs with both ids present, ranked by source."""
-    pairs = [df.where(F.col("neInstanceId").isNotNull() & F.col("serialNumber").isNotNull())
-               .select("customerId", "seq", "neInstanceId", "serialNumber")
+    pairs = [drop_null_keys(df, ["neInstanceId", "serialNumber"])
+             .select("customerId", "seq", "neInstanceId", "serialNumber")
              for df in (hardware, coverage)]
     return priority_union(pairs, list(BRIDGE_SOURCES))
 
@@ -78,6 +79,22 @@ def unbridged_elements(spark: SparkSession, base: str) -> DataFrame:
             .select("customerId", "neInstanceId", "seq", "hostname", "sysName", "ipAddress"))
 
 
+def hardware_bridged_network(spark: SparkSession, base: str) -> DataFrame:
+    """Each hardware row with the network attributes of every device bridged to its serial.
+
+    An item whose serial two devices share appears twice; an item without a
+    bridged device keeps one row with empty device fields.
+    """
+    feeds = Feeds(spark, base)
+    devices = bridged_devices(feeds.network_elements,
+                              id_bridge_of(feeds.hardware, feeds.coverage)).select(
+        "customerId", "serialNumber", F.col("neInstanceId").alias("bridgedElementId"),
+        F.col("seq").alias("elementSeq"), "ipAddress", "hostname", "sysName", "swType",
+        "swVersion")
+    hw = feeds.hardware.select("customerId", "seq", "hwInstanceId", "serialNumber")
+    return lookup_join(hw, devices, ["customerId", "serialNumber"], null_safe=False)
+
+
 def serial_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Serials the bridge gives to two or more listed devices, with their item counts."""
     feeds = Feeds(spark, base)
@@ -145,6 +162,20 @@ SELECT d.customerId, d.neInstanceId, d.seq, d.hostname, d.sysName, d.ipAddress
 FROM dev d ANTI JOIN cand c ON d.customerId = c.customerId AND d.neInstanceId = c.neInstanceId
 """
 
+HARDWARE_BRIDGED_NETWORK_SQL = f"""
+WITH {_BRIDGE_CTE},
+dev AS (
+  SELECT * FROM network_elements WHERE neInstanceId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customerId, neInstanceId ORDER BY seq) = 1),
+bd AS (
+  SELECT d.customerId, b.serialNumber, d.neInstanceId AS bridgedElementId, d.seq AS elementSeq,
+         d.ipAddress, d.hostname, d.sysName, d.swType, d.swVersion
+  FROM dev d JOIN bridge b ON d.customerId = b.customerId AND d.neInstanceId = b.neInstanceId)
+SELECT h.customerId, h.seq, h.hwInstanceId, h.serialNumber, bd.bridgedElementId, bd.elementSeq,
+       bd.ipAddress, bd.hostname, bd.sysName, bd.swType, bd.swVersion
+FROM hardware h LEFT JOIN bd ON h.customerId = bd.customerId AND h.serialNumber = bd.serialNumber
+"""
+
 SERIAL_FANOUT_SQL = f"""
 WITH {_BRIDGE_CTE},
 listed AS (SELECT DISTINCT customerId, neInstanceId FROM network_elements

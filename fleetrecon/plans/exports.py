@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrecon.functions.csv import csv_line
+from fleetrecon.operators.columns import require_feed
 from fleetrecon.plans import page_reports, reports
 from fleetrecon.plans.report import REPORT_COLUMNS, header_label
 from fleetrecon.sinks.csv import stamped_path, write_customer_csv
@@ -63,6 +64,7 @@ def run_full_report(spark: SparkSession, base: str, out_base: str,
     """Write the full report of every tenant as CSV, one folder per tenant."""
     run_time = run_time or dt.datetime.now()
     out = stamped_path(out_base, run_time, FULL_REPORT_SUFFIX)
+    require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
     rows = reports.full_report(spark, base)
     n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
     return ReportRun(out, n, tenants_without_hardware(spark, base))
@@ -73,6 +75,7 @@ def run_bridged_report(spark: SparkSession, base: str, out_base: str,
     """Write the bridged report of every tenant as CSV, one folder per tenant."""
     run_time = run_time or dt.datetime.now()
     out = stamped_path(out_base, run_time, BRIDGED_REPORT_SUFFIX)
+    require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
     rows = reports.bridged_report(spark, base)
     n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
     return ReportRun(out, n, tenants_without_hardware(spark, base))

@@ -57,6 +57,39 @@ def eol_year_summary(spark: SparkSession, base: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items")))
 
 
+def coverage_end_year_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Hardware rows per tenant by the year their report contract ends, for renewal planning.
+
+    Each hardware row takes the first contract line of its exact serial (a
+    null serial matching a null serial), as the report does; the year is
+    the first four characters of coverageEndDate when they are digits, and
+    null for items without a contract or a readable date.
+    """
+    f = Feeds(spark, base)
+    hw = f.hardware.select("customerId", "seq", "serialNumber")
+    ends = first_contracts(f.coverage).select("customerId", "serialNumber", "coverageEndDate")
+    return (lookup_join(hw, ends, ["customerId", "serialNumber"])
+            .groupBy("customerId", leading_year(F.col("coverageEndDate")).alias("end_year"))
+            .agg(F.count(F.lit(1)).alias("items")))
+
+
+def eol_family_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenant and product family: items, items with a last date of support, the earliest.
+
+    Dates come from each item's first end-of-life notice, as in the report;
+    the earliest is the smallest date text (dates are ``YYYY-MM-DD``).
+    """
+    f = Feeds(spark, base)
+    hw = f.hardware.select("customerId", "seq", "hwInstanceId", "productFamily")
+    dates = eol_dates_of(f.eol_notices, f.eol_bulletins).select(
+        "customerId", "hwInstanceId", "lastDateOfSupport")
+    return (lookup_join(hw, dates, ["customerId", "hwInstanceId"])
+            .groupBy("customerId", "productFamily")
+            .agg(F.count(F.lit(1)).alias("items"),
+                 F.count("lastDateOfSupport").alias("with_support_date"),
+                 F.min("lastDateOfSupport").alias("earliest_support_date")))
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------
 
 COVERAGE_STATUS_SUMMARY_SQL = """
@@ -105,3 +138,33 @@ x AS (
   FROM hardware h LEFT JOIN d ON h.customerId = d.customerId AND h.hwInstanceId = d.hwInstanceId)
 SELECT customerId, support_year, count(*) AS items FROM x GROUP BY customerId, support_year
 """
+
+COVERAGE_END_YEAR_SUMMARY_SQL = """
+WITH con AS (
+  SELECT * FROM coverage
+  QUALIFY row_number() OVER (PARTITION BY customerId, serialNumber ORDER BY seq) = 1),
+x AS (
+  SELECT h.customerId,
+         CASE WHEN regexp_full_match(substr(c.coverageEndDate, 1, 4), '[0-9]{4}')
+              THEN CAST(substr(c.coverageEndDate, 1, 4) AS INTEGER) END AS end_year
+  FROM hardware h LEFT JOIN con c
+    ON h.customerId = c.customerId AND h.serialNumber IS NOT DISTINCT FROM c.serialNumber)
+SELECT customerId, end_year, count(*) AS items FROM x GROUP BY customerId, end_year
+"""
+
+EOL_FAMILY_EXPOSURE_SQL = """
+WITH n AS (
+  SELECT * FROM eol_notices
+  QUALIFY row_number() OVER (PARTITION BY customerId, hwInstanceId ORDER BY seq) = 1),
+b AS (
+  SELECT * FROM eol_bulletins
+  QUALIFY row_number() OVER (PARTITION BY hwEolInstanceId ORDER BY seq) = 1),
+d AS (
+  SELECT n.customerId, n.hwInstanceId, b.lastDateOfSupport
+  FROM n LEFT JOIN b ON n.hwEolInstanceId = b.hwEolInstanceId)
+SELECT h.customerId, h.productFamily, count(*) AS items,
+       count(d.lastDateOfSupport) AS with_support_date,
+       min(d.lastDateOfSupport) AS earliest_support_date
+FROM hardware h LEFT JOIN d ON h.customerId = d.customerId AND h.hwInstanceId = d.hwInstanceId
+GROUP BY h.customerId, h.productFamily
+"""
