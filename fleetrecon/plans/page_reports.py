@@ -33,15 +33,18 @@ def feed_tables(records: DataFrame, feeds) -> dict[str, DataFrame]:
             for f in feeds}
 
 
-def ready_hardware(records: DataFrame, hardware: DataFrame, prefer: str, other: str,
-                   into: str) -> DataFrame:
-    """Hardware of tenants that carry serialNumber, with ``into`` chosen by field presence."""
+def ready_hardware(records: DataFrame, hardware: DataFrame, prefer: str, other: str) -> DataFrame:
+    """Hardware of tenants that carry serialNumber; ``prefer`` holds the product id.
+
+    Per tenant, the product id is the ``prefer`` field when any of the
+    tenant's hardware records carries that key, else the ``other`` field.
+    """
     flags = P.customer_field_flags(records.where(F.col("feed") == "hardware"),
                                    ["serialNumber", prefer])
     flags = flags.where(F.col("has_serialNumber")).select("customerId", f"has_{prefer}")
     hw = customer_join(hardware, flags, how="inner")
     chosen = F.when(F.col(f"has_{prefer}"), F.col(prefer)).otherwise(F.col(other))
-    return hw.withColumn(into, chosen).drop(f"has_{prefer}")
+    return hw.withColumn(prefer, chosen).drop(f"has_{prefer}")
 
 
 def refused_customers(feed_pages: DataFrame) -> DataFrame:
@@ -75,7 +78,7 @@ def materialized_records(feed_pages: DataFrame, feeds) -> DataFrame:
 def full_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
     records = materialized_records(feed_pages, REPORT_FEEDS)
     t = feed_tables(records, REPORT_FEEDS)
-    hw = ready_hardware(records, t["hardware"], "productId", "basePid", "productId")
+    hw = ready_hardware(records, t["hardware"], "productId", "basePid")
     return full_report_rows(hw, t["network_elements"], t["coverage"], t["advisories"],
                             t["advisory_bulletins"], t["eol_notices"], t["eol_bulletins"],
                             tenant_catalogs=True)
@@ -84,7 +87,7 @@ def full_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
 def bridged_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
     records = materialized_records(feed_pages, BRIDGED_FEEDS)
     t = feed_tables(records, BRIDGED_FEEDS)
-    hw = ready_hardware(records, t["hardware"], "basePid", "productId", "basePid")
+    hw = ready_hardware(records, t["hardware"], "basePid", "productId")
     return bridged_report_rows(hw, t["network_elements"], t["coverage"])
 
 

@@ -26,9 +26,11 @@ COUNT_COLUMNS = {"Advisories", "Critical_Security_Advisories"}
 CONSTANTS = {"Telemetry": "Connected", "Asset_Type": "Hardware"}
 
 # Full report: report column -> field of the joined row (None: always empty).
+# ``__product_id`` is productId, or basePid when the hardware has no productId
+# column; the bridged report prefers basePid the same way.
 FULL_REPORT_FIELDS = {
     "Name": "Name",
-    "Product_ID": "productId",
+    "Product_ID": "__product_id",
     "Product_Description": "productDescription",
     "Advisories": "advisories",
     "Critical_Security_Advisories": "critical",
@@ -58,7 +60,7 @@ FULL_REPORT_FIELDS = {
 # or service program, and takes product and dates from the item itself.
 BRIDGED_REPORT_FIELDS = {
     "Name": "Name",
-    "Product_ID": "basePid",
+    "Product_ID": "__product_id",
     "Product_Description": "itemDescription",
     "Advisories": None,
     "Critical_Security_Advisories": None,

@@ -19,19 +19,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrecon.operators.columns import select_present, select_strict
 from fleetrecon.operators.joins import lookup_join
 from fleetrecon.plans.advisories import device_advisory_counts
 from fleetrecon.plans.bridge import bridged_devices, id_bridge_of
 from fleetrecon.plans.lookups import (CONTRACT_COLUMNS, ELEMENT_COLUMNS, eol_dates_of,
                                       first_contracts, first_elements)
-from fleetrecon.plans.report import (BRIDGED_REPORT_FIELDS, FULL_REPORT_FIELDS, conform,
-                                     device_name)
+from fleetrecon.plans.report import (BRIDGED_REPORT_FIELDS, FULL_REPORT_FIELDS, column_fallback,
+                                     conform, device_name)
 from fleetrecon.sources.tables import Feeds
 
-FULL_HARDWARE_COLUMNS = ["customerId", "seq", "hwInstanceId", "neInstanceId", "serialNumber",
-                         "productId", "productDescription", "productFamily", "productType"]
-BRIDGED_HARDWARE_COLUMNS = ["customerId", "seq", "serialNumber", "basePid", "itemDescription",
-                            "productFamily", "productType", "ldosDate", "eosmDate"]
+# Hardware columns each report needs, then the ones it uses when present.
+FULL_HARDWARE_KEYS = ["customerId", "seq", "hwInstanceId", "neInstanceId", "serialNumber"]
+FULL_HARDWARE_OPTIONAL = ["productId", "basePid", "productDescription", "productFamily",
+                          "productType"]
+BRIDGED_HARDWARE_KEYS = ["customerId", "seq", "neInstanceId", "serialNumber"]
+BRIDGED_HARDWARE_OPTIONAL = ["basePid", "productId", "itemDescription", "productFamily",
+                             "productType", "ldosDate", "eosmDate"]
+
+
+def report_hardware(hardware: DataFrame, keys: list[str], optional: list[str],
+                    product_id: list[str]) -> DataFrame:
+    """Hardware columns a report reads; Product ID from the first of ``product_id`` that exists.
+
+    The fallback is by column, not by value: a null in an existing column
+    stays null.
+    """
+    select_strict(hardware, keys, "hardware")
+    hw = select_present(hardware, [*keys, *optional])
+    return hw.withColumn("__product_id", column_fallback(hw, product_id))
 
 
 def device_lookup(elements: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,7 +72,8 @@ def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage:
     ``tenant_catalogs`` reads both bulletin catalogs per tenant (they then
     carry customerId) instead of one catalog shared by all tenants.
     """
-    hw = hardware.select(*FULL_HARDWARE_COLUMNS)
+    hw = report_hardware(hardware, FULL_HARDWARE_KEYS, FULL_HARDWARE_OPTIONAL,
+                         ["productId", "basePid"])
     elements = first_elements(network_elements).select("customerId", "neInstanceId",
                                                        *ELEMENT_COLUMNS)
     counts = device_advisory_counts(advisories, advisory_bulletins, tenant_catalogs)
@@ -74,7 +91,8 @@ def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage:
 def bridged_report_rows(hardware: DataFrame, network_elements: DataFrame,
                         coverage: DataFrame) -> DataFrame:
     """The bridged report (customerId, seq, bridgedElementId and the 26 columns)."""
-    hw = hardware.select(*BRIDGED_HARDWARE_COLUMNS)
+    hw = report_hardware(hardware, BRIDGED_HARDWARE_KEYS, BRIDGED_HARDWARE_OPTIONAL,
+                         ["basePid", "productId"]).drop("neInstanceId")
     bridge = id_bridge_of(hardware, coverage)
     devices = bridged_devices(network_elements, bridge).select(
         "customerId", "serialNumber", F.col("neInstanceId").alias("bridgedElementId"),

@@ -101,3 +101,19 @@ def test_empty_catalog_keeps_totals(spark, feeds):
             .collect()}
     assert rows["A"]["Advisories"] == 3 and rows["A"]["Critical_Security_Advisories"] == 0
     assert rows["C"]["Advisories"] == 1
+
+
+def test_product_id_falls_back_by_column_not_value(feeds):
+    hardware, *rest = feeds
+    without_pid = hardware.drop("productId")
+    rows = full_report_rows(without_pid, *rest).select("Serial_Number", "Product_ID").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("A", "B1"), ("B", "B2"), ("C", "B3"), ("D", "B4"), (None, "B5")], key=str)
+    # with the column present, item B's null productId stays null
+    rows = dict(map(tuple, full_report_rows(*feeds).select("Serial_Number", "Product_ID")
+                    .collect()))
+    assert rows["B"] is None
+    # the bridged report prefers basePid and falls back to productId by column
+    elements, coverage = rest[0], rest[1]
+    bridged = bridged_report_rows(hardware.drop("basePid"), elements, coverage)
+    assert {r["Product_ID"] for r in bridged.collect()} == {"P1", None, "P3", "P4", "P5"}
