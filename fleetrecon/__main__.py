@@ -3,6 +3,7 @@
     python -m fleetrecon list
     python -m fleetrecon run JOB --tables DIR [--out DIR] [--show N]
     python -m fleetrecon report --tables DIR --out DIR [--bridged] [--from-pages]
+    python -m fleetrecon ingest --tables DIR --out DIR
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--bridged", action="store_true")
     rep.add_argument("--from-pages", action="store_true",
                      help="build from the landed page envelopes (feed_pages)")
+    ing = sub.add_parser("ingest", help="land feed_pages as one table per feed")
+    ing.add_argument("--tables", required=True, help="folder holding feed_pages.parquet")
+    ing.add_argument("--out", required=True)
     parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
 
@@ -47,6 +51,12 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
+    if args.command == "ingest":
+        from fleetrecon.plans import landing
+        for name, path in landing.run_page_ingest(spark, args.tables, args.out).items():
+            print(f"{name}: {path}")
+        return 0
+
     from fleetrecon.plans import exports
     now = dt.datetime.now()
     if args.from_pages:
