@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetrecon.operators.dedupe import keep_first
 from fleetrecon.operators.joins import catalog_join, lookup_join, within_rows
 from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS, first_bulletins
 from fleetrecon.sources.tables import Feeds

@@ -3,6 +3,8 @@
 The report jobs build the report, refuse customers whose hardware feed
 cannot produce one, and write one CSV per customer under a folder stamped
 with the run time; a rerun with the same run time replaces that folder.
+The refused customers (and, from pages, the feeds cut short by a missing or
+unparsable page) are listed in ``_refused`` and ``_truncated`` inside it.
 """
 
 from __future__ import annotations
@@ -53,6 +55,11 @@ def tenants_without_hardware(spark: SparkSession, base: str) -> DataFrame:
             .select("customerId", F.lit("no_hardware_records").alias("reason")))
 
 
+def _write_list(df: DataFrame, path: str) -> None:
+    """A small run list (refused customers, cut-short feeds) as one CSV with a header."""
+    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
 def _write_report(df: DataFrame, out: str, customers: DataFrame | None = None) -> int:
     """Write report rows and return their number, counted while writing."""
     return write_customer_csv(df, out, REPORT_COLUMNS, [header_label(c) for c in REPORT_COLUMNS],
@@ -67,7 +74,9 @@ def run_full_report(spark: SparkSession, base: str, out_base: str,
     require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
     rows = reports.full_report(spark, base)
     n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
-    return ReportRun(out, n, tenants_without_hardware(spark, base))
+    refused = tenants_without_hardware(spark, base)
+    _write_list(refused, f"{out}/_refused")
+    return ReportRun(out, n, refused)
 
 
 def run_bridged_report(spark: SparkSession, base: str, out_base: str,
@@ -78,7 +87,9 @@ def run_bridged_report(spark: SparkSession, base: str, out_base: str,
     require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
     rows = reports.bridged_report(spark, base)
     n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
-    return ReportRun(out, n, tenants_without_hardware(spark, base))
+    refused = tenants_without_hardware(spark, base)
+    _write_list(refused, f"{out}/_refused")
+    return ReportRun(out, n, refused)
 
 
 def run_report_from_pages(spark: SparkSession, base: str, out_base: str, bridged: bool = False,
@@ -91,8 +102,11 @@ def run_report_from_pages(spark: SparkSession, base: str, out_base: str, bridged
     rows = (page_reports.bridged_report_from_page_rows(pages) if bridged
             else page_reports.full_report_from_page_rows(pages))
     n = _write_report(rows, out)
-    return ReportRun(out, n, page_reports.refused_customers(pages),
-                     page_reports.truncated_feeds(pages))
+    refused = page_reports.refused_customers(pages)
+    truncated = page_reports.truncated_feeds(pages)
+    _write_list(refused, f"{out}/_refused")
+    _write_list(truncated, f"{out}/_truncated")
+    return ReportRun(out, n, refused, truncated)
 
 
 def export_devices(spark: SparkSession, base: str, out_base: str,

@@ -70,3 +70,18 @@ def test_full_report_files(spark, scratch):
     # a rerun for the same run time replaces the files, never appends
     again = exports.run_full_report(spark, base, scratch, when)
     assert _customer_files(again.path) == files
+
+
+def test_report_from_pages_lists_refused_and_truncated(spark, scratch):
+    run = exports.run_report_from_pages(spark, data_dir("sf0.001"), scratch,
+                                        run_time=dt.datetime(2026, 2, 3, 4, 5, 6))
+    refused = spark.read.option("header", True).csv(run.path + "/_refused")
+    assert {r["reason"] for r in refused.collect()} <= {"no_hardware_records",
+                                                        "no_serialNumber_field"}
+    assert refused.count() == run.refused.count() > 0
+    truncated = spark.read.option("header", True).csv(run.path + "/_truncated")
+    assert truncated.count() == run.truncated.count()
+    assert set(_customer_files(run.path)) == {
+        r["customerId"] for r in spark.read.parquet(
+            data_dir("sf0.001") + "/feed_pages.parquet").select("customerId").distinct()
+        .collect()} - {int(r["customerId"]) for r in refused.collect()}
