@@ -219,9 +219,11 @@ class ReportRefresh:
 
     The landed rows of all feeds arrive as one stream of (feed, row as
     JSON).  Each micro-batch appends them, typed, to one ``BatchLog`` per
-    feed, then rebuilds the report of the tenants the batch touched (every
-    tenant when a shared catalog changed) and writes those tenants' rows as
-    the batch's report rows.  A tenant's current report is its rows from
+    feed (tenant feeds split by tenant), then rebuilds the report of the
+    tenants the batch touched (every tenant when a shared catalog changed)
+    and writes those tenants' rows as the batch's report rows.  Selecting
+    the touched tenants with a semi-join lets dynamic partition pruning skip
+    the other tenants' files.  A tenant's current report is its rows from
     the latest batch that rebuilt it.
     """
 
@@ -237,7 +239,9 @@ class ReportRefresh:
         for feed, schema in self.schemas.items():
             rows = (batch.where(F.col("feed") == feed)
                     .select(F.from_json("row", schema).alias("r")).select("r.*"))
-            self.feeds[feed].write(rows, batch_id)
+            # tenant feeds are split by tenant so a refresh reads only its tenants
+            by = ["customerId"] if "customerId" in rows.columns else []
+            self.feeds[feed].write(rows, batch_id, by)
         catalogs_changed = batch.where(F.col("customerId").isNull()).limit(1).count() > 0
         touched = batch.where(F.col("customerId").isNotNull()).select("customerId").distinct()
         batch.unpersist()

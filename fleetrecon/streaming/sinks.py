@@ -26,9 +26,16 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COL}={batch_id}"
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite, on replay) the rows of one micro-batch."""
-        df.write.mode("overwrite").parquet(self.batch_path(batch_id))
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+        """Write (or rewrite, on replay) the rows of one micro-batch.
+
+        ``partition_by`` splits the batch folder further (for example by
+        tenant), so readers that select a few tenants prune the rest.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.batch_path(batch_id))
 
     def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
