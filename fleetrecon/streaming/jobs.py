@@ -38,11 +38,10 @@ def _bounded_static(df: DataFrame) -> DataFrame:
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str,
-           batch_fn=None, path: str | None = None, name: str | None = None) -> StreamingQuery:
+           batch_fn=None, path: str | None = None) -> StreamingQuery:
+    """Start ``df`` with a checkpoint: into ``batch_fn`` per micro-batch, else a parquet sink."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or AVAILABLE_NOW))
-    if name:
-        w = w.queryName(name)
     if batch_fn is not None:
         return w.foreachBatch(batch_fn).start()
     return w.format("parquet").option("path", path).start()
@@ -63,8 +62,7 @@ def start_advisory_rollup(findings: DataFrame, advisory_bulletins: DataFrame, ou
               .agg(F.sum(F.coalesce("bulletins", F.lit(1))).cast("bigint").alias("advisories"),
                    F.sum(F.coalesce("critical_bulletins", F.lit(0))).cast("bigint")
                     .alias("critical")))
-    return _start(counts, checkpoint, trigger, "update", upsert_batches(BatchLog(out)),
-                  name=None)
+    return _start(counts, checkpoint, trigger, "update", upsert_batches(BatchLog(out)))
 
 
 def read_advisory_rollup(spark: SparkSession, out: str) -> DataFrame:
