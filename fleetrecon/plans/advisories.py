@@ -161,10 +161,12 @@ def customer_advisory_exposure(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("critical") > 0).alias("critical_elements"),
         F.sum("advisories").cast("bigint").alias("findings"),
         F.sum("critical").cast("bigint").alias("critical_findings"))
-    return (per_customer.join(exposed, "customerId", "left")
-            .select("customerId", "elements", "critical_elements", "findings",
-                    "critical_findings",
-                    F.coalesce("exposed_items", F.lit(0)).cast("bigint").alias("exposed_items")))
+    # every tenant with findings gets a row, also when none of them names a device
+    tenants = feeds.advisories.select("customerId").distinct()
+    counts = ["elements", "critical_elements", "findings", "critical_findings", "exposed_items"]
+    return (tenants.join(per_customer, "customerId", "left").join(exposed, "customerId", "left")
+            .select("customerId",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def top_critical_elements(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -308,14 +310,20 @@ crit AS (SELECT customerId, neInstanceId FROM dev WHERE critical > 0),
 exposed AS (
   SELECT h.customerId, count(*) AS exposed_items
   FROM hardware h JOIN crit ON h.customerId = crit.customerId AND h.neInstanceId = crit.neInstanceId
-  GROUP BY h.customerId)
-SELECT d.customerId, count(*) AS elements,
-       count(CASE WHEN d.critical > 0 THEN 1 END) AS critical_elements,
-       CAST(sum(d.advisories) AS BIGINT) AS findings,
-       CAST(sum(d.critical) AS BIGINT) AS critical_findings,
-       CAST(coalesce(max(e.exposed_items), 0) AS BIGINT) AS exposed_items
-FROM dev d LEFT JOIN exposed e ON d.customerId = e.customerId
-GROUP BY d.customerId
+  GROUP BY h.customerId),
+per AS (
+  SELECT customerId, count(*) AS elements,
+         count(CASE WHEN critical > 0 THEN 1 END) AS critical_elements,
+         CAST(sum(advisories) AS BIGINT) AS findings,
+         CAST(sum(critical) AS BIGINT) AS critical_findings
+  FROM dev GROUP BY customerId),
+tenants AS (SELECT DISTINCT customerId FROM advisories)
+SELECT t.customerId, coalesce(p.elements, 0) AS elements,
+       coalesce(p.critical_elements, 0) AS critical_elements,
+       coalesce(p.findings, 0) AS findings, coalesce(p.critical_findings, 0) AS critical_findings,
+       CAST(coalesce(e.exposed_items, 0) AS BIGINT) AS exposed_items
+FROM tenants t LEFT JOIN per p ON t.customerId = p.customerId
+LEFT JOIN exposed e ON t.customerId = e.customerId
 """
 
 TOP_CRITICAL_ELEMENTS_SQL = f"""
