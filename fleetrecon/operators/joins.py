@@ -28,33 +28,37 @@ DEFAULT_SALT_BUCKETS = 32
 _SALT = "__salt"
 
 
-def _filler(dtype: T.DataType) -> Column:
+def _filler(dtype: T.DataType) -> str:
+    """SQL for a non-null stand-in of ``dtype`` (the is-null flag tells it from a value)."""
     if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.lit(0).cast(dtype)
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.lit(0).cast(dtype)
+        return "''"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType,
+                          T.FloatType, T.DoubleType, T.DecimalType)):
+        return f"CAST(0 AS {dtype.simpleString()})"
     if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
+        return "false"
     raise TypeError(f"unsupported join key type {dtype.simpleString()}")
 
 
-def _key_columns(fields: dict[str, T.DataType], keys: Sequence[str], tag: str,
-                 prefix: str = "") -> tuple[list[Column], list[str], Column]:
-    """Is-null and null-filled columns for ``keys``, their names, and the any-null test."""
+def _key_exprs(fields: dict[str, T.DataType], keys: Sequence[str], tag: str,
+               prefix: str = "") -> tuple[list[str], list[str], str]:
+    """SQL for the is-null and null-filled key columns, their names, and the any-null test.
+
+    Expressions are built as SQL text so a join costs a handful of calls into
+    the JVM, not one per expression node.
+    """
     names: list[str] = []
-    any_null = F.lit(False)
-    cols = []
+    exprs: list[str] = []
+    tests: list[str] = []
     for i, k in enumerate(keys):
         if k not in fields:
             raise ValueError(f"join key {k!r} missing from {tag} side")
         n_col, v_col = f"__n{i}", f"__v{i}"
-        cols += [F.col(k).isNull().alias(prefix + n_col),
-                 F.coalesce(F.col(k), _filler(fields[k])).alias(prefix + v_col)]
+        exprs += [f"`{k}` IS NULL AS `{prefix}{n_col}`",
+                  f"coalesce(`{k}`, {_filler(fields[k])}) AS `{prefix}{v_col}`"]
         names += [n_col, v_col]
-        any_null = any_null | F.col(k).isNull()
-    return cols, names, any_null
+        tests.append(f"`{k}` IS NULL")
+    return exprs, names, "(" + " OR ".join(tests) + ")"
 
 
 def _fields(df: DataFrame) -> dict[str, T.DataType]:
@@ -96,21 +100,23 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if salt_by is None:
         salt_by = ["seq"] if "seq" in lf else list(keys)
 
-    l_cols, names, l_null = _key_columns(lf, keys, "left")
-    salt = (F.when(l_null, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salt_buckets)))
-             .otherwise(F.lit(0)).cast("int"))
-    l2 = left.select("*", *l_cols, salt.alias(_SALT))
+    l_exprs, names, l_null = _key_exprs(lf, keys, "left")
+    salt_cols = ", ".join(f"`{c}`" for c in salt_by)
+    l_salt = (f"CAST(CASE WHEN {l_null} THEN pmod(xxhash64({salt_cols}), {salt_buckets}) "
+              f"ELSE 0 END AS INT) AS `{_SALT}`")
+    l2 = left.selectExpr("*", *l_exprs, l_salt)
 
-    r_cols, _, r_null = _key_columns(rf, keys, "right", prefix="__r")
+    r_exprs, _, r_null = _key_exprs(rf, keys, "right", prefix="__r")
     right_cols = [c for c in rf if c not in keys]
+    kept = [f"`{c}`" for c in right_cols]
     if null_safe:
-        r_salt = F.explode(F.when(r_null, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                            .otherwise(F.array(F.lit(0))))
-        r2 = right.select(*right_cols, *r_cols, r_salt.alias("__r" + _SALT))
+        r_salt = (f"explode(CASE WHEN {r_null} THEN sequence(0, {salt_buckets - 1}) "
+                  f"ELSE array(0) END) AS `__r{_SALT}`")
+        r2 = right.selectExpr(*kept, *r_exprs, r_salt)
     else:
-        r2 = right.where(~r_null).select(*right_cols, *r_cols, F.lit(0).alias("__r" + _SALT))
+        r2 = right.where(f"NOT {r_null}").selectExpr(*kept, *r_exprs, f"0 AS `__r{_SALT}`")
 
-    cond = [F.col(c) == F.col("__r" + c) for c in names + [_SALT]]
+    cond = F.expr(" AND ".join(f"`{c}` = `__r{c}`" for c in names + [_SALT]))
     return l2.join(r2, cond, how).select(*lf, *right_cols)
 
 

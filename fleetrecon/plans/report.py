@@ -111,15 +111,17 @@ def column_fallback(df: DataFrame, candidates: list[str], dtype: str = "string")
 def conform(df: DataFrame, fields: dict[str, str | None], keys: list[str]) -> DataFrame:
     """Select ``keys`` then the 26 report columns, typed, from the joined row.
 
-    A mapped field missing from ``df`` gives an empty column.
+    A mapped field missing from ``df`` gives an empty column.  The template
+    is one ``selectExpr`` of SQL text.
     """
-    out = [F.col(k) for k in keys]
+    have = set(df.columns)
+    out = [f"`{k}`" for k in keys]
     for name in REPORT_COLUMNS:
         dtype = "bigint" if name in COUNT_COLUMNS else "string"
         if name in CONSTANTS:
-            expr = F.lit(CONSTANTS[name])
+            value = "'" + CONSTANTS[name].replace("'", "''") + "'"
         else:
             source = fields.get(name)
-            expr = F.col(source) if source and source in df.columns else F.lit(None)
-        out.append(expr.cast(dtype).alias(name))
-    return df.select(*out)
+            value = f"`{source}`" if source and source in have else "NULL"
+        out.append(f"CAST({value} AS {dtype}) AS `{name}`")
+    return df.selectExpr(*out)
