@@ -11,9 +11,11 @@ split over ``salt_buckets`` tasks, and non-null keys keep their natural
 spread.  ``customer_join`` does the same for lookups keyed by a coarse key
 alone (one row per tenant), salting every left row.
 
-``bounded_broadcast`` broadcasts a side only after counting it: a catalog
-that stays within its bound is broadcast, a larger one is left to the
-planner (sort-merge join with adaptive skew splitting).
+``catalog_join`` (and ``bounded_broadcast``) broadcast a side only after
+counting it: a catalog that stays within its bound is broadcast, a larger
+one takes a salted shuffle join (sort-merge, with adaptive skew splitting).
+Join keys of different types are refused up front, since a text-to-number
+join fails at run time under ANSI casting.
 """
 
 from __future__ import annotations
@@ -76,11 +78,6 @@ def _check(lf: dict, rf: dict, keys: Sequence[str]) -> None:
         raise ValueError(f"columns on both sides of the lookup: {sorted(clash)}")
 
 
-def check_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
-    """Refuse keys whose types differ: a text-to-number join fails at run time."""
-    _check(_fields(left), {k: v for k, v in _fields(right).items() if k in keys}, keys)
-
-
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                 null_safe: bool = True, salt_by: Sequence[str] | None = None,
                 salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
