@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,12 @@ from fleetrecon.llm.arrays import groups, mix, powers, prefix_hash, slices, text
 from fleetrecon.sources.tables import table_path
 
 MIN_BYTES = 50
-GRAM = 16
+GRAM = 12
 #: Windows of a fragment at most, and bytes of text for each bucket.
 WINDOWS = 64
 BUCKET_BYTES = 4 << 20
-_FRAGMENTS = "bucket bigint, docs binary, starts binary, sizes binary, grams binary, text binary"
+#: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
+SORT_BYTES = 2 << 20
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,6 +66,20 @@ def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM
     return owner[first], at[first], np.diff(np.append(first, len(at))) + least - 1, low[first]
 
 
+def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.ndarray, text: np.ndarray) -> bytes:
+    """Fragments in compressed form; numbers are stored by byte place, so that high bytes vanish."""
+    numbers = [x.view(np.uint8).reshape(len(x), 8).T.tobytes() for x in (docs, starts, sizes)]
+    grams = grams.astype(np.uint32).tobytes()  # enough to tell the grams of one bucket apart
+    return zstandard.compress(b"".join([len(docs).to_bytes(8, "little"), *numbers, grams, text.tobytes()]), 3)
+
+
+def unpacked(body: bytes) -> list[np.ndarray]:
+    data = np.frombuffer(zstandard.decompress(body), np.uint8)
+    n = int(data[:8].view(np.int64)[0])
+    numbers = [data[8 + 8 * n * k:8 + 8 * n * (k + 1)].reshape(8, n).T.copy().view(np.int64).ravel() for k in range(3)]
+    return [*numbers, data[8 + 24 * n:8 + 28 * n].copy().view(np.uint32).astype(np.uint64), data[8 + 28 * n:]]
+
+
 def earlier(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item the smallest document among the items with its key, and the number of those items."""
     order = np.lexsort((docs, keys))
@@ -82,8 +98,8 @@ def repeat_groups(data: np.ndarray, at: np.ndarray, left: np.ndarray, docs: np.n
     """
     depth = int(left.max(initial=0))
     text = np.append(data, np.zeros(depth, np.uint8))
-    columns = np.arange(depth)
-    rows = np.where(columns < left[:, None], text[at[:, None] + columns], 0).astype(np.uint8)
+    rows = np.lib.stride_tricks.sliding_window_view(text, depth)[at]
+    rows[np.arange(depth, dtype=np.uint8 if depth < 256 else np.int64) >= left[:, None]] = 0
     order = np.argsort(rows.view(f"S{depth}").ravel(), kind="stable")
     rows, left = rows[order], left[order]
     differs = rows[1:] != rows[:-1]
@@ -113,10 +129,22 @@ def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram
     _, shared = earlier(grams, docs)
     offsets = np.cumsum(sizes) - sizes
     keep = np.flatnonzero(shared > 1)
-    docs, starts, sizes, offsets = docs[keep], starts[keep], sizes[keep], offsets[keep]
-    if not len(keep):
-        return docs, starts, starts
-    sums = prefix_hash(data)
+    keep = keep[np.argsort(grams[keep], kind="stable")]
+    new = np.concatenate([[0], np.flatnonzero(np.diff(grams[keep])) + 1, [len(keep)]])
+    before = np.concatenate([[0], np.cumsum(sizes[keep])])[new]
+    cuts = new[np.flatnonzero(np.diff(before // SORT_BYTES, prepend=-1))].tolist()
+    found = [(docs[:0], starts[:0], starts[:0])]
+    for a, b in zip(cuts, [*cuts[1:], len(keep)], strict=True):
+        some = keep[a:b]
+        text = data[ranges(offsets[some], sizes[some])]
+        found += fragment_repeats(docs[some], starts[some], sizes[some], text, least)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray, least: int
+                     ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same for fragments whose text lies in ``data``, one after the other."""
+    offsets, sums = np.cumsum(sizes) - sizes, prefix_hash(data)
     first, _ = earlier(stretch_hash(sums, offsets, sizes) + sizes.astype(np.uint64), docs)
     whole = first < docs  # a smaller document has the whole fragment
     found = [(docs[whole], starts[whole], starts[whole] + sizes[whole])]
@@ -133,7 +161,7 @@ def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram
             later = docs[own] > low
             begin = (starts[own] + at[members] - offsets[own])[later]
             found.append((docs[own][later], begin, begin + size))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+    return found
 
 
 def merged(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,11 +193,9 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // BUCKET_BYTES))
 
     def row(bucket: int, *parts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([bucket]), *(pa.array([p.tobytes()], pa.binary()) for p in parts)],
-                                          names=["bucket", "docs", "starts", "sizes", "grams", "text"])
+        return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([packed(*parts)], pa.binary())], names=["bucket", "body"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nothing = np.zeros(0, np.uint64)
         for b in slices(batches):
             data, ends = text_bytes(b["text"])
             owner, at, size, grams = fragments(data, ends, least)
@@ -181,7 +207,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             known = first < doc
             d, s, e = merged(doc[known], start[known], start[known] + size[known])
             if len(d):
-                yield row(int(d[0] % buckets), d, s, e - s, nothing, nothing)
+                yield row(int(d[0] % buckets), d, s, e - s, s, data[:0])
             doc, start, at, size, grams = (x[~known] for x in (doc, start, at, size, grams))
             bucket = (mix(grams) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -192,17 +218,15 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in groups(batches, ["bucket"]):
-            rows = [[np.frombuffer(p.as_py(), kind) for p in t[c]] for c, kind in (
-                ("docs", np.int64), ("starts", np.int64), ("sizes", np.int64), ("grams", np.uint64), ("text", np.uint8))]
-            ready = [not len(g) for g in rows[3]]
-            parts = [[np.concatenate([x[:0] for x in c[:1]] + [x for x, r in zip(c, ready, strict=True) if r == done])
-                      for c in rows] for done in (True, False)]
+            rows = [unpacked(x.as_py()) for x in t["body"]]
+            parts = [[np.concatenate(x) for x in zip(*[r for r in rows if bool(len(r[4])) == open_], strict=True)]
+                     or [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64), np.zeros(0, np.uint8)] for open_ in (False, True)]
             docs, starts, sizes = parts[0][:3]
             found = [(docs, starts, starts + sizes), bucket_repeats(*parts[1], least)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(*map(np.concatenate, zip(*found, strict=True)))],
                                              names=["id", "start", "stop"])
 
-    return (rows.mapInArrow(cut, _FRAGMENTS).repartition("bucket").sortWithinPartitions("bucket")
+    return (rows.mapInArrow(cut, "bucket bigint, body binary").repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(search, "id bigint, start bigint, stop bigint"))
 
 
