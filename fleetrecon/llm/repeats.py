@@ -26,7 +26,7 @@ MIN_BYTES = 50
 GRAM = 12
 #: Windows of a fragment at most, and bytes of text for each bucket.
 WINDOWS = 64
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20
 #: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
 SORT_BYTES = 2 << 20
 
