@@ -26,7 +26,7 @@ MIN_JACCARD = 0.8
 #: Runs of the path choice.  A pair at the threshold shares a bucket with 1 - exp(-RUNS).
 RUNS = 12
 #: Shingles by which a document is represented when buckets are split, on average.
-SAMPLE = 40
+SAMPLE = 24
 SPLIT_ABOVE = 512
 SPLITS = 3
 _SIGNATURE = "id bigint, version bigint, same string, sample array<bigint>, first int"
@@ -64,17 +64,28 @@ def chosen_buckets(signatures: DataFrame, least: float = MIN_JACCARD) -> DataFra
         small = paths.join(sizes if level == SPLITS else sizes.where(F.col("count") <= SPLIT_ABOVE), "bucket")
         done = small.select("bucket", "id") if done is None else done.union(small.select("bucket", "id"))
         if level < SPLITS:
-            chance = F.pmod(F.xxhash64("bucket", "token"), F.lit(1 << 40)) / float(1 << 40)
+            def picked(token):
+                return F.pmod(F.xxhash64("bucket", token), F.lit(1 << 40)) * F.size("sample") * least < 1 << 40
             paths = (paths.join(sizes.where(F.col("count") > SPLIT_ABOVE), "bucket")
                      .join(signatures.select("id", "sample"), "id")
-                     .select("bucket", "id", F.size("sample").alias("n"), F.explode("sample").alias("token"))
-                     .where(chance * F.col("n") * least < 1)
+                     .select("bucket", "id", F.explode(F.filter("sample", picked)).alias("token"))
                      .select(F.xxhash64("token", "bucket").alias("bucket"), "id"))
     return done
 
 
+def packed_set(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, which tell the shingles of two documents apart."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpacked_set(body: bytes) -> np.ndarray:
+    out = np.zeros((len(body) // 6, 8), np.uint8)
+    out[:, 2:] = np.frombuffer(body, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def jaccard_links(one: list[bytes], two: list[bytes], least: float = MIN_JACCARD) -> np.ndarray:
-    a, b = ([np.frombuffer(x, np.uint64) for x in side] for side in (one, two))
+    a, b = ([unpacked_set(x) for x in side] for side in (one, two))
     common = overlaps(a, b).astype(np.float64)
     total = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b])[None, :] - common
     return common >= least * total - 1e-9
@@ -104,7 +115,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def pack(texts: pa.Array) -> list[bytes]:
         batch = pa.RecordBatch.from_arrays([texts], names=["text"])
         parts = (distinct(*shingles(part["text"], width)) for part in slices(iter([batch])))
-        return [h[a:b].tobytes() for h, ends in parts for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        return [packed_set(h[a:b]) for h, ends in parts for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
     counts = link_counts(chosen_buckets(own, least).distinct(),
                          rows.join(own.select("id", "version", "weight"), ["id", "version"])

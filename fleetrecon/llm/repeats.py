@@ -26,7 +26,7 @@ MIN_BYTES = 50
 GRAM = 12
 #: Windows of a fragment at most, and bytes of text for each bucket.
 WINDOWS = 64
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
 SORT_BYTES = 2 << 20
 
@@ -70,7 +70,7 @@ def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.nd
     """Fragments in compressed form; numbers are stored by byte place, so that high bytes vanish."""
     numbers = [x.view(np.uint8).reshape(len(x), 8).T.tobytes() for x in (docs, starts, sizes)]
     grams = grams.astype(np.uint32).tobytes()  # enough to tell the grams of one bucket apart
-    return zstandard.compress(b"".join([len(docs).to_bytes(8, "little"), *numbers, grams, text.tobytes()]), 3)
+    return zstandard.compress(b"".join([len(docs).to_bytes(8, "little"), *numbers, grams, text.tobytes()]), 6)
 
 
 def unpacked(body: bytes) -> list[np.ndarray]:
