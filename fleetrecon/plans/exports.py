@@ -60,10 +60,18 @@ def _write_list(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-def _write_report(df: DataFrame, out: str, customers: DataFrame | None = None) -> int:
+def _write_report(df: DataFrame, out: str, customers: DataFrame | None = None,
+                  order_by: tuple[str, ...] = ("seq",)) -> int:
     """Write report rows and return their number, counted while writing."""
     return write_customer_csv(df, out, REPORT_COLUMNS, [header_label(c) for c in REPORT_COLUMNS],
-                              customers=customers)
+                              order_by=order_by, customers=customers)
+
+
+def with_device_order(rows: DataFrame, network_elements: DataFrame) -> DataFrame:
+    """Bridged report rows with ``device_seq``, the first arrival of their device, to order repeated items."""
+    first = network_elements.groupBy("customerId", F.col("neInstanceId").alias("bridgedElementId")).agg(
+        F.min("seq").alias("device_seq"))
+    return rows.join(first, ["customerId", "bridgedElementId"], "left")
 
 
 def run_full_report(spark: SparkSession, base: str, out_base: str,
@@ -85,8 +93,9 @@ def run_bridged_report(spark: SparkSession, base: str, out_base: str,
     run_time = run_time or dt.datetime.now()
     out = stamped_path(out_base, run_time, BRIDGED_REPORT_SUFFIX)
     require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
-    rows = reports.bridged_report(spark, base)
-    n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
+    f = Feeds(spark, base)
+    rows = with_device_order(reports.bridged_report(spark, base), f.network_elements)
+    n = _write_report(rows, out, f.hardware.select("customerId"), ("seq", "device_seq"))
     refused = tenants_without_hardware(spark, base)
     _write_list(refused, f"{out}/_refused")
     return ReportRun(out, n, refused)

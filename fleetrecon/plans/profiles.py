@@ -190,7 +190,10 @@ def uncovered_hardware(spark: SparkSession, base: str) -> DataFrame:
           .dropDuplicates(["customerId", "seq"]))
     serials = (f.coverage.where(F.col("serialNumber").isNotNull())
                .select("customerId", "serialNumber").distinct())
-    return hw.join(serials, ["customerId", "serialNumber"], "left_anti").select(
+    # an item without a serial has no contract line for it: no join, so they do not meet in one task
+    named = hw.where(F.col("serialNumber").isNotNull()).join(
+        serials, ["customerId", "serialNumber"], "left_anti")
+    return named.unionByName(hw.where(F.col("serialNumber").isNull())).select(
         "customerId", "seq", "hwInstanceId", "serialNumber", "productId", "productFamily")
 
 

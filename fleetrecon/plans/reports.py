@@ -27,7 +27,7 @@ from fleetrecon.plans.lookups import (CONTRACT_COLUMNS, ELEMENT_COLUMNS, eol_dat
                                       first_contracts, first_elements)
 from fleetrecon.plans.report import (BRIDGED_REPORT_FIELDS, FULL_REPORT_FIELDS, column_fallback,
                                      conform, device_name)
-from fleetrecon.sources.tables import Feeds
+from fleetrecon.sources.tables import Feeds, empty_feed
 
 # Hardware columns each report needs, then the ones it uses when present.
 FULL_HARDWARE_KEYS = ["customerId", "seq", "hwInstanceId", "neInstanceId", "serialNumber"]
@@ -125,6 +125,19 @@ def full_report(spark: SparkSession, base: str) -> DataFrame:
                             f.advisory_bulletins, f.eol_notices, f.eol_bulletins)
 
 
+LATE_FEEDS = ("advisories", "advisory_bulletins", "eol_notices", "eol_bulletins")
+
+
+def onboarding_report(spark: SparkSession, base: str) -> DataFrame:
+    """The full report of customers whose advisory and end-of-life feeds have not landed yet.
+
+    Only hardware, devices and contracts are read; advisory counts and support dates stay blank.
+    """
+    f = Feeds(spark, base)
+    return full_report_rows(f.hardware, f.network_elements, f.coverage,
+                            *[empty_feed(spark, name) for name in LATE_FEEDS])
+
+
 def bridged_report(spark: SparkSession, base: str) -> DataFrame:
     """The bridged 26-column report per tenant, one row per item and bridged device."""
     f = Feeds(spark, base)
@@ -152,8 +165,9 @@ def report_agreement(spark: SparkSession, base: str) -> DataFrame:
     """
     f = Feeds(spark, base)
     hardware = f.hardware.dropDuplicates(["customerId", "seq"])
-    full = full_report_rows(hardware, f.network_elements, f.coverage, f.advisories,
-                            f.advisory_bulletins, f.eol_notices, f.eol_bulletins).select(
+    # counts and support dates are not compared, so those feeds need no scan
+    full = full_report_rows(hardware, f.network_elements, f.coverage,
+                            *[empty_feed(spark, name) for name in LATE_FEEDS]).select(
         "customerId", "seq", "Serial_Number", F.col("Name").alias("full_name"),
         F.col("IP_Address").alias("full_ip"), F.col("Contract_Number").alias("full_contract"))
     bridged = bridged_report_rows(hardware, f.network_elements, f.coverage).select(

@@ -3,12 +3,10 @@
 Rows are formatted by ``fleetrecon.functions.csv`` and written with the text
 writer, so the file bytes equal the formatted lines (Spark's own CSV writer
 would turn a CR inside a quoted value into LF).  Each customer gets a folder
-``customerId=<id>``; rows are range-partitioned on (customerId, order) so a
-large customer is spread over several part files, whose names follow the
-row order.  A header row sorts before every data row of its customer, so
-the first part starts with the header and the concatenation of a
-customer's parts, in name order, is one CSV file.  ``single_file`` writes
-one part per customer instead (one task per customer).
+``customerId=<id>`` with exactly one file: one task sorts a customer's rows,
+on disk where memory is short, and writes them after the header row, which
+sorts first.  Rows that tie in the order columns follow their text, so a
+rerun writes the same bytes.
 
 Output folders are stamped with the run time as ``YYYYMMDD_HHMMSS``; a
 rerun for the same stamp replaces the folder.
@@ -38,37 +36,34 @@ def stamped_path(base: str, run_time: dt.datetime, suffix: str) -> str:
 
 
 def write_customer_csv(df: DataFrame, path: str, columns: Sequence[str],
-                       labels: Sequence[str] | None = None, order_by: str = "seq",
-                       partitions: int | None = None, single_file: bool = False,
+                       labels: Sequence[str] | None = None, order_by: str | Sequence[str] = "seq",
+                       partitions: int | None = None,
                        customers: DataFrame | None = None) -> int:
     """Write ``columns`` of ``df`` as one CSV per customerId below ``path`` (replacing it).
 
-    ``df`` needs customerId and the ``order_by`` column; rows are written in
+    ``df`` needs customerId and the ``order_by`` columns; rows are written in
     that order within each customer.  ``customers`` (a customerId column)
     names the customers that get a header; by default those of ``df``.  Pass
     a cheap source for it when ``df`` is an expensive plan.  Returns the
-    number of data rows written, counted during the write itself (above the
-    range exchange, whose sampling pass would otherwise count twice).
+    number of data rows written, counted during the write itself.
     """
     labels = list(labels or columns)
     spark = df.sparkSession
-    body = df.select("customerId", F.col(order_by).cast("long").alias(_ORDER),
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    body = df.select("customerId", *[F.col(c).cast("long").alias(f"{_ORDER}{i}") for i, c in enumerate(order)],
                      csv_line([F.col(c) for c in columns]).alias("value"))
     header = ((customers if customers is not None else df).select("customerId").distinct()
-              .select("customerId", F.lit(_HEADER_FIRST).cast("long").alias(_ORDER),
+              .select("customerId", *[F.lit(_HEADER_FIRST).cast("long").alias(f"{_ORDER}{i}") for i in range(len(order))],
                       F.lit(csv_header(labels)).alias("value")))
-    rows = body.unionByName(header)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if single_file:
-        placed = rows.repartition(n, "customerId")
-    else:
-        placed = rows.repartitionByRange(n, "customerId", _ORDER)
+    placed = body.unionByName(header).repartition(n, "customerId")
     written = Observation("csv_rows")
-    (placed.sortWithinPartitions("customerId", _ORDER)
-           .observe(written, F.count_if(F.col(_ORDER) != F.lit(_HEADER_FIRST)).alias("rows"))
+    (placed.sortWithinPartitions("customerId", *[f"{_ORDER}{i}" for i in range(len(order))], "value")
+           .observe(written, F.count_if(F.col(f"{_ORDER}0") != F.lit(_HEADER_FIRST)).alias("rows"))
            .select("customerId", "value")
            .write.mode("overwrite")
            .partitionBy("customerId")
            .option("lineSep", "\n")
+           .option("maxRecordsPerFile", 0)
            .text(path))
     return int(written.get["rows"])

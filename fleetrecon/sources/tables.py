@@ -8,6 +8,7 @@ catalogs are shared by all tenants and carry ``seq`` without a tenant.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +90,25 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df
 
 
+def empty_feed(spark: SparkSession, name: str) -> DataFrame:
+    """A feed without records, with its declared columns."""
+    return spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+
+def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A landed feed; one that never landed counts as empty, but for hardware, which is required."""
+    try:
+        return read_table(spark, base, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or name not in FEEDS:
+            raise
+        if name == "hardware":
+            raise ValueError(f"the hardware feed never landed in {base}; no report can be made") from error
+        return empty_feed(spark, name)
+
+
 class Feeds:
-    """Lazy access to the landed tables below one base folder."""
+    """Lazy access to the landed tables below one base folder; feeds that never landed are empty."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -99,7 +117,7 @@ class Feeds:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        return read_feed(self.spark, self.base, name)
 
     def table(self, name: str, columns: list[str] | None = None,
               where: Column | None = None) -> DataFrame:

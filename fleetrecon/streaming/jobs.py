@@ -28,18 +28,19 @@ from fleetrecon.sources import pages as P
 from fleetrecon.streaming.sinks import BATCH_COL, BatchLog, upsert_batches
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Keeps state on disk, so that it may outgrow the executors' memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _bounded_static(df: DataFrame) -> DataFrame:
-    """Broadcast a static lookup of a stream-static join once its size is checked."""
-    if not within_rows(df, CATALOG_BROADCAST_ROWS):
-        raise ValueError("lookup too large to join with a stream; land it as a table first")
-    return F.broadcast(df)
+    """A static lookup of a stream-static join, broadcast only if its checked size allows it."""
+    return F.broadcast(df) if within_rows(df, CATALOG_BROADCAST_ROWS) else df
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str,
            batch_fn=None, path: str | None = None) -> StreamingQuery:
     """Start ``df`` with a checkpoint: into ``batch_fn`` per micro-batch, else a parquet sink."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     w = w.trigger(**(trigger or AVAILABLE_NOW))
     if batch_fn is not None:
@@ -121,16 +122,13 @@ LANDING_SCHEMA = ("customerId bigint, feed string, pages bigint, bad_pages bigin
 
 
 def start_landing_counts(feed_pages: DataFrame, out: str, checkpoint: str,
-                         copy_horizon: str = "7 days",
                          trigger: dict | None = None) -> StreamingQuery:
     """Running pages, bad pages, records and latest landing per (tenant, feed).
 
-    A page landed twice is the same row twice; copies are dropped within
-    ``copy_horizon`` of event time, which also bounds the dedupe state.
+    Every page counts once, however late it lands: the state keeps one small key
+    for each landed page, on disk.
     """
-    status = (page_status_columns(feed_pages)
-              .withWatermark("fetchedAt", copy_horizon)
-              .dropDuplicatesWithinWatermark(P.PAGE_KEYS))
+    status = page_status_columns(feed_pages).dropDuplicates(P.PAGE_KEYS)
     bad = F.col("status") == P.UNPARSABLE
     counts = status.groupBy("customerId", "feed").agg(
         F.count(F.lit(1)).alias("pages"),
