@@ -47,6 +47,8 @@ class Vocabulary:
         self.ids = {model.id_to_piece(i).replace("▁", " "): i for i in plain}
         self.score = dict(zip(self.ids, scores.tolist(), strict=True))
         self.unknown = float(scores.min()) - 10
+        #: Scores of pieces, and None for what only begins one, so that a search can stop early.
+        self.begun = {p[:k]: None for p in self.ids for k in range(1, len(p))} | self.score
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.crossed = any(" " in p.lstrip(" ") for p in self.ids)
         self.longest = max(map(len, self.ids))
@@ -66,20 +68,22 @@ class Vocabulary:
 
     def best(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
         """For each place in a text, the best score of the pieces from ``start`` to it and the last one's length."""
-        score, size = self.score, len(text)
+        look, longest, size = self.begun.get, self.longest, len(text)
         best, last = [_LOW] * (size + 1), [0] * (size + 1)
         best[start] = 0.0
         for a in range(start, size):
             so_far = best[a]
-            if so_far == _LOW:
+            one = look(text[a], False)
+            s = so_far + (one or self.unknown)
+            if s > best[a + 1]:
+                best[a + 1], last[a + 1] = s, 1
+            if one is False:
                 continue
-            for b in range(a + 1, min(size, a + self.longest) + 1):
-                s = score.get(text[a:b])
-                if s is None:
-                    if b > a + 1:
-                        continue
-                    s = self.unknown
-                if so_far + s > best[b]:
+            for b in range(a + 2, min(size, a + longest) + 1):
+                s = look(text[a:b], False)
+                if s is False:
+                    break
+                if s is not None and so_far + s > best[b]:
                     best[b], last[b] = so_far + s, b - a
         return best, last
 
@@ -120,7 +124,7 @@ class Vocabulary:
 class Encoder:
     """Encodes many texts, solving equal parts once; keeps the parts that a task met last."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
         self.vocabulary, self.keep, self.known = vocabulary, keep, {}
 
     def encode(self, text: str) -> list[int]:
@@ -257,7 +261,8 @@ def model_path() -> str:
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, n_pieces, ids, text): piece ids of every whole text, and the text decoded from them."""
     model = model or model_path()
-    decoded = decode_documents(encode_documents(docs, model), model)
+    # written in between, so that a task holds the memory of one step only
+    decoded = decode_documents(materialize(encode_documents(docs, model), "pieces"), model)
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
 
 
