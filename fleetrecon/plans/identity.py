@@ -9,13 +9,18 @@ The components come from min-label propagation over the bipartite edge
 table: each round gives every serial the smallest label of its elements
 and every element the smallest label of its serials, then lets every
 element take the label of the element its label names (pointer jumping,
-so a long chain needs logarithmically many rounds).  A round is three
-equi-joins and two grouped minima (partial aggregation before each
-shuffle), so no component is gathered in one task.  Labels only shrink, so
-the loop ends when a round changes none; each round's labels are written
-once as a table in the shared checkpoint folder (and the round before is
-dropped), which keeps the plan short and lets a lost executor re-read the
-last round instead of recomputing all of them.
+so a long chain needs logarithmically many rounds).  Minima are grouped with
+partial aggregation before each shuffle, so no component is gathered in one
+task.
+
+A serial shared by many elements, or the label of a large component, is a
+hot join key.  Every lookup side with such keys is therefore written as a
+table before it is joined: both inputs of the join then come straight from a
+shuffle, and adaptive execution can split the hot partitions.  The tables
+lie in the shared checkpoint folder, where a lost executor re-reads the last
+step instead of recomputing all of them; a step's table is dropped when the
+next one has replaced it.  Labels only shrink, so the loop ends when a round
+changes none.
 """
 
 from __future__ import annotations
@@ -40,24 +45,25 @@ def element_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = materialize(edges, "identity-edges")
     labels = (edges.select("customerId", "neInstanceId").distinct()
               .withColumn("label", F.col("neInstanceId")))
+    serials = write_table(edges.groupBy("customerId", "serialNumber")
+                          .agg(F.min("neInstanceId").alias("label")), "identity-serials")
     previous = None
     while True:
-        serial_labels = (edges.join(labels, ["customerId", "neInstanceId"])
-                         .groupBy("customerId", "serialNumber")
-                         .agg(F.min("label").alias("label")))
-        reached = (edges.join(serial_labels, ["customerId", "serialNumber"])
+        reached = (edges.join(spark.read.parquet(serials), ["customerId", "serialNumber"])
                    .groupBy("customerId", "neInstanceId")
                    .agg(F.min("label").alias("reached")))
-        stepped = (labels.join(reached, ["customerId", "neInstanceId"], "left")
-                   .select("customerId", "neInstanceId", "label",
-                           F.least("label", F.coalesce("reached", "label")).alias("step")))
+        step_path = write_table(
+            labels.join(reached, ["customerId", "neInstanceId"])
+            .select("customerId", "neInstanceId", "label",
+                    F.least("label", "reached").alias("step")), "identity-steps")
+        stepped = spark.read.parquet(step_path)
         # pointer jumping: a label names an element of the same component, so
         # taking that element's label too halves long chains every round
         via = stepped.select("customerId", F.col("neInstanceId").alias("step"),
                              F.col("step").alias("jump"))
-        jumped = (stepped.join(via, ["customerId", "step"], "left")
+        jumped = (stepped.join(via, ["customerId", "step"])
                   .select("customerId", "neInstanceId", "label",
-                          F.least("step", F.coalesce("jump", "step")).alias("new_label")))
+                          F.least("step", "jump").alias("new_label")))
         # the job that writes a round's labels also counts the labels it changed
         round_stats = Observation("identity_round")
         path = write_table(
@@ -66,24 +72,28 @@ def element_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
             .select("customerId", "neInstanceId", F.col("new_label").alias("label")),
             "identity-labels")
         labels = spark.read.parquet(path)
-        # the previous round's table was written by this run and is no longer read
+        # tables of earlier steps were written by this run and are no longer read
+        remove_table(spark, step_path)
         if previous is not None:
             remove_table(spark, previous)
         previous = path
-        if round_stats.get["changed"] == 0:
-            serial_labels = (edges.join(labels, ["customerId", "neInstanceId"])
-                             .groupBy("customerId", "serialNumber")
-                             .agg(F.min("label").alias("label")))
-            return labels, serial_labels
+        if round_stats.get["changed"] == 0:  # so the serials' labels are final too
+            return labels, spark.read.parquet(serials)
+        remove_table(spark, serials)
+        serials = write_table(edges.join(labels, ["customerId", "neInstanceId"])
+                              .groupBy("customerId", "serialNumber")
+                              .agg(F.min("label").alias("label")), "identity-serials")
 
 
 def identity_components_of(hardware: DataFrame, coverage: DataFrame) -> DataFrame:
     """Per (tenant, element): its component id and the component's element and serial counts."""
     labels, serial_labels = element_components(identity_edges(hardware, coverage))
-    elements = labels.groupBy("customerId", "label").agg(F.count(F.lit(1)).alias("elements"))
-    serials = serial_labels.groupBy("customerId", "label").agg(F.count(F.lit(1)).alias("serials"))
-    return (labels.join(elements, ["customerId", "label"])
-            .join(serials, ["customerId", "label"])
+    counted = (labels.select("customerId", "label", F.lit(1).alias("element"), F.lit(0).alias("serial"))
+               .unionByName(serial_labels.select("customerId", "label", F.lit(0).alias("element"),
+                                                 F.lit(1).alias("serial"))))
+    sizes = materialize(counted.groupBy("customerId", "label").agg(
+        F.sum("element").alias("elements"), F.sum("serial").alias("serials")), "identity-sizes")
+    return (labels.join(sizes, ["customerId", "label"])
             .select("customerId", "neInstanceId", F.col("label").alias("component_id"),
                     "elements", "serials"))
 
