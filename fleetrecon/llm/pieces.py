@@ -21,6 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,9 +157,14 @@ def with_space(text: str) -> str:
     return " " + text if text else ""
 
 
-def decode(ids: list[int], texts: list[bytes]) -> str:
-    """The text of a list of ids."""
-    return b"".join([texts[i] for i in ids]).decode()[1:]
+def decode(ids: pa.ListArray, texts: pa.LargeBinaryArray) -> list[str]:
+    """The text of each list of ids, without the leading space; null counts as empty."""
+    taken = texts.take(ids.flatten())
+    _, offsets, data = taken.buffers()
+    data = memoryview(data or b"")
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+    cuts = np.frombuffer(offsets, np.int64)[taken.offset + ends].tolist()
+    return [str(data[a:z], "utf-8")[1:] for a, z in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -242,12 +248,11 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 def decode_documents(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
     """(id, ids, text): the texts that (id, ids) stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Vocabulary(model).texts
+        pieces = pa.array(Vocabulary(model).texts, pa.large_binary())
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)
-                texts = [decode(ids.values.to_pylist(), pieces) for ids in b["ids"]]
-                yield pa.RecordBatch.from_arrays([b[id_col], b["ids"], pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([b[id_col], b["ids"], pa.array(decode(b["ids"], pieces), pa.string())],
                                                  names=[id_col, "ids", "text"])
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, "ids").mapInArrow(run, f"{id_col} {kind}, ids array<int>, text string")

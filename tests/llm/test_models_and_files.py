@@ -64,7 +64,7 @@ def test_chunks_give_the_same_score_as_whole_texts():
                    for i in Encoder(v).encode_chunk(*c, a, b)]
             if len(chunks) <= 40:
                 score.append(sum(v.score[names[i]] for i in ids if i in names))
-                assert decode(ids, v.texts) == text[1:]
+                assert decode(pa.array([ids, []], pa.list_(pa.int32())), pa.array(v.texts, pa.large_binary())) == [text[1:], ""]
         assert np.allclose(score, score[0])
 
 
