@@ -109,37 +109,48 @@ def read_frame(data: memoryview, at: int, kind: bytes) -> tuple[list[memoryview]
 
 
 class WordEncoder:
-    """Token ids of texts from a tokenizer that never joins text across white space.
+    """Token ids of texts from a tokenizer whose tokens hold no white space and never both a letter and a
+    comma or full stop, and which lower-cases.
 
-    Distinct words are encoded once; the words that a task met last are kept.
+    Distinct words are encoded once; the words that a task met last are kept.  Ids take two bytes if
+    the vocabulary allows it.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.mark = self.ids([" \x01 "])[0]
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x01" not in w]
+        letters = [w for w in words if w.isalpha()]  # ASCII letters only: one run, which the model cuts up by itself
+        for w in letters:
+            self.known[w] = np.array([t.id for t in self.model.tokenize(w.lower().decode())], self.kind).tobytes()
+        plain = [w for w in words if b"\x01" not in w and not w.isalpha()]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
-            ids = np.array(self.ids([" \x01 ".join(w.decode() for w in some)])[0], np.uint32)
+            ids = np.array(self.ids([" \x01 ".join(w.decode() for w in some)])[0], self.kind)
             cuts = np.flatnonzero(ids == self.mark[0]).tolist()
             for w, a, b in zip(some, [-1, *cuts], [*cuts, len(ids)], strict=True):
                 self.known[w] = ids[a + 1:b].tobytes()
         odd = [w for w in words if b"\x01" in w]
         for w, ids in zip(odd, self.ids([w.decode() for w in odd]), strict=True):
-            self.known[w] = np.array(ids, np.uint32).tobytes()
+            self.known[w] = np.array(ids, self.kind).tobytes()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; null counts as empty."""
+        """Little-endian unsigned ids of each text, of the type ``kind``; null counts as empty."""
         data, ends = text_bytes(texts)
         space = (data == 32) | ((data >= 9) & (data <= 13))
-        start = np.unique(np.concatenate([np.flatnonzero(~space[1:] & space[:-1]) + 1, ends[:-1], ends[-1:]]))
+        letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+        new = np.zeros(len(data) + 1, bool)
+        new[1:-1] = ~space[1:] & space[:-1] | letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))
+        new[ends] = True
+        start = np.flatnonzero(new)
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(start) - 1, [None, pa.py_buffer(start.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
@@ -148,8 +159,8 @@ class WordEncoder:
             self.known.clear()
         self.learn([w for w in dict.fromkeys(distinct) if w not in self.known])
         ids = [self.known[w] for w in distinct]
-        pool = np.frombuffer(b"".join(ids), np.uint32)
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        pool = np.frombuffer(b"".join(ids), self.kind)
+        sizes = np.array([len(x) // self.kind.itemsize for x in ids], np.int64)
         begin, word = np.cumsum(sizes) - sizes, words.indices.to_numpy()
         n = sizes[word]
         to = np.concatenate([[0], np.cumsum(n)])
@@ -159,31 +170,36 @@ class WordEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, n, ids): little-endian unsigned 32-bit token ids of every whole text, with the end id."""
-    end = np.array([end_id], np.uint32).tobytes()
-
+    """(doc_id, n, ids): token ids of every whole text, with the end id; ``token_ids`` reads them."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
+        end, width = np.array([end_id], encoder.kind).tobytes(), encoder.kind.itemsize
         for b in slices(batches, limit=8 << 20):
             ids = [x + end for x in encoder.encode(b["text"])]
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([len(x) // 4 for x in ids]), pa.array(ids, pa.binary())],
+            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([len(x) // width for x in ids]), pa.array(ids, pa.binary())],
                                              names=["doc_id", "n", "ids"])
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, "doc_id bigint, n bigint, ids binary")
 
 
+def token_ids(n: pa.Scalar, ids: pa.Scalar) -> np.ndarray:
+    """The ``n`` little-endian unsigned ids that a binary value holds, each in as many bytes as there are for it."""
+    data = ids.as_buffer()
+    return np.frombuffer(data, f"<u{len(data) // n.as_py()}")
+
+
 def count_tokens(tokens: DataFrame) -> FrequencyTable:
     """Frequencies over all rows; the table is as large as the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for b in batches:
-            for ids in b["ids"]:
-                n = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32))
+            for size, ids in zip(b["n"], b["ids"], strict=True):
+                n = np.bincount(token_ids(size, ids))
                 if len(n) > len(total):
                     total, n = n, total
                 total[:len(n)] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
-    rows = (tokens.select("ids").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    rows = (tokens.select("n", "ids").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
             .orderBy("token").toArrow())
     return FrequencyTable(rows["token"].to_numpy(), rows["n"].to_numpy())
 
@@ -217,10 +233,10 @@ def write_token_files(tokens: DataFrame) -> str:
             return put(frame(b"TOKB", ids.tobytes(), sizes.tobytes(), flags.tobytes(), data))
 
         for batch in batches:
-            for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
+            for doc, size, ids in zip(batch["doc_id"].to_pylist(), batch["n"], batch["ids"], strict=True):
                 if not at:
                     yield put(frame(b"TOKT", table.value))
-                ids = np.frombuffer(ids.as_buffer(), np.uint32)
+                ids = token_ids(size, ids)
                 while len(ids):
                     some, ids = np.split(ids, [BLOCK_TOKENS - held])
                     parts.append((doc, some, not len(ids)))
@@ -234,7 +250,7 @@ def write_token_files(tokens: DataFrame) -> str:
             yield put(frame(b"TOKC", np.array(marks, np.int64).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([end.to_bytes(8, "little")], pa.binary())], names=["frame"])
 
-    rows = tokens.select("doc_id", "ids").repartitionByRange(int(files), "doc_id").sortWithinPartitions("doc_id")
+    rows = tokens.select("doc_id", "n", "ids").repartitionByRange(int(files), "doc_id").sortWithinPartitions("doc_id")
     return write_frames(rows.mapInArrow(encode, "frame binary"), "tokens", "\n", SUFFIX)
 
 
