@@ -72,7 +72,7 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def write_table(df: DataFrame, name: str) -> str:
     """Write ``df`` once as a new parquet table in the shared folder; return its path."""
     path = work_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return path
 
 
