@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -32,6 +33,9 @@ from fleetrecon.sources.tables import table_path
 CHUNK_CHARS = 16_384
 _LOW = -1e30
 _PART = re.compile(" +[^ ]*|[^ ]+")
+_CHAR_BITS = 21
+#: Characters of the parts that are solved together.
+_BLOCK_CHARS = 1 << 16
 
 
 class Vocabulary:
@@ -58,6 +62,13 @@ class Vocabulary:
             self.texts[i] = piece.encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
+        # the beginnings of pieces as a tree: a node for each, found by its parent and last character
+        node = {p: k for k, p in enumerate(["", *self.begun])}
+        steps = np.array([node[p[:-1]] << _CHAR_BITS | ord(p[-1]) for p in self.begun])
+        order = np.argsort(steps)
+        self.steps, self.step_to = steps[order], order + 1
+        self.node_id = np.array([-1, *(self.ids.get(p, -1) for p in self.begun)], np.int32)
+        self.node_score = np.array([-np.inf, *(-np.inf if x is None else x for x in self.begun.values())])
 
     def spell(self, piece: str) -> list[int]:
         known = self.ids.get(piece)
@@ -75,7 +86,7 @@ class Vocabulary:
         for a in range(start, size):
             so_far = best[a]
             one = look(text[a], False)
-            s = so_far + (one or self.unknown)
+            s = so_far + (self.unknown if one is None or one is False else one)
             if s > best[a + 1]:
                 best[a + 1], last[a + 1] = s, 1
             if one is False:
@@ -96,6 +107,62 @@ class Vocabulary:
             at -= last[at]
         return [i for p in reversed(pieces) for i in self.spell(p)]
 
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of each text, which is not empty, as 32-bit integers; texts of similar length are solved together."""
+        order = sorted(range(len(parts)), key=lambda i: len(parts[i]))
+        found, at = [b""] * len(parts), 0
+        while at < len(order):
+            some = order[at:at + max(1, _BLOCK_CHARS // len(parts[order[at]]))]
+            while len(some) > 1 and len(some) * len(parts[some[-1]]) > 2 * _BLOCK_CHARS:
+                some = some[:len(some) // 2]
+            for i, ids in zip(some, self._encode_block([parts[i] for i in some]), strict=True):
+                found[i] = ids
+            at += len(some)
+        return found
+
+    def _encode_block(self, parts: list[str]) -> list[bytes]:
+        size = np.array([len(p) for p in parts])
+        n, width, longest = len(parts), int(size.max()), self.longest
+        inside = np.arange(width + longest) < size[:, None]
+        chars = np.full(inside.shape, (1 << _CHAR_BITS) - 1)  # no character, so that no piece goes past the end
+        chars[inside] = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        nodes = np.zeros((n, width, longest), np.int32)  # of the text from each place on, by length
+        row, start = np.nonzero(inside[:, :width])
+        node = np.zeros(len(row), np.int64)
+        for k in range(longest):
+            step = node << _CHAR_BITS | chars[row, start + k]
+            to = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[to] == step
+            row, start, node = row[known], start[known], self.step_to[to[known]]
+            nodes[row, start, k] = node
+        gain = self.node_score[nodes]
+        gain[:, :, 0] = np.where(np.isinf(gain[:, :, 0]), self.unknown, gain[:, :, 0])
+        best = np.full((n, width + longest + 1), _LOW)
+        best[:, 0] = 0
+        last, lengths = np.zeros(best.shape, np.int32), np.arange(1, longest + 1, dtype=np.int32)
+        for a in range(width):
+            reached, to = best[:, a, None] + gain[:, a], slice(a + 1, a + 1 + longest)
+            better = reached > best[:, to]
+            np.copyto(best[:, to], reached, where=better)
+            np.copyto(last[:, to], lengths, where=better)
+        taken, at, row = [], size, np.arange(n)
+        while len(row):
+            length = last[row, at]
+            at = at - length
+            taken.append((row, at, self.node_id[nodes[row, at, length - 1]]))
+            row, at = row[at > 0], at[at > 0]
+        row, at, ids = map(np.concatenate, zip(*taken, strict=True))
+        order = np.lexsort((at, row))
+        row, at, ids, sizes = row[order], at[order], ids[order], np.ones(len(ids), np.int64)
+        odd = np.flatnonzero(ids < 0)  # characters that are in no piece
+        if len(odd):
+            spelt = [self.spell(parts[r][a]) for r, a in zip(row[odd].tolist(), at[odd].tolist(), strict=True)]
+            sizes[odd] = [len(x) for x in spelt]
+            ids = np.repeat(ids, sizes)
+            ids[ids < 0] = np.concatenate(spelt)
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(row, sizes, n))]).astype(np.int64).tolist()
+        return [ids[a:z].tobytes() for a, z in zip(cuts[:-1], cuts[1:], strict=True)]
+
     def matrix(self, text: str, ahead: str) -> np.ndarray:
         """Best score from each state before a chunk to each state after it, but for a constant.
 
@@ -128,20 +195,19 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
         self.vocabulary, self.keep, self.known = vocabulary, keep, {}
 
-    def encode(self, text: str) -> list[int]:
-        known, out = self.known, []
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        known, parts = self.known, [self.vocabulary.parts(t) for t in texts]
         if len(known) > self.keep:
             known.clear()
-        for part in self.vocabulary.parts(text):
-            ids = known.get(part)
-            if ids is None:
-                ids = self.vocabulary.encode(part)
-                if len(part) < 64:
-                    known[part] = ids
-            out += ids
+        new = [p for p in dict.fromkeys(p for some in parts for p in some) if p not in known]
+        known.update(zip(new, self.vocabulary.encode_parts(new), strict=True))
+        out = [np.frombuffer(b"".join([known[p] for p in some]), np.int32) for some in parts]
+        for p in new:
+            if len(p) >= 64:
+                del known[p]
         return out
 
-    def encode_chunk(self, text: str, ahead: str, enter: int, leave: int) -> list[int]:
+    def encode_chunk(self, text: str, ahead: str, enter: int, leave: int) -> np.ndarray:
         """Ids of the pieces that begin in a chunk, given the states at its ends."""
         text, last = text[enter:], []
         if leave:
@@ -149,7 +215,13 @@ class Encoder:
             begin = self.vocabulary.exit(tail, ahead, self.vocabulary.best(tail)[0], 0, leave)[1] - len(tail) + len(text)
             last = self.vocabulary.spell(text[begin:] + ahead[:leave])
             text = text[:begin]
-        return self.encode(text) + last
+        return np.concatenate([*self.encode_all([text]), np.array(last, np.int32)])
+
+
+@cache
+def vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a model file, read once by each Python worker."""
+    return Vocabulary(path)
 
 
 def with_space(text: str) -> str:
@@ -193,13 +265,13 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     ints = pa.list_(pa.int32())
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(model))
+        encoder = Encoder(vocabulary(model))
         for b in slices(batches):
-            ids = [np.array(encoder.encode(with_space(t)), np.int32) for t in b["text"].to_pylist()]
+            ids = encoder.encode_all([with_space(t) for t in b["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([b["id"], pa.array(ids, ints)], names=["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longest = Vocabulary(model).longest
+        longest = vocabulary(model).longest
         for b in slices(batches):
             for doc, copy, text in zip(b["id"], b["copy"].to_pylist(), b["text"].to_pylist(), strict=True):
                 text = with_space(text)
@@ -211,9 +283,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
                     names=["id", "copy", "chunk", "text", "ahead"])
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
+        pieces = vocabulary(model)
         for b in slices(batches):
-            found = [vocabulary.matrix(*t).tobytes() for t in zip(b["text"].to_pylist(), b["ahead"].to_pylist(), strict=True)]
+            found = [pieces.matrix(*t).tobytes() for t in zip(b["text"].to_pylist(), b["ahead"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([b["copy"], b["chunk"], pa.array(found, pa.binary())],
                                              names=["copy", "chunk", "matrix"])
 
@@ -225,9 +297,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
                          "leave": pa.array(states[1:], pa.int32())})
 
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(model))
+        encoder = Encoder(vocabulary(model))
         for b in slices(batches):
-            ids = [np.array(encoder.encode_chunk(*t), np.int32)
+            ids = [encoder.encode_chunk(*t)
                    for t in zip(*(b[c].to_pylist() for c in ("text", "ahead", "enter", "leave")), strict=True)]
             yield pa.RecordBatch.from_arrays([b["id"], b["copy"], b["chunk"], pa.array(ids, ints)],
                                              names=["id", "copy", "chunk", "ids"])
@@ -248,7 +320,7 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 def decode_documents(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
     """(id, ids, text): the texts that (id, ids) stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(Vocabulary(model).texts, pa.large_binary())
+        pieces = pa.array(vocabulary(model).texts, pa.large_binary())
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)

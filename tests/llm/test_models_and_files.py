@@ -56,7 +56,7 @@ def test_chunks_give_the_same_score_as_whole_texts():
     for text in [with_space(t) for t in TEXTS[:-1] if t] + ["".join(rng.choice("abthe ▁") for _ in range(700))]:
         whole = v.encode(text)
         names = {i: p for p, i in v.ids.items()}
-        score = [sum(v.score[names[i]] for i in ids if i in names) for ids in (whole, Encoder(v).encode(text))]
+        score = [sum(v.score[names[i]] for i in ids if i in names) for ids in (whole, Encoder(v).encode_all([text])[0])]
         for size in (17, 100):
             chunks = [(text[k:k + size], text[k + size:k + size + v.longest]) for k in range(0, len(text), size)]
             states = boundary_states([v.matrix(*c) for c in chunks[:40]])
@@ -68,6 +68,14 @@ def test_chunks_give_the_same_score_as_whole_texts():
         assert np.allclose(score, score[0])
 
 
+def test_parts_solved_together_equal_single_searches():
+    v = Vocabulary(model_path())
+    rng = random.Random(3)  # invented words, some with characters that are in no piece
+    parts = ["".join(rng.choice("abehtinsö.,ß語\x00\U0001f9ff") for _ in range(rng.choice([1, 2, 7, 30, 300]))) for _ in range(900)]
+    assert [np.frombuffer(x, np.int32).tolist() for x in v.encode_parts(parts)] == [v.encode(p) for p in parts]
+    assert v.encode_parts([]) == []
+
+
 def test_pieces_round_trip(spark):
     texts = [*TEXTS, "long text " * 4000]
     got = encode_and_decode(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
