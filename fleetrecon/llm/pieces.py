@@ -122,38 +122,41 @@ class Vocabulary:
 
     def _encode_block(self, parts: list[str]) -> list[bytes]:
         size = np.array([len(p) for p in parts])
-        n, width, longest = len(parts), int(size.max()), self.longest
-        inside = np.arange(width + longest) < size[:, None]
-        chars = np.full(inside.shape, (1 << _CHAR_BITS) - 1)  # no character, so that no piece goes past the end
-        chars[inside] = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
-        nodes = np.zeros((n, width, longest), np.int32)  # of the text from each place on, by length
-        row, start = np.nonzero(inside[:, :width])
-        node = np.zeros(len(row), np.int64)
-        for k in range(longest):
-            step = node << _CHAR_BITS | chars[row, start + k]
+        n, wide = len(parts), int(size.max()) + self.longest
+        inside = np.arange(wide) < size[:, None]
+        chars = np.full(n * wide, (1 << _CHAR_BITS) - 1)  # no character, so that no piece goes past the end
+        begin = np.flatnonzero(inside)
+        chars[begin] = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
+        # every piece in the texts: where it begins and ends, its id and score
+        found, at, node = [], begin, np.zeros(len(begin), np.int64)
+        for k in range(self.longest):
+            step = node << _CHAR_BITS | chars[at + k]
             to = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
             known = self.steps[to] == step
-            row, start, node = row[known], start[known], self.step_to[to[known]]
-            nodes[row, start, k] = node
-        gain = self.node_score[nodes]
-        gain[:, :, 0] = np.where(np.isinf(gain[:, :, 0]), self.unknown, gain[:, :, 0])
-        best = np.full((n, width + longest + 1), _LOW)
-        best[:, 0] = 0
-        last, lengths = np.zeros(best.shape, np.int32), np.arange(1, longest + 1, dtype=np.int32)
-        for a in range(width):
-            reached, to = best[:, a, None] + gain[:, a], slice(a + 1, a + 1 + longest)
-            better = reached > best[:, to]
-            np.copyto(best[:, to], reached, where=better)
-            np.copyto(last[:, to], lengths, where=better)
-        taken, at, row = [], size, np.arange(n)
-        while len(row):
-            length = last[row, at]
-            at = at - length
-            taken.append((row, at, self.node_id[nodes[row, at, length - 1]]))
-            row, at = row[at > 0], at[at > 0]
-        row, at, ids = map(np.concatenate, zip(*taken, strict=True))
-        order = np.lexsort((at, row))
-        row, at, ids, sizes = row[order], at[order], ids[order], np.ones(len(ids), np.int64)
+            at, node = at[known], self.step_to[to[known]]
+            piece = self.node_id[node] >= 0
+            found.append((at[piece], at[piece] + k + 1, self.node_id[node[piece]], self.node_score[node[piece]]))
+        lone = np.setdiff1d(begin, found[0][0], assume_unique=True)  # characters that are in no piece
+        found.append((lone, lone + 1, np.full(len(lone), -1, np.int32), np.full(len(lone), self.unknown)))
+        start, stop, piece_id, score = map(np.concatenate, zip(*found, strict=True))
+        place = (start % wide).astype(np.int32)
+        order = np.argsort(place, kind="stable")
+        start, stop, piece_id, score = start[order], stop[order], piece_id[order], score[order]
+        best, last = np.full(n * wide, _LOW), np.zeros(n * wide, np.int64)
+        best[::wide] = 0
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(place))]).tolist()
+        for a, z in zip(cuts[:-1], cuts[1:], strict=True):  # all texts go on by one character
+            reached, to = best[start[a:z]] + score[a:z], stop[a:z]
+            better = np.flatnonzero(reached > best[to])
+            best[to[better]], last[to[better]] = reached[better], a + better
+        taken, at = [], np.arange(n) * wide + size
+        while len(at):
+            taken.append(last[at])
+            at = start[taken[-1]]
+            at = at[at % wide > 0]
+        taken = np.concatenate(taken)
+        taken = taken[np.argsort(start[taken])]
+        (row, at), ids, sizes = np.divmod(start[taken], wide), piece_id[taken], np.ones(len(taken), np.int64)
         odd = np.flatnonzero(ids < 0)  # characters that are in no piece
         if len(odd):
             spelt = [self.spell(parts[r][a]) for r, a in zip(row[odd].tolist(), at[odd].tolist(), strict=True)]
@@ -192,7 +195,7 @@ class Vocabulary:
 class Encoder:
     """Encodes many texts, solving equal parts once; keeps the parts that a task met last."""
 
-    def __init__(self, vocabulary: Vocabulary, keep: int = 200_000):
+    def __init__(self, vocabulary: Vocabulary, keep: int = 400_000):
         self.vocabulary, self.keep, self.known = vocabulary, keep, {}
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
@@ -224,6 +227,12 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """An encoder whose known parts serve all tasks of a Python worker."""
+    return Encoder(vocabulary(path))
+
+
 def with_space(text: str) -> str:
     """A text with the leading space that a first word has in the vocabulary; empty stays empty."""
     return " " + text if text else ""
@@ -265,9 +274,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     ints = pa.list_(pa.int32())
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary(model))
+        known = encoder(model)
         for b in slices(batches):
-            ids = encoder.encode_all([with_space(t) for t in b["text"].to_pylist()])
+            ids = known.encode_all([with_space(t) for t in b["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([b["id"], pa.array(ids, ints)], names=["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,9 +306,9 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
                          "leave": pa.array(states[1:], pa.int32())})
 
     def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary(model))
+        known = encoder(model)
         for b in slices(batches):
-            ids = [encoder.encode_chunk(*t)
+            ids = [known.encode_chunk(*t)
                    for t in zip(*(b[c].to_pylist() for c in ("text", "ahead", "enter", "leave")), strict=True)]
             yield pa.RecordBatch.from_arrays([b["id"], b["copy"], b["chunk"], pa.array(ids, ints)],
                                              names=["id", "copy", "chunk", "ids"])
