@@ -2,8 +2,8 @@
 
 Items that may be similar share a bucket.  Every bucket is compared by exact matrix products, in
 blocks of bounded size, and no pair leaves its task: an item gets the number of its links and one
-link to its smallest partner, which is enough to join the classes.  Two items that meet in several
-buckets count once, in the first they share.
+link to the smallest item that it reaches within the block, so that all links of the block count for
+the classes.  Two items that meet in several buckets count once, in the first they share.
 """
 
 from __future__ import annotations
@@ -56,18 +56,39 @@ def overlaps(lists: list[np.ndarray], other: list[np.ndarray], columns: int = 40
     return found
 
 
+def smallest_reached(linked: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids of the rows and of the columns of a link matrix, the smallest id reached by links.
+
+    An id without a link reaches itself.
+    """
+    lows = one.copy(), two.copy()
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        new = np.array([waiting.argmax()])
+        rows, columns = np.zeros(len(one), bool), np.zeros(len(two), bool)
+        while len(new):
+            rows[new] = True
+            found = np.flatnonzero(linked[new].any(axis=0) & ~columns)
+            columns[found] = True
+            new = np.flatnonzero(linked[:, found].any(axis=1) & ~rows)
+        lows[0][rows] = lows[1][columns] = min(one[rows].min(), two[columns].min())
+        waiting &= ~rows
+    return lows
+
+
 def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [x.values.to_numpy() for x in column]
 
 
 def link_counts(members: DataFrame, items: DataFrame, pack: Callable[[pa.Array], list[bytes]],
                 similar: Callable[[list[bytes], list[bytes]], np.ndarray]) -> DataFrame:
-    """(id, links, partner): number of similar items, by weight, and the smallest one.
+    """(id, links, partner): number of similar items, by weight, and the smallest id reached by links.
 
     members: (bucket bigint, id bigint), distinct.  items: (id bigint, weight bigint, content).
     pack: makes what is compared from a column of contents.
     similar: for two lists of packed contents, a boolean matrix of which are linked.
-    Items without a link have no row; an item with links may have one row for each bucket.
+    Items without a link have no row; an item with links may have one row for each block of a bucket.
+    The partners join the same classes as all links do; an item can be its own partner.
     """
     members = materialize(members, "bucket-candidates")
     members = materialize(members.join(useful_buckets(members), "bucket"), "bucket-members")
@@ -108,14 +129,13 @@ def link_counts(members: DataFrame, items: DataFrame, pack: Callable[[pa.Array],
             linked &= overlaps([before[i] for i in one], [before[i] for i in two]) == 0
             if not linked.any():
                 continue
-            sides = [(one, two, linked)] + ([] if low == high else [(two, one, linked.T)])
-            for a, b, hit in sides:
+            lows = smallest_reached(linked, ids[one], ids[two])
+            sides = [(one, two, linked, lows[0])] + ([] if low == high else [(two, one, linked.T, lows[1])])
+            for a, b, hit, partner in sides:
                 some = hit.any(axis=1)
-                if some.any():
-                    partner = np.where(hit[some], ids[b], np.iinfo(np.int64).max).min(axis=1)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[a][some]), pa.array(hit[some] @ weight[b]), pa.array(partner)],
-                        names=["id", "links", "partner"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[a][some]), pa.array(hit[some] @ weight[b]), pa.array(partner[some])],
+                    names=["id", "links", "partner"])
 
     return (rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
             .mapInArrow(compare, _PARTNERS))

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from fleetrecon.llm import linking
 from fleetrecon.llm.benchmark_leaks import find_leaks
 from fleetrecon.llm.embeddings import near_vectors
 from fleetrecon.llm.jaccard import similar_documents
@@ -93,6 +94,23 @@ def test_near_vectors_are_linked(spark):
     assert got[52].component_id == 1 and got[50].component_id == 0
 
 
+@pytest.mark.parametrize("block_rows", [1024, 2])
+def test_chain_of_links_is_one_class(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", block_rows)
+    places = {1: 0, 3: 1, 4: 2, 2: 3, 5: 9, 6: 10}  # neighbours are linked: 1-3, 3-4, 4-2 and 5-6
+    members = spark.createDataFrame([(7, i) for i in places], "bucket bigint, id bigint")
+    items = spark.createDataFrame([(i, 1, p) for i, p in places.items()], "id bigint, weight bigint, content int")
+
+    def neighbours(one, two):
+        a, b = (np.array([int(x) for x in side]) for side in (one, two))
+        return np.abs(a[:, None] - b[None, :]) <= 1
+
+    counts = linking.link_counts(members, items, lambda c: [str(x).encode() for x in c.to_pylist()], neighbours)
+    classes = spark.createDataFrame([(i, 1) for i in places], "first_id bigint, copies bigint")
+    got = {r.first_id: (r.n_links, r.component_id) for r in linking.link_summary(classes, counts).collect()}
+    assert got == {1: (1, 1), 3: (2, 1), 4: (2, 1), 2: (1, 1), 5: (1, 5), 6: (1, 5)}
+
+
 @pytest.mark.parametrize("block", [2_000_000, 40])
 def test_benchmark_items_are_found_in_long_documents(spark, block):
     texts = made_up_texts()
