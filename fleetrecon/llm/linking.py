@@ -126,7 +126,8 @@ def link_counts(members: DataFrame, items: DataFrame, pack: Callable[[pa.Array],
                 np.fill_diagonal(linked, False)
             if not linked.any():
                 continue
-            linked &= overlaps([before[i] for i in one], [before[i] for i in two]) == 0
+            a, b = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+            linked[np.ix_(a, b)] &= overlaps([before[i] for i in one[a]], [before[i] for i in two[b]]) == 0
             if not linked.any():
                 continue
             lows = smallest_reached(linked, ids[one], ids[two])

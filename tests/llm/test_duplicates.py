@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetrecon.llm import linking
@@ -94,6 +95,20 @@ def test_near_vectors_are_linked(spark):
     assert got[52].component_id == 1 and got[50].component_id == 0
 
 
+def test_pairs_at_the_threshold_are_found_in_a_large_table(spark):
+    rng = np.random.default_rng(8)
+    unit = rng.standard_normal((30_000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    one, other = unit[:5000], unit[5000:10_000]
+    other = other - (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    unit[5000:10_000] = 0.901 * one + np.sqrt(1 - 0.901**2) * other
+    table = pa.table({"vec_id": np.arange(len(unit)), "embedding": pa.FixedSizeListArray.from_arrays(unit.ravel(), 64).cast(pa.list_(pa.float64()))})
+    got = near_vectors(spark.createDataFrame(table)).where("n_links > 0").toPandas()
+    assert 2 * 5000 * 0.997 <= got.n_links.sum() <= 2 * 5000
+    assert set(got.component_id) <= set(range(5000))
+
+
 @pytest.mark.parametrize("block_rows", [1024, 2])
 def test_chain_of_links_is_one_class(spark, monkeypatch, block_rows):
     monkeypatch.setattr(linking, "BLOCK_ROWS", block_rows)
