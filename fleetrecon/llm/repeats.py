@@ -7,6 +7,10 @@ smallest gram, and fragments meet in the bucket of the gram: every repeat lies w
 Within a bucket the repeated suffixes are sorted and their common-prefix intervals found by one scan
 with a stack.  An interval whose members are preceded by different bytes is a maximal repeat; it is
 reported with all its occurrences.
+
+The fragments of a gram that very many documents have would be too much for one task.  Their windows
+are dealt out one by one, by hash, and of equal windows in a slice of text only those of its smallest
+document travel.
 """
 
 from __future__ import annotations
@@ -29,6 +33,11 @@ WINDOWS = 64
 BUCKET_BYTES = 8 << 20
 #: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
 SORT_BYTES = 2 << 20
+#: A gram is common if it has this many fragments, judged by one in ``SAMPLE`` documents.
+COMMON = SORT_BYTES // (WINDOWS + MIN_BYTES) // 2
+SAMPLE = 64
+#: What a row holds: stretches known to be repeated, fragments with their text, or hashes of windows.
+KNOWN, FRAGMENTS, HASHES = range(3)
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -164,6 +173,26 @@ def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, da
     return found
 
 
+def window_repeats(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, least: int
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, stop) of the windows whose hash a smaller document has."""
+    first, _ = earlier(keys, docs)
+    later = first < docs
+    return docs[later], starts[later], starts[later] + least
+
+
+def common_grams(rows: DataFrame, least: int) -> np.ndarray:
+    """The smallest grams of so many fragments of ``rows`` (id, text) that one task should not get them all."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches):
+            grams, n = np.unique(fragments(*text_bytes(b["text"]), least)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
+
+    found = (rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).mapInArrow(count, "gram bigint, n bigint")
+             .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLE >= COMMON))
+    return found.select("gram").toArrow()["gram"].to_numpy().view(np.uint64)
+
+
 def merged(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join stretches of one document that overlap or touch."""
     order = np.lexsort((starts, docs))
@@ -192,8 +221,18 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // BUCKET_BYTES))
 
-    def row(bucket: int, *parts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([packed(*parts)], pa.binary())], names=["bucket", "body"])
+    common = common_grams(rows, least)
+
+    def row(bucket: int, kind: int, *parts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([kind], pa.int32()), pa.array([packed(*parts)], pa.binary())],
+                                          names=["bucket", "kind", "body"])
+
+    def dealt(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
+        for a, z in zip(cuts[:-1], cuts[1:], strict=True):
+            yield int(bucket[order[a]]), order[a:z]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
@@ -202,31 +241,43 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             doc, start = b["id"].to_numpy()[owner], at - ends[owner]
             if not len(doc):
                 continue
-            # what a smaller document of this batch has whole need not travel
-            first, _ = earlier(stretch_hash(prefix_hash(data), at, size) + size.astype(np.uint64), doc)
-            known = first < doc
-            d, s, e = merged(doc[known], start[known], start[known] + size[known])
+            # what a smaller document of this batch has need not travel
+            sums = prefix_hash(data)
+            first, _ = earlier(stretch_hash(sums, at, size) + size.astype(np.uint64), doc)
+            whole = first < doc
+            found = [(doc[whole], start[whole], start[whole] + size[whole])]
+            doc, start, at, size, grams = (x[~whole] for x in (doc, start, at, size, grams))
+            many = np.isin(grams, common)
+            if many.any():
+                windows = size[many] - least + 1
+                keys = stretch_hash(sums, ranges(at[many], windows), least)
+                docs, starts = np.repeat(doc[many], windows), ranges(start[many], windows)
+                found.append(window_repeats(docs, starts, keys, least))
+                left = earlier(keys, docs)[0] == docs
+                docs, starts, keys = docs[left], starts[left], keys[left]
+                for bucket, some in dealt(keys):
+                    yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.uint64), data[:0])
+                doc, start, at, size, grams = (x[~many] for x in (doc, start, at, size, grams))
+            d, s, e = merged(*map(np.concatenate, zip(*found, strict=True)))
             if len(d):
-                yield row(int(d[0] % buckets), d, s, e - s, s, data[:0])
-            doc, start, at, size, grams = (x[~known] for x in (doc, start, at, size, grams))
-            bucket = (mix(grams) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
-            for a, z in zip(cuts[:-1], cuts[1:], strict=True):
-                some = order[a:z]
-                yield row(int(bucket[some[0]]), doc[some], start[some], size[some], grams[some], data[ranges(at[some], size[some])])
+                yield row(int(d[0] % buckets), KNOWN, d, s, e - s, s, data[:0])
+            for bucket, some in dealt(grams):
+                yield row(bucket, FRAGMENTS, doc[some], start[some], size[some], grams[some], data[ranges(at[some], size[some])])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in groups(batches, ["bucket"]):
-            rows = [unpacked(x.as_py()) for x in t["body"]]
-            parts = [[np.concatenate(x) for x in zip(*[r for r in rows if bool(len(r[4])) == open_], strict=True)]
-                     or [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64), np.zeros(0, np.uint8)] for open_ in (False, True)]
-            docs, starts, sizes = parts[0][:3]
-            found = [(docs, starts, starts + sizes), bucket_repeats(*parts[1], least)]
+            rows, kinds = [unpacked(x.as_py()) for x in t["body"]], t["kind"].to_pylist()
+            parts = [[np.concatenate(x) for x in zip(*[r for r, k in zip(rows, kinds, strict=True) if k == kind], strict=True)]
+                     or [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64), np.zeros(0, np.uint8)]
+                     for kind in (KNOWN, FRAGMENTS, HASHES)]
+            docs, starts, sizes = parts[KNOWN][:3]
+            hashed, at, keys = parts[HASHES][:3]
+            found = [(docs, starts, starts + sizes), bucket_repeats(*parts[FRAGMENTS], least),
+                     window_repeats(hashed, at, keys.view(np.uint64), least)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(*map(np.concatenate, zip(*found, strict=True)))],
                                              names=["id", "start", "stop"])
 
-    return (rows.mapInArrow(cut, "bucket bigint, body binary").repartition("bucket").sortWithinPartitions("bucket")
+    return (rows.mapInArrow(cut, "bucket bigint, kind int, body binary").repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(search, "id bigint, start bigint, stop bigint"))
 
 

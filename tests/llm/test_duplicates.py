@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetrecon.llm import linking
+from fleetrecon.llm import linking, repeats
 from fleetrecon.llm.benchmark_leaks import find_leaks
 from fleetrecon.llm.embeddings import near_vectors
 from fleetrecon.llm.jaccard import similar_documents
@@ -62,6 +62,24 @@ def test_repeated_text_is_removed(spark):
     assert got == plain_removal({i: (t or "").encode() for i, t in texts.items()}, 50)
 
 
+def test_fragments_of_a_common_gram_are_dealt_out(spark, monkeypatch):
+    texts = made_up_texts()
+    passage = texts[60][:400]
+    texts |= {i: f"{i * 7919} {passage} {i * 104729}" for i in range(100, 160)}
+    search = repeats.bucket_repeats
+
+    def bounded(docs, starts, sizes, grams, data, least):
+        assert np.unique(grams, return_counts=True)[1].max(initial=0) < 20
+        return search(docs, starts, sizes, grams, data, least)
+
+    monkeypatch.setattr(repeats, "bucket_repeats", bounded)
+    monkeypatch.setattr(repeats, "COMMON", 20, raising=False)
+    monkeypatch.setattr(repeats, "SAMPLE", 1, raising=False)
+    got = {r.doc_id: (r._removed, r._spans, hashlib.sha256(r._kept).hexdigest())
+           for r in remove_repeats(frame(spark, texts)).collect()}
+    assert got == plain_removal({i: (t or "").encode() for i, t in texts.items()}, 50)
+
+
 def shingle_sets(texts):
     sets = {}
     for i, t in texts.items():
