@@ -66,6 +66,8 @@ JOBS = {
     "full_report_from_pages": page_reports.full_report_from_pages,
     "bridged_report_from_pages": page_reports.bridged_report_from_pages,
     "csv_export": exports.csv_export,
+    "pages_to_refetch": landing.pages_to_refetch,
+    "report_files": exports.report_files,
     "asset_identity_components": identity.asset_identity_components,
     "hardware_bridged_network": bridge.hardware_bridged_network,
     "coverage_end_year_summary": summaries.coverage_end_year_summary,
@@ -115,6 +117,7 @@ REFERENCE_SQL = {
     "product_family_coverage": summaries.PRODUCT_FAMILY_COVERAGE_SQL,
     "eol_year_summary": summaries.EOL_YEAR_SUMMARY_SQL,
     "csv_export": exports.CSV_EXPORT_SQL,
+    "pages_to_refetch": landing.PAGES_TO_REFETCH_SQL,
     "asset_identity_components": identity.ASSET_IDENTITY_COMPONENTS_SQL,
     "hardware_bridged_network": bridge.HARDWARE_BRIDGED_NETWORK_SQL,
     "coverage_end_year_summary": summaries.COVERAGE_END_YEAR_SUMMARY_SQL,

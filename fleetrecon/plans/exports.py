@@ -2,7 +2,7 @@
 
 The report jobs build the report, refuse customers whose hardware feed
 cannot produce one, and write one CSV per customer under a folder stamped
-with the run time; a rerun with the same run time replaces that folder.
+with the run time; a rerun with the same run time replaces its files.
 The refused customers (and, from pages, the feeds cut short by a missing or
 unparsable page) are listed in ``_refused`` and ``_truncated`` inside it.
 """
@@ -10,6 +10,7 @@ unparsable page) are listed in ``_refused`` and ``_truncated`` inside it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,9 @@ from fleetrecon.functions.csv import csv_line
 from fleetrecon.operators.columns import require_feed
 from fleetrecon.plans import page_reports, reports
 from fleetrecon.plans.report import REPORT_COLUMNS, header_label
+from fleetrecon.session import work_path
 from fleetrecon.sinks.csv import stamped_path, write_customer_csv
+from fleetrecon.sources.csv_records import read_csv_records
 from fleetrecon.sources.tables import ELEMENT_FIELDS, TENANT_FEEDS, Feeds, read_table
 
 FULL_REPORT_SUFFIX = "asset_report"
@@ -47,7 +50,7 @@ def tenants_without_hardware(spark: SparkSession, base: str) -> DataFrame:
     f = Feeds(spark, base)
     tenants = None
     for name in TENANT_FEEDS:
-        ids = f.table(name).select("customerId").distinct()
+        ids = getattr(f, name).select("customerId").distinct()
         tenants = ids if tenants is None else tenants.union(ids)
     tenants = tenants.distinct()
     with_hw = f.hardware.select("customerId").distinct()
@@ -79,7 +82,7 @@ def run_full_report(spark: SparkSession, base: str, out_base: str,
     """Write the full report of every tenant as CSV, one folder per tenant."""
     run_time = run_time or dt.datetime.now()
     out = stamped_path(out_base, run_time, FULL_REPORT_SUFFIX)
-    require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
+    require_feed(reports.report_hardware_of(spark, base), ["customerId", "seq", "serialNumber"], "hardware")
     rows = reports.full_report(spark, base)
     n = _write_report(rows, out, Feeds(spark, base).hardware.select("customerId"))
     refused = tenants_without_hardware(spark, base)
@@ -92,7 +95,7 @@ def run_bridged_report(spark: SparkSession, base: str, out_base: str,
     """Write the bridged report of every tenant as CSV, one folder per tenant."""
     run_time = run_time or dt.datetime.now()
     out = stamped_path(out_base, run_time, BRIDGED_REPORT_SUFFIX)
-    require_feed(Feeds(spark, base).hardware, ["customerId", "seq", "serialNumber"], "hardware")
+    require_feed(reports.report_hardware_of(spark, base), ["customerId", "seq", "serialNumber"], "hardware")
     f = Feeds(spark, base)
     rows = with_device_order(reports.bridged_report(spark, base), f.network_elements)
     n = _write_report(rows, out, f.hardware.select("customerId"), ("seq", "device_seq"))
@@ -101,6 +104,19 @@ def run_bridged_report(spark: SparkSession, base: str, out_base: str,
     return ReportRun(out, n, refused)
 
 
+def run_mixed_report(spark: SparkSession, base: str, out_base: str,
+                     run_time: dt.datetime | None = None) -> ReportRun:
+    """Write the full report of tenants whose stored tables lack different columns.
+
+    Tenants whose hardware has no serialNumber column are listed as refused, with that column.
+    """
+    out = stamped_path(out_base, run_time or dt.datetime.now(), FULL_REPORT_SUFFIX)
+    n = _write_report(reports.mixed_columns_report(spark, base), out)
+    refused = reports.refused_for_columns(reports.hardware_columns(spark, base))
+    _write_list(refused, f"{out}/_refused")
+    return ReportRun(out, n, refused)
+
+
 def run_report_from_pages(spark: SparkSession, base: str, out_base: str, bridged: bool = False,
                           run_time: dt.datetime | None = None) -> ReportRun:
     """Landed pages to report CSVs, listing cut-short feeds and refused tenants."""
@@ -135,6 +151,21 @@ def csv_export(spark: SparkSession, base: str) -> DataFrame:
     return device_lines(Feeds(spark, base).network_elements)
 
 
+def report_files(spark: SparkSession, base: str) -> DataFrame:
+    """Both reports written as one CSV per customer in the shared working folder, and read back by record.
+
+    record 0 is the header; the others follow the report's order.
+    """
+    run_time, parts = dt.datetime.now(), []
+    folder = work_path(spark, "reports", uuid.uuid4().hex)
+    for name, run in (("full", run_full_report), ("bridged", run_bridged_report)):
+        written = run(spark, base, folder, run_time)
+        parts.append(read_csv_records(spark, f"{written.path}/customerId=*").select(
+            F.lit(name).alias("report"), F.regexp_extract("path", r"/customerId=(\d+)/", 1).cast("bigint").alias("customerId"),
+            "record_number", "record"))
+    return parts[0].unionByName(parts[1])
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------
 
 CSV_EXPORT_SQL = r"""

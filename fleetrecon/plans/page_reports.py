@@ -15,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.operators.joins import customer_join
 from fleetrecon.session import materialize
-from fleetrecon.plans.reports import bridged_report_rows, full_report_rows
+from fleetrecon.plans.reports import bridged_report_rows, full_report_rows, ready_hardware
 from fleetrecon.sources import pages as P
 from fleetrecon.sources.tables import FEED_FIELDS, read_table
 
@@ -33,18 +32,9 @@ def feed_tables(records: DataFrame, feeds) -> dict[str, DataFrame]:
             for f in feeds}
 
 
-def ready_hardware(records: DataFrame, hardware: DataFrame, prefer: str, other: str) -> DataFrame:
-    """Hardware of tenants that carry serialNumber; ``prefer`` holds the product id.
-
-    Per tenant, the product id is the ``prefer`` field when any of the
-    tenant's hardware records carries that key, else the ``other`` field.
-    """
-    flags = P.customer_field_flags(records.where(F.col("feed") == "hardware"),
-                                   ["serialNumber", prefer])
-    flags = flags.where(F.col("has_serialNumber")).select("customerId", f"has_{prefer}")
-    hw = customer_join(hardware, flags, how="inner")
-    chosen = F.when(F.col(f"has_{prefer}"), F.col(prefer)).otherwise(F.col(other))
-    return hw.withColumn(prefer, chosen).drop(f"has_{prefer}")
+def hardware_flags(records: DataFrame, prefer: str) -> DataFrame:
+    """Per tenant, whether any hardware record carries serialNumber and the preferred product field."""
+    return P.customer_field_flags(records.where(F.col("feed") == "hardware"), ["serialNumber", prefer])
 
 
 def refused_customers(feed_pages: DataFrame) -> DataFrame:
@@ -78,7 +68,7 @@ def materialized_records(feed_pages: DataFrame, feeds) -> DataFrame:
 def full_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
     records = materialized_records(feed_pages, REPORT_FEEDS)
     t = feed_tables(records, REPORT_FEEDS)
-    hw = ready_hardware(records, t["hardware"], "productId", "basePid")
+    hw = ready_hardware(t["hardware"], hardware_flags(records, "productId"), "productId", "basePid")
     return full_report_rows(hw, t["network_elements"], t["coverage"], t["advisories"],
                             t["advisory_bulletins"], t["eol_notices"], t["eol_bulletins"],
                             tenant_catalogs=True)
@@ -87,7 +77,7 @@ def full_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
 def bridged_report_from_page_rows(feed_pages: DataFrame) -> DataFrame:
     records = materialized_records(feed_pages, BRIDGED_FEEDS)
     t = feed_tables(records, BRIDGED_FEEDS)
-    hw = ready_hardware(records, t["hardware"], "basePid", "productId")
+    hw = ready_hardware(t["hardware"], hardware_flags(records, "basePid"), "basePid", "productId")
     return bridged_report_rows(hw, t["network_elements"], t["coverage"])
 
 

@@ -159,7 +159,7 @@ def feed_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows (copies included) and distinct arrivals per tenant and feed."""
     f = Feeds(spark, base)
     return union_all([
-        f.table(name).groupBy("customerId")
+        getattr(f, name).groupBy("customerId")
          .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("seq").alias("distinct_rows"))
          .select("customerId", F.lit(name).alias("feed"), "rows", "distinct_rows")
         for name in ROW_COUNT_FEEDS])

@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetrecon.operators.columns import select_present, select_strict
-from fleetrecon.operators.joins import lookup_join
+from fleetrecon.operators.joins import customer_join, lookup_join
 from fleetrecon.plans.advisories import device_advisory_counts
 from fleetrecon.plans.bridge import bridged_devices, id_bridge_of
 from fleetrecon.plans.lookups import (CONTRACT_COLUMNS, ELEMENT_COLUMNS, eol_dates_of,
                                       first_contracts, first_elements)
 from fleetrecon.plans.report import (BRIDGED_REPORT_FIELDS, FULL_REPORT_FIELDS, column_fallback,
                                      conform, device_name)
-from fleetrecon.sources.tables import Feeds, empty_feed
+from fleetrecon.sources.tables import Feeds, column_presence, empty_feed, read_stored, table_path
 
 # Hardware columns each report needs, then the ones it uses when present.
 FULL_HARDWARE_KEYS = ["customerId", "seq", "hwInstanceId", "neInstanceId", "serialNumber"]
@@ -65,8 +65,8 @@ def device_lookup(elements: DataFrame, counts: DataFrame) -> DataFrame:
 def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage: DataFrame,
                      advisories: DataFrame, advisory_bulletins: DataFrame,
                      eol_notices: DataFrame, eol_bulletins: DataFrame,
-                     tenant_catalogs: bool = False) -> DataFrame:
-    """The full report (customerId, seq and the 26 columns) from the seven feeds.
+                     tenant_catalogs: bool = False, keys: tuple[str, ...] = ("customerId", "seq")) -> DataFrame:
+    """The full report (``keys`` of the hardware and the 26 columns) from the seven feeds.
 
     Inputs need the landed-table columns; extra columns are ignored.
     ``tenant_catalogs`` reads both bulletin catalogs per tenant (they then
@@ -85,7 +85,7 @@ def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage:
     joined = lookup_join(joined, contracts, ["customerId", "serialNumber"])
     joined = lookup_join(joined, eol, ["customerId", "hwInstanceId"])
     joined = joined.withColumn("Name", device_name(F.col("hostname"), F.col("sysName")))
-    return conform(joined, FULL_REPORT_FIELDS, ["customerId", "seq"])
+    return conform(joined, FULL_REPORT_FIELDS, list(keys))
 
 
 def bridged_report_rows(hardware: DataFrame, network_elements: DataFrame,
@@ -116,12 +116,54 @@ def serial_lookup(devices: DataFrame, contracts: DataFrame) -> DataFrame:
     return devices.join(contracts, ["customerId", "serialNumber"], "full")
 
 
+def report_hardware_of(spark: SparkSession, base: str) -> DataFrame:
+    """The landed hardware with its stored columns; refused if it never landed or has no serial numbers."""
+    return read_stored(spark, base, "hardware", required=("serialNumber",))
+
+
+def ready_hardware(hardware: DataFrame, flags: DataFrame, prefer: str, other: str) -> DataFrame:
+    """Hardware of tenants that carry serialNumber; ``prefer`` holds the product id.
+
+    ``flags`` says per tenant whether its feed has the fields serialNumber and
+    ``prefer`` (``has_<field>``).  A tenant without the preferred field gets the
+    other one; a null in a field that exists stays null.
+    """
+    flags = flags.where(F.col("has_serialNumber")).select("customerId", f"has_{prefer}")
+    hw = customer_join(hardware, flags, how="inner")
+    chosen = F.when(F.col(f"has_{prefer}"), F.col(prefer)).otherwise(F.col(other))
+    return hw.withColumn(prefer, chosen).drop(f"has_{prefer}")
+
+
+def refused_for_columns(flags: DataFrame) -> DataFrame:
+    """Tenants whose stored hardware has no serialNumber column, with the missing column."""
+    return flags.where(~F.col("has_serialNumber")).select(
+        "customerId", F.lit("no_serialNumber_column").alias("reason"), F.lit("serialNumber").alias("missing_column"))
+
+
+def hardware_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenant folder of the hardware table, which of the deciding columns are stored."""
+    return column_presence(spark, table_path(base, "hardware"), ["serialNumber", "productId"])
+
+
+def mixed_columns_report(spark: SparkSession, base: str) -> DataFrame:
+    """The full report where tenants are stored apart, in ``customerId=<id>`` folders with different columns.
+
+    What a tenant's table lacks is decided for that tenant alone: Product ID
+    falls back to basePid, other fields stay blank, and a tenant without the
+    serialNumber column gets no rows (see ``refused_for_columns``).
+    """
+    f = Feeds(spark, base)
+    hardware = ready_hardware(f.hardware, hardware_columns(spark, base), "productId", "basePid")
+    return full_report_rows(hardware, f.network_elements, f.coverage, f.advisories,
+                            f.advisory_bulletins, f.eol_notices, f.eol_bulletins)
+
+
 # --- registered queries ----------------------------------------------------
 
 def full_report(spark: SparkSession, base: str) -> DataFrame:
     """The full 26-column asset report per tenant, one row per hardware row."""
     f = Feeds(spark, base)
-    return full_report_rows(f.hardware, f.network_elements, f.coverage, f.advisories,
+    return full_report_rows(report_hardware_of(spark, base), f.network_elements, f.coverage, f.advisories,
                             f.advisory_bulletins, f.eol_notices, f.eol_bulletins)
 
 
@@ -134,14 +176,14 @@ def onboarding_report(spark: SparkSession, base: str) -> DataFrame:
     Only hardware, devices and contracts are read; advisory counts and support dates stay blank.
     """
     f = Feeds(spark, base)
-    return full_report_rows(f.hardware, f.network_elements, f.coverage,
+    return full_report_rows(report_hardware_of(spark, base), f.network_elements, f.coverage,
                             *[empty_feed(spark, name) for name in LATE_FEEDS])
 
 
 def bridged_report(spark: SparkSession, base: str) -> DataFrame:
     """The bridged 26-column report per tenant, one row per item and bridged device."""
     f = Feeds(spark, base)
-    return bridged_report_rows(f.hardware, f.network_elements, f.coverage)
+    return bridged_report_rows(report_hardware_of(spark, base), f.network_elements, f.coverage)
 
 
 def report_completeness(spark: SparkSession, base: str) -> DataFrame:

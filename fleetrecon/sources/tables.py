@@ -8,10 +8,16 @@ catalogs are shared by all tenants and carry ``seq`` without a tenant.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrecon.sources.files import store_of
+
 # The seven feeds of the inventory service, as named in this library.
 TENANT_FEEDS = ("hardware", "network_elements", "coverage", "advisories", "eol_notices")
 CATALOG_FEEDS = ("advisory_bulletins", "eol_bulletins")
@@ -90,6 +96,44 @@ def read_table(spark: SparkSession, base: str, name: str,
     return df
 
 
+def read_stored(spark: SparkSession, base: str, name: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """A feed that must have landed, with the declared columns that its table really has.
+
+    ``read_table`` gives nulls for a column that was never stored; here it is
+    absent, so that a job can fall back to another column.  Without one of the
+    ``required`` columns the feed is refused.
+    """
+    rows = read_feed(spark, base, name)
+    stored = set(spark.read.parquet(table_path(base, name)).columns)
+    missing = [c for c in required if c not in stored]
+    if missing:
+        raise ValueError(f"the {name} feed in {base} lacks {', '.join(missing)}; no report can be made")
+    return rows.select(*[c for c in rows.columns if c in stored])
+
+
+def column_presence(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Per customer, whether any file of its folder ``customerId=<id>`` has each column (``has_<column>``).
+
+    Only the footers of the Parquet files are read, each by the task that gets the file.
+    """
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            stored = []
+            for uri in b["path"].to_pylist():
+                store, at = store_of(uri)
+                with store.open_input_file(at) as file:
+                    stored.append(set(pq.read_schema(file).names))
+            yield pa.RecordBatch.from_arrays([b["customerId"], *[pa.array([c in s for s in stored]) for c in columns]],
+                                             names=["customerId", *flags])
+
+    flags = [f"has_{c}" for c in columns]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+             .load(path).select(F.regexp_extract("path", r"/customerId=(\d+)/", 1).alias("customerId"), "path"))
+    return (files.where("customerId <> ''").withColumn("customerId", F.col("customerId").cast("bigint"))
+            .repartition("path").mapInArrow(footers, "customerId bigint, " + ", ".join(f"{f} boolean" for f in flags))
+            .groupBy("customerId").agg(*[F.max(f).alias(f) for f in flags]))
+
+
 def empty_feed(spark: SparkSession, name: str) -> DataFrame:
     """A feed without records, with its declared columns."""
     return spark.createDataFrame([], TABLE_SCHEMAS[name])

@@ -56,7 +56,7 @@ def test_feeds_that_never_landed_are_empty(spark, scratch):
 def test_one_csv_file_per_customer_and_the_same_bytes_again(spark, scratch):
     def files():
         run = exports.run_bridged_report(spark, data_dir("sf0.001"), scratch, dt.datetime(2026, 2, 3))
-        found = {d: glob.glob(f"{d}/part-*") for d in glob.glob(f"{run.path}/customerId=*")}
+        found = {d: glob.glob(f"{d}/*.csv") for d in glob.glob(f"{run.path}/customerId=*")}
         assert found and all(len(f) == 1 for f in found.values())
         return {os.path.basename(d): open(f[0], "rb").read() for d, f in found.items()}
     assert files() == files()
