@@ -89,11 +89,14 @@ def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage:
 
 
 def bridged_report_rows(hardware: DataFrame, network_elements: DataFrame,
-                        coverage: DataFrame) -> DataFrame:
-    """The bridged report (customerId, seq, bridgedElementId and the 26 columns)."""
+                        coverage: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
+    """The bridged report (customerId, seq, bridgedElementId and the 26 columns).
+
+    Pass ``bridge`` (see ``id_bridge_of``) where the rows given are not all that link devices to serials.
+    """
     hw = report_hardware(hardware, BRIDGED_HARDWARE_KEYS, BRIDGED_HARDWARE_OPTIONAL,
                          ["basePid", "productId"]).drop("neInstanceId")
-    bridge = id_bridge_of(hardware, coverage)
+    bridge = id_bridge_of(hardware, coverage) if bridge is None else bridge
     devices = bridged_devices(network_elements, bridge).select(
         "customerId", "serialNumber", F.col("neInstanceId").alias("bridgedElementId"),
         "ipAddress", "hostname", "sysName", "swType", "swVersion")

@@ -5,7 +5,7 @@ streaming source with the landed-table columns), the output location and
 a checkpoint location, and returns the started ``StreamingQuery``; the
 matching ``read_*`` function returns the current result as a batch
 DataFrame.  State lives in the checkpoint, and outputs are either Spark's
-exactly-once file sink or a ``BatchLog`` that a replayed micro-batch
+exactly-once file sink or tables whose batches a replayed micro-batch
 overwrites, so a restart neither loses nor doubles rows.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetrecon.operators.joins import customer_join, within_rows
+from fleetrecon.operators.joins import customer_join, lookup_join, within_rows
 from fleetrecon.plans.advisories import ADVISORY_ID, bulletin_weights, is_critical
 from fleetrecon.plans.lookups import CATALOG_BROADCAST_ROWS, CONTRACT_COLUMNS
 from fleetrecon.plans.landing import ingest_rows
-from fleetrecon.plans.reports import full_report_rows
+from fleetrecon.plans.bridge import BRIDGE_SOURCES, candidate_pairs, id_bridge_of
+from fleetrecon.plans.report import COUNT_COLUMNS, REPORT_COLUMNS
+from fleetrecon.plans.reports import bridged_report_rows, full_report_rows
+from fleetrecon.session import materialize, remove_table, write_table
 from fleetrecon.sources import pages as P
-from fleetrecon.streaming.sinks import BATCH_COL, BatchLog, upsert_batches
+from fleetrecon.streaming.sinks import BATCH_COL, BatchLog, KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 #: Keeps state on disk, so that it may outgrow the executors' memory.
@@ -63,11 +66,15 @@ def start_advisory_rollup(findings: DataFrame, advisory_bulletins: DataFrame, ou
               .agg(F.sum(F.coalesce("bulletins", F.lit(1))).cast("bigint").alias("advisories"),
                    F.sum(F.coalesce("critical_bulletins", F.lit(0))).cast("bigint")
                     .alias("critical")))
-    return _start(counts, checkpoint, trigger, "update", upsert_batches(BatchLog(out)))
+    return _start(counts, checkpoint, trigger, "update", rollup_table(out).write)
+
+
+def rollup_table(out: str) -> KeyedTable:
+    return KeyedTable(out, ["customerId", "neInstanceId"], ROLLUP_SCHEMA)
 
 
 def read_advisory_rollup(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(out).latest(spark, ["customerId", "neInstanceId"], ROLLUP_SCHEMA)
+    return rollup_table(out).rows(spark)
 
 
 ALERT_COLUMNS = ["customerId", "seq", "bulletinSeq", "neInstanceId", ADVISORY_ID, "fetchedAt"]
@@ -98,96 +105,120 @@ def start_first_contract(coverage: DataFrame, out: str, checkpoint: str,
     first = (coverage.groupBy("customerId", "serialNumber")
              .agg(F.min(F.struct("seq", *CONTRACT_COLUMNS)).alias("first"))
              .select("customerId", "serialNumber", "first.*"))
-    return _start(first, checkpoint, trigger, "update", upsert_batches(BatchLog(out)))
+    return _start(first, checkpoint, trigger, "update", first_contract_table(out).write)
 
 
-def read_first_contract(spark: SparkSession, out: str) -> DataFrame:
+def first_contract_table(out: str) -> KeyedTable:
     schema = ("customerId bigint, serialNumber string, seq bigint, "
               + ", ".join(f"{c} string" for c in CONTRACT_COLUMNS))
-    return BatchLog(out).latest(spark, ["customerId", "serialNumber"], schema).select(
-        *FIRST_CONTRACT_COLUMNS)
+    return KeyedTable(out, ["customerId", "serialNumber"], schema)
 
 
-# --- landed pages ---------------------------------------------------------------
+def read_first_contract(spark: SparkSession, out: str) -> DataFrame:
+    return first_contract_table(out).rows(spark).select(*FIRST_CONTRACT_COLUMNS)
 
-def page_status_columns(feed_pages: DataFrame) -> DataFrame:
-    """Per landed page row: keys, fetchedAt, status and record count (no payload)."""
-    parsed = P.parse_pages_rows(feed_pages)
-    return parsed.select(*P.PAGE_KEYS, "fetchedAt", "status",
-                         F.coalesce(F.size("all_data"), F.lit(0)).alias("elements"))
 
+# --- landed pages ---------------------------------------------------------------
 
+PAGE_SCHEMA = ("customerId bigint, feed string, page int, bad boolean, elements bigint, last_fetched timestamp")
 LANDING_SCHEMA = ("customerId bigint, feed string, pages bigint, bad_pages bigint, "
                   "records bigint, last_fetched timestamp")
 
 
-def start_landing_counts(feed_pages: DataFrame, out: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Running pages, bad pages, records and latest landing per (tenant, feed).
+class LandingCounts:
+    """Pages, bad pages, records and latest landing of each feed, kept in a table.
 
-    Every page counts once, however late it lands: the state keeps one small key
-    for each landed page, on disk.
+    The stream's state holds a small row for each page: of several copies one
+    that parses counts, then the latest, so a page that is fetched again
+    repairs its feed.  A batch counts only the feeds anew that it touches.
     """
-    status = page_status_columns(feed_pages).dropDuplicates(P.PAGE_KEYS)
+
+    def __init__(self, out: str):
+        self.pages = KeyedTable(f"{out.rstrip('/')}/pages", P.PAGE_KEYS, PAGE_SCHEMA)
+        self.counts = KeyedTable(f"{out.rstrip('/')}/counts", P.FEED_KEYS, LANDING_SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.pages.write(batch.select(*P.PAGE_KEYS, "best.bad", "best.elements", "last_fetched"), batch_id)
+        touched = self.pages.changes.rows(spark).where(F.col(BATCH_COL) == batch_id).select(*P.FEED_KEYS).distinct()
+        counts = self.pages.rows(spark).join(touched, P.FEED_KEYS, "left_semi").groupBy(*P.FEED_KEYS).agg(
+            F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad_pages"),
+            F.sum("elements").alias("records"), F.max("last_fetched").alias("last_fetched"))
+        self.counts.write(counts, batch_id)
+
+
+def start_landing_counts(feed_pages: DataFrame, out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the counts of each feed current while pages land; see ``LandingCounts``."""
     bad = F.col("status") == P.UNPARSABLE
-    counts = status.groupBy("customerId", "feed").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(bad).alias("bad_pages"),
-        F.sum(F.when(bad, F.lit(0)).otherwise(F.col("elements"))).cast("bigint").alias("records"),
-        F.max("fetchedAt").alias("last_fetched"))
-    return _start(counts, checkpoint, trigger, "update", upsert_batches(BatchLog(out)))
+    best = F.struct((~bad).alias("parses"), "fetchedAt", "body_hash", bad.alias("bad"),
+                    F.when(bad | F.col("all_data").isNull(), 0).otherwise(F.size("all_data")).cast("bigint").alias("elements"))
+    pages = P.parse_pages_rows(feed_pages).groupBy(*P.PAGE_KEYS).agg(
+        F.max(best).alias("best"), F.max("fetchedAt").alias("last_fetched"))
+    return _start(pages, checkpoint, trigger, "update", LandingCounts(out).process)
 
 
 def read_landing_counts(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(out).latest(spark, ["customerId", "feed"], LANDING_SCHEMA)
+    return LandingCounts(out).counts.rows(spark)
+
+
+FRONTIER_SCHEMA = "customerId bigint, feed string, last_page int, ended boolean"
+WAITING_SCHEMA = ("customerId bigint, feed string, page int, fetchedAt timestamp, status string, declared_pages int, "
+                  "n_records int, held_in bigint, gone boolean")
 
 
 class PageIngest:
     """Incremental page ingest: accepted records of each feed, each emitted once.
 
-    Every micro-batch lands its parsed pages in ``pages/`` (one folder per
-    batch), recomputes each feed's cut-off from the metadata of all pages
-    landed so far (a small, column-pruned read), and emits the records of
-    pages that became accepted since the previous batch's cut-off.  A page
-    that lands before an earlier missing page waits in ``pages/`` until the
-    gap is filled.  All decisions derive from the written batches, so a
-    replayed batch recomputes and overwrites exactly what it wrote.
+    The frontier is the last page that a sequential reader has accepted, and
+    whether it ended the feed.  Pages beyond it wait, as a small row each
+    that names the batch holding the parsed page.  A batch looks only at its
+    own feeds: their waiting pages and the new ones move the frontier on, and
+    the pages passed are read from the batches that hold them.  Of several
+    copies of a waiting page one that parses counts, then the latest, so a
+    torn page that is fetched again repairs its feed.  All decisions derive
+    from what earlier batches wrote, so a replayed batch repeats them.
     """
 
     def __init__(self, out: str):
-        self.out = out.rstrip("/")
-        self.pages = BatchLog(self.out + "/pages")
-        self.cutoffs = BatchLog(self.out + "/cutoff")
-        self.records = BatchLog(self.out + "/records")
+        out = out.rstrip("/")
+        self.pages, self.records = BatchLog(f"{out}/pages"), BatchLog(f"{out}/records")
+        self.frontier = KeyedTable(f"{out}/frontier", P.FEED_KEYS, FRONTIER_SCHEMA)
+        self.waiting = KeyedTable(f"{out}/waiting", P.PAGE_KEYS, WAITING_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.pages.write(P.parse_pages(batch), batch_id)
-        landed = (self.pages.rows(spark).where(F.col(BATCH_COL) <= batch_id)
-                  .dropDuplicates(P.PAGE_KEYS))
-        cutoff = P.feed_cutoff(landed).select(*P.FEED_KEYS, "last_page")
-        self.cutoffs.write(cutoff, batch_id)
-        before = (self.cutoffs.rows(spark, "customerId bigint, feed string, last_page int")
-                  .where(F.col(BATCH_COL) < batch_id))
-        previous = (before.groupBy(*P.FEED_KEYS)
-                    .agg(F.max("last_page").alias("previous_last")))
-        advance = (spark.read.parquet(self.cutoffs.batch_path(batch_id))
-                   .join(previous, P.FEED_KEYS, "left")
-                   .select(*P.FEED_KEYS, "last_page",
-                           F.coalesce("previous_last", F.lit(0)).alias("previous_last"))
-                   .where(F.col("last_page") > F.col("previous_last")))
-        meta = landed.select(*P.PAGE_KEYS, BATCH_COL)
-        newly = (customer_join(meta, advance, keys=P.FEED_KEYS, how="inner", salt_by=["page"])
-                 .where((F.col("page") > F.col("previous_last"))
-                        & (F.col("page") <= F.col("last_page"))))
-        holding = [r[BATCH_COL] for r in newly.select(BATCH_COL).distinct().collect()]
-        if not holding:
-            self.records.write(spark.createDataFrame([], INGEST_SCHEMA), batch_id)
-            return
-        payload = (self.pages.rows(spark).where(F.col(BATCH_COL).isin(holding))
-                   .dropDuplicates(P.PAGE_KEYS)
-                   .join(newly.select(*P.PAGE_KEYS), P.PAGE_KEYS, "left_semi"))
+        new = (self.pages.rows(spark).where(F.col(BATCH_COL) == batch_id)
+               .select(*P.PAGE_KEYS, *P.META_COLUMNS, F.col(BATCH_COL).cast("bigint").alias("held_in")))
+        touched = new.select(*P.FEED_KEYS).distinct()
+        held = self.waiting.rows(spark, before=batch_id).join(touched, P.FEED_KEYS, "left_semi").drop("gone")
+        details = F.struct(*P.META_COLUMNS, "held_in")
+        best = (new.unionByName(held).groupBy(*P.PAGE_KEYS)
+                .agg(F.max_by(details, F.struct(F.col("status") != P.UNPARSABLE, "fetchedAt", "held_in")).alias("d"))
+                .select(*P.PAGE_KEYS, "d.*"))
+        before = self.frontier.rows(spark, before=batch_id)
+        state = write_table(customer_join(best, before, P.FEED_KEYS, salt_by=["page"])
+                            .withColumn("last_page", F.coalesce("last_page", F.lit(0)))
+                            .where((F.col("page") > F.col("last_page")) & F.expr("ended IS NOT TRUE")), "waiting-pages")
+        open_pages = spark.read.parquet(state)
+        # counted from the frontier, the next page is page 1
+        ahead = open_pages.select(*P.FEED_KEYS, (F.col("page") - F.col("last_page")).alias("page"), "status",
+                                  (F.col("declared_pages") - F.col("last_page")).alias("declared_pages"), "n_records")
+        moved = P.feed_cutoff(ahead).select(*P.FEED_KEYS, F.col("last_page").alias("steps"),
+                                            F.col("stop_status").isNull().alias("ends"))
+        judged_path = write_table(customer_join(open_pages, moved, P.FEED_KEYS, salt_by=["page"])
+                                  .withColumn("passed", F.col("page") <= F.col("last_page") + F.col("steps")), "judged-pages")
+        judged = spark.read.parquet(judged_path)
+        passed = judged.where("passed").select(*P.PAGE_KEYS, F.col("held_in").alias(BATCH_COL))
+        payload = self.pages.rows(spark).join(passed, [*P.PAGE_KEYS, BATCH_COL], "left_semi")
         self.records.write(ingest_rows(P.page_records(payload)), batch_id)
+        self.waiting.write(judged.where((F.col("held_in") == batch_id) | F.col("passed") | F.col("ends")).select(
+            *P.PAGE_KEYS, *P.META_COLUMNS, "held_in", (F.col("passed") | F.col("ends")).alias("gone")), batch_id)
+        self.frontier.write(judged.where("steps > 0").groupBy(*P.FEED_KEYS).agg(
+            F.max(F.col("last_page") + F.col("steps")).cast("int").alias("last_page"), F.max("ends").alias("ended")), batch_id)
+        remove_table(spark, state)
+        remove_table(spark, judged_path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.records.rows(spark, INGEST_SCHEMA).drop(BATCH_COL)
@@ -208,55 +239,103 @@ def read_page_ingest(spark: SparkSession, out: str) -> DataFrame:
     return PageIngest(out).read(spark)
 
 
-# --- the full report, kept current -------------------------------------------
+# --- the reports, kept current -------------------------------------------------
+
+REPORT_SCHEMA = ", ".join(f"{c} {'bigint' if c in COUNT_COLUMNS else 'string'}" for c in REPORT_COLUMNS)
+
+
+def matching(df: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` occur in ``wanted``; a null key matches a null key."""
+    return lookup_join(df, wanted.select(*keys).distinct(), keys, how="inner")
+
 
 class ReportRefresh:
-    """Keep the full report current while the seven feeds land.
+    """Keep a report current while its feeds land.
 
     The landed rows of all feeds arrive as one stream of (feed, row as
-    JSON).  Each micro-batch appends them, typed, to one ``BatchLog`` per
-    feed (tenant feeds split by tenant), then rebuilds the report of the
-    tenants the batch touched (every tenant when a shared catalog changed)
-    and writes those tenants' rows as the batch's report rows.  Selecting
-    the touched tenants with a semi-join lets dynamic partition pruning skip
-    the other tenants' files.  A tenant's current report is its rows from
-    the latest batch that rebuilt it.
+    JSON).  A batch appends them, typed, to one ``BatchLog`` per feed, finds
+    the report rows that they can change, and makes only those anew.
     """
 
     def __init__(self, out: str, schemas: dict[str, str]):
-        self.out = out.rstrip("/")
-        self.schemas = schemas
+        self.out, self.schemas = out.rstrip("/"), schemas
         self.feeds = {f: BatchLog(f"{self.out}/feeds/{f}") for f in schemas}
-        self.report = BatchLog(self.out + "/report")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         for feed, schema in self.schemas.items():
-            rows = (batch.where(F.col("feed") == feed)
-                    .select(F.from_json("row", schema).alias("r")).select("r.*"))
-            # tenant feeds are split by tenant so a refresh reads only its tenants
-            by = ["customerId"] if "customerId" in rows.columns else []
-            self.feeds[feed].write(rows, batch_id, by)
-        catalogs_changed = batch.where(F.col("customerId").isNull()).limit(1).count() > 0
-        touched = batch.where(F.col("customerId").isNotNull()).select("customerId").distinct()
+            rows = batch.where(F.col("feed") == feed).select(F.from_json("row", schema).alias("r")).select("r.*")
+            self.feeds[feed].write(rows, batch_id)
         batch.unpersist()
-        t = {f: self.feeds[f].rows(spark, s).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-             for f, s in self.schemas.items()}
-        if not catalogs_changed:
-            t = {f: df.join(touched, "customerId", "left_semi") if "customerId" in df.columns
-                 else df for f, df in t.items()}
-        rows = full_report_rows(t["hardware"], t["network_elements"], t["coverage"],
-                                t["advisories"], t["advisory_bulletins"], t["eol_notices"],
-                                t["eol_bulletins"])
-        self.report.write(rows, batch_id)
+        landed = {f: self.feeds[f].rows(spark, s).where(F.col(BATCH_COL) <= batch_id) for f, s in self.schemas.items()}
+        new = {f: df.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL) for f, df in landed.items()}
+        self.report.write(self.changed_rows({f: df.drop(BATCH_COL) for f, df in landed.items()}, new), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self.report.rows(spark)
-        newest = rows.groupBy("customerId").agg(F.max(BATCH_COL).alias("__newest"))
-        return (customer_join(rows, newest, how="inner", salt_by=["seq"])
-                .where(F.col(BATCH_COL) == F.col("__newest"))
-                .drop(BATCH_COL, "__newest"))
+        return self.report.rows(spark)
+
+
+class FullReportRefresh(ReportRefresh):
+    """The full report by hardware row.
+
+    A row is made anew if it landed, or if its device, serial or item is named
+    by a row that landed.  Bulletins are looked up backwards: a changed one
+    leads to the devices and items whose findings and notices name it.
+    """
+
+    def __init__(self, out: str, schemas: dict[str, str]):
+        super().__init__(out, schemas)
+        self.report = KeyedTable(f"{self.out}/report", ["customerId", "seq"], f"customerId bigint, seq bigint, {REPORT_SCHEMA}")
+
+    def changed_rows(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+        def naming(feed: str, catalog: str, key: str) -> DataFrame:
+            """Rows that landed, and earlier ones whose bulletin did."""
+            return new[feed].unionByName(landed[feed].join(new[catalog].select(key).distinct(), key, "left_semi")
+                                         .select(*new[feed].columns))
+
+        device, serial, item = ["customerId", "neInstanceId"], ["customerId", "serialNumber"], ["customerId", "hwInstanceId"]
+        findings = naming("advisories", "advisory_bulletins", ADVISORY_ID)
+        notices = naming("eol_notices", "eol_bulletins", "hwEolInstanceId")
+        hardware, touched = landed["hardware"], F.lit(False)
+        for i, (rows, keys) in enumerate((
+                (new["hardware"], ["customerId", "seq"]), (new["coverage"], serial), (notices, item),
+                (new["network_elements"].select(*device).union(findings.select(*device)), device))):
+            hardware = lookup_join(hardware, rows.select(*keys).distinct().withColumn(f"__t{i}", F.lit(True)), keys)
+            touched |= F.coalesce(f"__t{i}", F.lit(False))
+        hardware = materialize(hardware.where(touched).select(*landed["hardware"].columns), "changed-hardware")
+        return full_report_rows(
+            hardware, matching(landed["network_elements"], hardware, device), matching(landed["coverage"], hardware, serial),
+            matching(landed["advisories"], hardware, device), landed["advisory_bulletins"],
+            matching(landed["eol_notices"], hardware, item), landed["eol_bulletins"])
+
+
+class BridgedReportRefresh(ReportRefresh):
+    """The bridged report by serial.
+
+    A row that lands can move its device to another serial.  So all rows are
+    made anew of every serial that a landed row names, or that was ever offered
+    for a device it names: the serial that loses the device is among them, and
+    its rows are taken back.
+    """
+
+    def __init__(self, out: str, schemas: dict[str, str]):
+        super().__init__(out, schemas)
+        self.report = KeyedTable(f"{self.out}/report", ["customerId", "Serial_Number"],
+                                 f"customerId bigint, seq bigint, bridgedElementId bigint, {REPORT_SCHEMA}")
+
+    def changed_rows(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+        device, serial = ["customerId", "neInstanceId"], ["customerId", "serialNumber"]
+        pairs = candidate_pairs(landed["hardware"], landed["coverage"])
+        named = new["hardware"].select(*device).union(new["coverage"].select(*device)).union(new["network_elements"].select(*device))
+        serials = materialize(
+            new["hardware"].select(*serial).union(new["coverage"].select(*serial))
+            .union(pairs.join(named.distinct(), device, "left_semi").select(*serial)).distinct(), "changed-serials")
+        devices = materialize(pairs.join(serials, serial, "left_semi").select(*device).distinct(), "changed-devices")
+        bridge = id_bridge_of(*[landed[f].join(devices, device, "left_semi") for f in BRIDGE_SOURCES])
+        return bridged_report_rows(matching(landed["hardware"], serials, serial),
+                                   landed["network_elements"].join(devices, device, "left_semi"),
+                                   matching(landed["coverage"], serials, serial), bridge)
 
 
 def feed_rows_stream(streams: dict[str, DataFrame]) -> DataFrame:
@@ -272,14 +351,25 @@ def feed_rows_stream(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _schemas(streams: dict[str, DataFrame]) -> dict[str, str]:
+    return {f: df.schema.simpleString()[len("struct<"):-1].replace(":", " ") for f, df in streams.items()}
+
+
 def start_full_report(streams: dict[str, DataFrame], out: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the full report current from streams of the seven landed feeds."""
-    schemas = {f: df.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-               for f, df in streams.items()}
-    refresh = ReportRefresh(out, schemas)
-    return _start(feed_rows_stream(streams), checkpoint, trigger, "append", refresh.process)
+    return _start(feed_rows_stream(streams), checkpoint, trigger, "append", FullReportRefresh(out, _schemas(streams)).process)
 
 
 def read_full_report(spark: SparkSession, out: str) -> DataFrame:
-    return ReportRefresh(out, {}).read(spark)
+    return FullReportRefresh(out, {}).read(spark)
+
+
+def start_bridged_report(streams: dict[str, DataFrame], out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the bridged report current from streams of hardware, devices and contracts."""
+    return _start(feed_rows_stream(streams), checkpoint, trigger, "append", BridgedReportRefresh(out, _schemas(streams)).process)
+
+
+def read_bridged_report(spark: SparkSession, out: str) -> DataFrame:
+    return BridgedReportRefresh(out, {}).read(spark)

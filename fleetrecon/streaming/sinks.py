@@ -4,18 +4,22 @@ A ``BatchLog`` is a parquet table with one folder per micro-batch
 (``batch=<id>``).  Writing a batch overwrites only its own folder, so a
 batch replayed after a failure or restart replaces its earlier attempt
 instead of adding to it: with the stream's checkpoint this gives
-exactly-once results.  For keyed results written in update mode, the
-current value of a key is its row from the highest batch (an upsert kept
-as a log).
+exactly-once results.
+
+A ``KeyedTable`` holds the current rows of each key.  Batches only write
+what they change; now and then the current rows are written as a new base,
+so a read merges one base with the changes since, not the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetrecon.operators.joins import lookup_join
+
 BATCH_COL = "batch"
 
 
@@ -50,17 +54,56 @@ class BatchLog:
             return spark.createDataFrame([], schema + f", {BATCH_COL} bigint")
         return reader.parquet(self.path)
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], schema: str | None = None
-               ) -> DataFrame:
-        """The current row of each key: the one from the highest batch."""
-        rows = self.rows(spark, schema)
-        w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-        return (rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1)
-                    .drop("__r", BATCH_COL))
+    def last_complete(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The highest batch that was written completely, below ``before`` if given."""
+        if not self.exists(spark):
+            return None
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        done = fs.globStatus(path(f"{self.path}/{BATCH_COL}=*/_SUCCESS"))
+        ids = [int(f.getPath().getParent().getName().partition("=")[2]) for f in done]
+        return max((i for i in ids if before is None or i < before), default=None)
+
+
+class KeyedTable:
+    """The current rows of each key: all rows that the latest batch naming the key wrote for it.
+
+    ``schema`` is the table's, ``keys`` may be null.  Where the schema has a
+    boolean column ``gone``, a row with it removes its key.  Once the changes
+    since the last base outnumber half of its rows, the next base is written,
+    so a changed row is rewritten a few times at most, and a read never sees
+    more than one and a half times the table.  A base counts from the moment
+    it is complete.  Older folders stay, for readers that still use them.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], schema: str):
+        self.keys, self.schema = list(keys), schema
+        self.base, self.changes = BatchLog(f"{path.rstrip('/')}/base"), BatchLog(f"{path.rstrip('/')}/changes")
+
+    def _parts(self, spark: SparkSession, base_before: int | None, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The last base below one batch, and the changes since it below another."""
+        base, batch = self.base.last_complete(spark, base_before), F.col(BATCH_COL)
+        changes = self.changes.rows(spark, self.schema).where(batch > (-1 if base is None else base))
+        return (self.base.rows(spark, self.schema).where(batch == base if base is not None else F.lit(False)),
+                changes if before is None else changes.where(batch < before))
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        return self._merged(*self._parts(spark, before, before))
 
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        rows = base.unionByName(changes)
+        newest = rows.groupBy(*self.keys).agg(F.max(BATCH_COL).alias("__newest"))
+        current = lookup_join(rows, newest, self.keys, how="inner").where(F.col(BATCH_COL) == F.col("__newest"))
+        if "gone" in current.columns:
+            current = current.where("gone IS NOT TRUE")
+        return current.drop(BATCH_COL, "__newest")
 
-def upsert_batches(log: BatchLog):
-    """A ``foreachBatch`` function writing each batch's updated keys to ``log``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-    return write
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Take a batch's rows in place of those their keys had; a replay replaces its earlier attempt."""
+        spark = df.sparkSession
+        self.changes.write(df, batch_id)
+        base, changes = self._parts(spark, batch_id, batch_id + 1)
+        replayed = self.base.last_complete(spark, batch_id + 1) == batch_id
+        if replayed or 2 * changes.count() > base.count():
+            self.base.write(self._merged(base, changes), batch_id)

@@ -9,7 +9,10 @@ from compare import rows_of
 
 from fleetrecon.plans.advisories import device_advisory_counts
 from fleetrecon.plans.lookups import CONTRACT_COLUMNS, first_contracts
+from fleetrecon.plans.landing import ingest_rows
+from fleetrecon.sources import pages as P
 from fleetrecon.streaming import jobs as S
+from fleetrecon.streaming.sinks import KeyedTable
 
 COVERAGE = ("customerId bigint, seq bigint, fetchedAt timestamp, neInstanceId bigint, "
             "serialNumber string, contractNumber string, coverageEndDate string, "
@@ -75,3 +78,60 @@ def test_critical_alerts_once_per_pair(spark, scratch):
                lambda s, o, c: S.start_critical_findings(s, bulletins, o, c), scratch)
     got = S.read_critical_findings(spark, out).select("customerId", "seq", "bulletinSeq")
     assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (1, 3, 1)]
+
+
+PAGES = "customerId bigint, feed string, page int, fetchedAt timestamp, body string"
+
+
+def _page(number, pages=3, data=("a", "b")):
+    records = ", ".join(f'{{"hwInstanceId": {number}, "name": "{x}"}}' for x in data)
+    return f'{{"data": [{records}], "pagination": {{"pages": {pages}}}}}'
+
+
+def _page_batches():
+    """Pages made up for the test: late, torn and then fetched again, beyond the end, and landed twice."""
+    return [
+        [(1, "hardware", 2, _t(1), _page(2)), (1, "hardware", 3, _t(1), _page(3)), (1, "coverage", 1, _t(1), '{"data": [{'),
+         (2, "hardware", 1, _t(1), _page(1, pages=1)), (2, "hardware", 2, _t(1), _page(2))],
+        [(1, "hardware", 1, _t(2), _page(1)), (1, "hardware", 4, _t(2), _page(4)), (2, "hardware", 1, _t(2), _page(1, pages=1))],
+        [(1, "coverage", 2, _t(3), _page(2, pages=2)), (3, "hardware", 1, _t(3), _page(1, data=()))],
+        [(1, "coverage", 1, _t(4), _page(1, pages=2)), (1, "coverage", 1, _t(4), '{"data"')],
+    ]
+
+
+def test_refetched_page_repairs_its_feed(spark, scratch):
+    out = _run(spark, [(b, PAGES) for b in _page_batches()], S.start_page_ingest, scratch)
+    everything = spark.createDataFrame([r for b in _page_batches() for r in b], PAGES)
+    want = ingest_rows(P.feed_records(everything))
+    assert rows_of(S.read_page_ingest(spark, out)) == rows_of(want)
+    assert want.where("feed = 'coverage'").count() == 4
+
+
+def test_landing_counts_take_the_best_copy_and_the_latest_time(spark, scratch):
+    out = _run(spark, [(b, PAGES) for b in _page_batches()], S.start_landing_counts, scratch)
+    got = {tuple(r)[:5]: r.last_fetched.day for r in S.read_landing_counts(spark, out).collect()}
+    assert got == {(1, "hardware", 4, 0, 8): 2, (1, "coverage", 2, 0, 4): 4, (2, "hardware", 2, 0, 4): 2,
+                   (3, "hardware", 1, 0, 0): 3}
+
+
+def test_keyed_table_reads_one_base_and_the_changes_since(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", ["k"], "k int, v string, gone boolean")
+    want = {}
+    for batch in range(12):
+        rows = [(None if k == 9 else k, f"{batch}-{k}", batch % 5 == 4) for k in range(10) if batch == 0 or (k * 7 + batch) % 6 == 0]
+        rows += rows[:1]  # a key may have several rows
+        frame = spark.createDataFrame(rows, table.schema)
+        table.write(frame, batch)
+        if batch == 7:
+            table.write(frame, batch)  # a replay changes nothing
+        for k, *_ in rows:
+            want.pop(k, None)
+        for k, v, gone in rows:
+            if not gone:
+                want.setdefault(k, []).append(v)
+        got = {}
+        for r in table.rows(spark).collect():
+            got.setdefault(r.k, []).append(r.v)
+        assert got == want, batch
+    base, changes = table._parts(spark, None, None)
+    assert 2 * changes.count() <= max(base.count(), 1)
