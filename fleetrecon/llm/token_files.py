@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ FILE_TOKENS = 1 << 24
 END_ID = 2
 _WORD = np.uint64(32)
 _CACHED_WORDS = 300_000
+#: Letters from here on may be newer than a tokenizer's tables.
+_RARE_LETTERS = "\u0500"
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+#: How byte-level vocabularies write bytes: printed characters stand for themselves, the others follow from 256 on.
+_BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 class FrequencyTable:
@@ -127,18 +134,28 @@ class WordEncoder:
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def run_of_letters(self, word: str) -> str | None:
+        """A word as the model reads it, if it is one run of common letters, which the model cuts up by itself."""
+        if word.isascii():
+            return word.lower() if word.isalpha() else None
+        if not word.isalpha() or max(word) >= _RARE_LETTERS:
+            return None
+        word = self.tokenizer.normalizer.normalize_str(word)
+        return word.encode().decode("latin-1").translate(_BYTE_LETTERS) if word.isalpha() else None
+
     def learn(self, words: list[bytes]) -> None:
-        letters = [w for w in words if w.isalpha()]  # ASCII letters only: one run, which the model cuts up by itself
-        for w in letters:
-            self.known[w] = np.array([t.id for t in self.model.tokenize(w.lower().decode())], self.kind).tobytes()
-        plain = [w for w in words if b"\x01" not in w and not w.isalpha()]
+        kind, plain, odd = "H" if self.kind.itemsize == 2 else "I", [], []
+        for w in words:
+            if letters := self.run_of_letters(w.decode()):
+                self.known[w] = array(kind, [t.id for t in self.model.tokenize(letters)]).tobytes()
+            else:
+                (odd if b"\x01" in w else plain).append(w)
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = np.array(self.ids([" \x01 ".join(w.decode() for w in some)])[0], self.kind)
             cuts = np.flatnonzero(ids == self.mark[0]).tolist()
             for w, a, b in zip(some, [-1, *cuts], [*cuts, len(ids)], strict=True):
                 self.known[w] = ids[a + 1:b].tobytes()
-        odd = [w for w in words if b"\x01" in w]
         for w, ids in zip(odd, self.ids([w.decode() for w in odd]), strict=True):
             self.known[w] = np.array(ids, self.kind).tobytes()
 
@@ -169,10 +186,16 @@ class WordEncoder:
         return [out[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """An encoder whose known words serve all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """(doc_id, n, ids): token ids of every whole text, with the end id; ``token_ids`` reads them."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         end, width = np.array([end_id], encoder.kind).tobytes(), encoder.kind.itemsize
         for b in slices(batches, limit=8 << 20):
             ids = [x + end for x in encoder.encode(b["text"])]

@@ -39,6 +39,15 @@ def test_token_files_hold_the_tokenizers_ids(spark):
         start += len(ids)
 
 
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    encoder = token_files.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(5)  # invented words of many scripts, some with letters that change when lower-cased
+    pools = ["abcXYZ", "aéÀßñÿĀőŁ", "aΩςΣжЖЇ", "İIıŉǅ", "éa乌ا한ﬁ", "ab'sé,.!9", "e\u0301aª"]
+    words = ["".join(rng.choice(pool) for _ in range(rng.randint(1, 9))) for pool in pools for _ in range(400)]
+    got = [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(pa.array(words))]
+    assert got == encoder.ids(words)
+
+
 def test_archives_read_back(spark):
     pages = [(i, f"http://a.example/{i} b", t) for i, t in enumerate([*TEXTS, *TEXTS[:3]])] + [(99, None, "x"), (None, "u", "x")]
     folder = web_archive.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
