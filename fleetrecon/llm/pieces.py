@@ -62,6 +62,7 @@ class Vocabulary:
             self.texts[i] = piece.encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
+        self.text_array = pa.array(self.texts, pa.large_binary())
         # the beginnings of pieces as a tree: a node for each, found by its parent and last character
         node = {p: k for k, p in enumerate(["", *self.begun])}
         steps = np.array([node[p[:-1]] << _CHAR_BITS | ord(p[-1]) for p in self.begun])
@@ -263,9 +264,10 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
 
 
 def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
-                     chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+                     chunk_chars: int = CHUNK_CHARS, decoded: bool = False) -> DataFrame:
     """(id, ids): the piece ids of every whole text; texts above ``chunk_chars`` are encoded in chunks.
 
+    ``decoded`` adds the text that the ids stand for, made in the task that has them.
     Null counts as empty and gives no ids.  Repeated rows give repeated results.
     """
     kind = docs.schema[id_col].dataType.simpleString()
@@ -277,7 +279,15 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
         known = encoder(model)
         for b in slices(batches):
             ids = known.encode_all([with_space(t) for t in b["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([b["id"], pa.array(ids, ints)], names=["id", "ids"])
+            ids = pa.array(ids, ints)
+            if decoded:
+                for at in range(0, b.num_rows, 256):
+                    some = ids.slice(at, 256)
+                    yield pa.RecordBatch.from_arrays(
+                        [b["id"].slice(at, 256), some, pa.array(decode(some, known.vocabulary.text_array), pa.string())],
+                        names=["id", "ids", "text"])
+            else:
+                yield pa.RecordBatch.from_arrays([b["id"], ids], names=["id", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = vocabulary(model).longest
@@ -322,14 +332,16 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
     giants = (chunks.join(states, ["copy", "chunk"]).mapInArrow(backtrace, f"id {kind}, copy bigint, chunk int, ids array<int>")
               .groupBy("copy").agg(F.first("id").alias("id"), F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("c"))
               .select("id", F.flatten("c.ids").alias("ids")))
-    return (rows.where(~giant).mapInArrow(whole, f"id {kind}, ids array<int>").union(giants)
+    if decoded:
+        giants = decode_documents(giants, model, "id")
+    return (rows.where(~giant).mapInArrow(whole, f"id {kind}, ids array<int>" + ", text string" * decoded).union(giants)
             .withColumnRenamed("id", id_col))
 
 
 def decode_documents(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
     """(id, ids, text): the texts that (id, ids) stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(vocabulary(model).texts, pa.large_binary())
+        pieces = vocabulary(model).text_array
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 b = whole.slice(at, 256)
@@ -346,10 +358,7 @@ def model_path() -> str:
 
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
     """(doc_id, n_pieces, ids, text): piece ids of every whole text, and the text decoded from them."""
-    model = model or model_path()
-    # written in between, so that a task holds the memory of one step only
-    decoded = decode_documents(materialize(encode_documents(docs, model), "pieces"), model)
-    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
+    return encode_documents(docs, model or model_path(), decoded=True).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "text")
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
