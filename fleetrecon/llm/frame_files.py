@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from fleetrecon.session import work_path
 
 
+def file_name(part: str, suffix: str) -> str:
+    """The name of a file that the writer called part-<number>-...; names sort as their numbers do."""
+    return f"part-{int(part.split('-')[1]):010d}{suffix}"
+
+
 def write_frames(frames: DataFrame, name: str, separator: str, suffix: str) -> str:
     """Write the binary column ``frame``, a file for each partition, and return the new folder.
 
-    Files are named part-00000<suffix>, part-00001<suffix>, ... in the order of the partitions.
+    Files are named by ``file_name``, in the order of the partitions.
     """
     spark = frames.sparkSession
     folder = work_path(spark, name, uuid.uuid4().hex)
@@ -29,7 +34,9 @@ def write_frames(frames: DataFrame, name: str, separator: str, suffix: str) -> s
     for status in fs.listStatus(path_of(folder)):
         part = status.getPath().getName()
         if part.startswith("part-"):
-            fs.rename(status.getPath(), path_of(folder, part[:10] + suffix))
+            name = file_name(part, suffix)
+            if not fs.rename(status.getPath(), path_of(folder, name)):
+                raise OSError(f"cannot rename {part} in {folder} to {name}")
     return folder
 
 
