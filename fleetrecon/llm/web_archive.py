@@ -84,8 +84,10 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str
 
 def train_dictionary(pages: DataFrame, records: int = SAMPLE_RECORDS) -> bytes:
     """A dictionary from the ``records`` records with the smallest hash of their id; empty if there are none."""
-    rows = (pages.select("page_id", "url", F.left("html", F.lit(SAMPLE_CHARS)).alias("html"))
-            .orderBy(F.xxhash64("page_id"), "html").limit(records).collect())
+    chosen = pages.where("page_id IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(records)
+    ids = [r.page_id for r in chosen.collect()]  # ids first, so that no task sends texts that are not wanted
+    rows = (pages.where(F.col("page_id").isin(ids)).select("page_id", "url", F.left("html", F.lit(SAMPLE_CHARS)).alias("html"))
+            .limit(records).collect())
     samples = [warc_record(r.page_id, r.url, (r.html or "").encode(), None) for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
