@@ -85,7 +85,8 @@ def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("pick"))
     shares = rows.groupBy("lang").count().select(
         "lang", F.least(F.lit(1.0), per_language / F.col("count")).alias("share"))
-    picked = rows.join(shares, "lang").where(F.pmod("pick", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    # the shares are a row for each language, so texts need not meet by language
+    picked = rows.join(F.broadcast(shares), "lang").where(F.pmod("pick", F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
