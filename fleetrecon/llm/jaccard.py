@@ -60,7 +60,8 @@ def chosen_buckets(signatures: DataFrame, least: float = MIN_JACCARD) -> DataFra
     done = None
     for level in range(SPLITS + 1):
         paths = materialize(paths, "paths")
-        sizes = paths.groupBy("bucket").count().where("count > 1")
+        # a table, so that the joins with it deal both sides out anew and large buckets are split
+        sizes = materialize(paths.groupBy("bucket").count().where("count > 1"), "bucket-sizes")
         small = paths.join(sizes if level == SPLITS else sizes.where(F.col("count") <= SPLIT_ABOVE), "bucket")
         done = small.select("bucket", "id") if done is None else done.union(small.select("bucket", "id"))
         if level < SPLITS:

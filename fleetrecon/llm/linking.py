@@ -91,7 +91,7 @@ def link_counts(members: DataFrame, items: DataFrame, pack: Callable[[pa.Array],
     The partners join the same classes as all links do; an item can be its own partner.
     """
     members = materialize(members, "bucket-candidates")
-    members = materialize(members.join(useful_buckets(members), "bucket"), "bucket-members")
+    members = materialize(members.join(materialize(useful_buckets(members), "useful-buckets"), "bucket"), "bucket-members")
     own = members.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("own"))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
