@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,15 +25,19 @@ from fleetrecon.sources.tables import table_path
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_SILENT = {"script", "style", "title", "textarea", "template", "noscript", "svg", "iframe", "select", "button"}
+#: Elements left out up to their own end tag, whatever looks like markup before it; the first ones even without one.
+_RAW = {"script", "style", "title", "textarea", "iframe"}
+_SILENT = _RAW | {"template", "noscript", "svg"}
+#: Controls whose text is left out; they hold no blocks, so a block ends one that was left open.
+_CONTROLS = {"select", "button"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that do not part the text around them.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
            "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
-           "u", "var", "img", "wbr", "input"}
+           "u", "var", "img", "wbr", "input", "option", "optgroup"} | _CONTROLS
 #: Elements that end an open element of the same group.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
-              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+              "td": {"td", "th"}, "th": {"td", "th"}}
 _TAGS = ("article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "p", "h1", "h2", "h3", "ul",
          "ol", "li", "blockquote", "pre", "table", "figure", "dialog", "body")
 #: Words of class, id and role names that tell what a block is for.
@@ -85,61 +90,73 @@ class Page:
         self.parent, self.features, self.labels = [-1], [{_BIAS}], [0]
         self.pieces: list[tuple[int, str]] = []
         self.size, self.linked = [0], [0]
-        stack = [("", 0)]
-        at, links, silent = 0, 0, ""
-        for m in _MARKUP.finditer(source):
+        self.stack, self.opened = [("", 0)], Counter()  # open elements with the node each is in; -1 is left out
+        at, endless = 0, set()
+        while m := _MARKUP.search(source, at):
             tag = (m[2] or "").lower()
-            if silent and not (m[1] and tag == silent):
-                continue
-            if not silent and m.start() > at:
-                self._text(stack[-1][1], source[at:m.start()], links > 0)
+            self._text(source[at:m.start()])
             at = m.end()
-            if silent:
-                silent = ""
-            elif not tag:
+            if not tag:
                 continue
-            elif m[1]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
-                links = sum(name == "a" for name, _ in stack)
+            if m[1]:
+                if self.opened[tag]:
+                    self._close(next(i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i][0] == tag))
                 if tag not in _INLINE:
-                    self.pieces.append((stack[-1][1], " "))
+                    self._part()
             elif tag in _SILENT and not m[3].endswith("/>"):
-                silent = tag
+                end = None if tag in endless else re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(source, at)
+                if end:
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(source)
+                else:
+                    endless.add(tag)
             elif tag in _EMPTY:
                 if tag not in _INLINE:
-                    self.pieces.append((stack[-1][1], " "))
+                    self._part()
             elif tag in _INLINE:
-                links += tag == "a"
-                stack.append((tag, stack[-1][1]))
+                self._push(tag, -1 if tag in _CONTROLS else self.stack[-1][1])
             else:
-                self._open(tag, m[3], stack)
-                links = 0
-        if not silent and at < len(source):
-            self._text(stack[-1][1], source[at:], links > 0)
+                self._open(tag, m[3])
+        self._text(source[at:])
         for node, (size, linked) in enumerate(zip(self.size, self.linked, strict=True)):
             if size:
                 self.features[node].add(_LONG if size >= 100 else _SHORT)
                 if linked * 2 > size:
                     self.features[node].add(_LINKS)
 
-    def _text(self, node: int, text: str, linked: bool) -> None:
-        text = html.unescape(text)
-        self.pieces.append((node, text))
-        self.size[node] += len(text.strip())
-        self.linked[node] += linked * len(text.strip())
+    def _push(self, tag: str, node: int) -> None:
+        self.stack.append((tag, node))
+        self.opened[tag] += 1
+
+    def _close(self, depth: int) -> None:
+        """End the open elements from a depth on."""
+        self.opened.subtract(tag for tag, _ in self.stack[depth:])
+        del self.stack[depth:]
+
+    def _part(self) -> None:
+        """Part the text before from the text after."""
+        if self.stack[-1][1] >= 0:
+            self.pieces.append((self.stack[-1][1], " "))
+
+    def _text(self, text: str) -> None:
+        node = self.stack[-1][1]
+        if text and node >= 0:
+            text = html.unescape(text)
+            self.pieces.append((node, text))
+            self.size[node] += len(text.strip())
+            self.linked[node] += (self.opened["a"] > 0) * len(text.strip())
 
-    def _open(self, tag: str, attributes: str, stack: list[tuple[str, int]]) -> None:
-        closes = _CLOSED_BY.get(tag, {"p"})
+    def _open(self, tag: str, attributes: str) -> None:
+        stack, closes = self.stack, _CLOSED_BY.get(tag, {"p"})
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in closes:
-                del stack[i:]
+                self._close(i)
             elif stack[i][0] in _INLINE:
                 continue
             break
-        while stack[-1][0] in _INLINE and tag not in ("li", "td", "th"):
-            stack.pop()  # an inline element left open ends with its block
+        while stack[-1][0] in _INLINE and (tag not in ("li", "td", "th") or stack[-1][1] < 0):
+            self._close(len(stack) - 1)  # an inline element left open ends with its block
         up = stack[-1][1]
         found = {_BIAS, *([_TAGS.index(tag)] if tag in _TAGS else [])}
         for name in _NAMES.findall(attributes):
@@ -151,7 +168,7 @@ class Page:
         self.size.append(0)
         self.linked.append(0)
         self.pieces.append((up, " "))
-        stack.append((tag, len(self.parent) - 1))
+        self._push(tag, len(self.parent) - 1)
 
 
 def _add(a: float, b: float) -> float:
