@@ -11,8 +11,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2 << 20
+#: Text worked on at once; a slice takes some tens of bytes of memory for each byte.
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -20,6 +22,11 @@ _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 _IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of fewer rows than usual, as Spark and Python both hold a whole batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and its n + 1 offsets; null counts as empty."""
     column = pc.fill_null(column, "").cast(pa.large_binary())

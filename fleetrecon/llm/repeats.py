@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.llm.arrays import groups, mix, powers, prefix_hash, slices, text_bytes
+from fleetrecon.llm.arrays import groups, mix, powers, prefix_hash, short_batches, slices, text_bytes
 from fleetrecon.sources.tables import table_path
 
 MIN_BYTES = 50
@@ -32,9 +32,11 @@ GRAM = 12
 WINDOWS = 64
 BUCKET_BYTES = 8 << 20
 #: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 1 << 20
 #: A gram is common if it has this many fragments, judged by one in ``SAMPLE`` documents.
-COMMON = SORT_BYTES // (WINDOWS + MIN_BYTES) // 2
+COMMON = SORT_BYTES // (WINDOWS + MIN_BYTES)
+#: Bytes of text cut into fragments at once; what travels of them is compressed together.
+CUT_BYTES = 2 << 20
 SAMPLE = 64
 #: What a row holds: stretches known to be repeated, fragments with their text, or hashes of windows.
 KNOWN, FRAGMENTS, HASHES = range(3)
@@ -235,7 +237,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield int(bucket[order[a]]), order[a:z]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
+        for b in slices(batches, limit=CUT_BYTES):
             data, ends = text_bytes(b["text"])
             owner, at, size, grams = fragments(data, ends, least)
             doc, start = b["id"].to_numpy()[owner], at - ends[owner]
@@ -281,23 +283,42 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .mapInArrow(search, "id bigint, start bigint, stop bigint"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_BYTES) -> DataFrame:
+def free_prefix(columns: list[str]) -> str:
+    """So many underscores that no column begins with them."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in columns), default=0))
+
+
+def whole_characters(text: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to characters whose bytes are all kept."""
+    number = np.cumsum((text & 0xC0) != 0x80)
+    broken = np.zeros(len(text) + 1, bool)
+    broken[number[~kept]] = True
+    return ~broken[number]
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = MIN_BYTES,
+                   prefix: str = "_", characters: bool = False) -> DataFrame:
     """``docs`` with the columns _kept (binary), _removed and _spans: what is left of each text's bytes.
 
+    ``prefix`` stands before their names, which no column of ``docs`` may have.  With ``characters``
+    a character of which any byte goes is left out of _kept whole; _removed and _spans count bytes.
+
     A byte goes if a string of ``least`` bytes that covers it also starts in a document with a smaller
     id; strings are judged on the input.  Null text counts as empty; a row with a null id stays whole.
     Ids must tell documents apart: rows with one id do not take text from each other.
     """
+    own_id, starts_col, stops_col = (free_prefix(docs.columns) + n for n in ("id", "starts", "stops"))
+    added = [prefix + n for n in ("kept", "removed", "spans")]
     found = (repeated_stretches(docs, id_col, text_col, least).groupBy("id")
-             .agg(F.collect_list("start").alias("_starts"), F.collect_list("stop").alias("_stops"))
-             .withColumnRenamed("id", "_id"))
-    rows = docs.join(found, F.col(id_col).cast("bigint") == F.col("_id"), "left").drop("_id")
+             .agg(F.collect_list("start").alias(starts_col), F.collect_list("stop").alias(stops_col))
+             .withColumnRenamed("id", own_id))
+    rows = docs.join(found, F.col(id_col).cast("bigint") == F.col(own_id), "left").drop(own_id)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, text_col):
             data, ends = text_bytes(b[text_col])
             kept, removed, spans = [], [], []
-            for a, z, starts, stops in zip(ends[:-1].tolist(), ends[1:].tolist(), b["_starts"], b["_stops"], strict=True):
+            for a, z, starts, stops in zip(ends[:-1].tolist(), ends[1:].tolist(), b[starts_col], b[stops_col], strict=True):
                 text = data[a:z]
                 if starts.is_valid:
                     starts, stops = starts.values.to_numpy(), stops.values.to_numpy()
@@ -305,23 +326,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     edges = np.zeros(z - a + 1, np.int64)
                     np.add.at(edges, np.minimum(starts, z - a), 1)
                     np.add.at(edges, np.minimum(stops, z - a), -1)
-                    text = text[np.cumsum(edges[:-1]) == 0]
+                    left = np.cumsum(edges[:-1]) == 0
+                    removed.append(len(text) - int(left.sum()))
+                    text = text[whole_characters(text, left) if characters else left]
                     spans.append(len(starts))
                 else:
+                    removed.append(0)
                     spans.append(0)
                 kept.append(text.tobytes())
-                removed.append(z - a - len(text))
-            names = [c for c in b.schema.names if c not in ("_starts", "_stops")]
+            names = [c for c in b.schema.names if c not in (starts_col, stops_col)]
             yield pa.RecordBatch.from_arrays([*(b[c] for c in names), pa.array(kept, pa.binary()), pa.array(removed), pa.array(spans)],
-                                             names=[*names, "_kept", "_removed", "_spans"])
+                                             names=[*names, *added])
 
-    schema = docs.select("*", F.lit(b"").alias("_kept"), F.lit(0).cast("bigint").alias("_removed"),
-                         F.lit(0).cast("bigint").alias("_spans")).schema
+    schema = docs.select("*", F.lit(b"").alias(added[0]), *[F.lit(0).cast("bigint").alias(c) for c in added[1:]]).schema
     return rows.mapInArrow(remove, schema)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document when text of earlier documents is removed."""
+    short_batches(spark)
     docs = spark.read.parquet(table_path(base, "documents")).select("doc_id", "text")
     return remove_repeats(docs).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
