@@ -143,7 +143,3 @@ def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Ta
             last = key
     if held:
         yield pa.Table.from_batches(held)
-
-
-def binary(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary())
