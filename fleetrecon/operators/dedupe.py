@@ -30,21 +30,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq"
     return (df.withColumn(_RANK, F.row_number().over(window))
               .where(F.col(_RANK) == 1)
               .drop(_RANK))
-
-
-def keep_first_n(df: DataFrame, keys: Sequence[str], n: int,
-                 order: Sequence[str] = ("seq",), rank_col: str | None = None) -> DataFrame:
-    """Up to ``n`` rows per key, the first by ``order``; optionally keep the rank."""
-    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    out = df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) <= n)
-    if rank_col:
-        return out.withColumnRenamed(_RANK, rank_col)
-    return out.drop(_RANK)
-
-
-def distinct_records(df: DataFrame, keys: Sequence[str] = ("customerId", "seq")) -> DataFrame:
-    """Drop exact copies of a record, identified by ``keys``.
-
-    Rows equal in ``keys`` are copies, so any one of them may be kept.
-    """
-    return df.dropDuplicates(list(keys))

@@ -11,8 +11,7 @@ split over ``salt_buckets`` tasks, and non-null keys keep their natural
 spread.  ``customer_join`` does the same for lookups keyed by a coarse key
 alone (one row per tenant), salting every left row.
 
-``catalog_join`` (and ``bounded_broadcast``) broadcast a side only after
-counting it: a catalog that stays within its bound is broadcast, a larger
+``catalog_join`` broadcasts a side only after counting it: a catalog that stays within its bound is broadcast, a larger
 one takes a salted shuffle join (sort-merge, with adaptive skew splitting).
 Join keys of different types are refused up front, since a text-to-number
 join fails at run time under ANSI casting.
@@ -142,13 +141,6 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to the planner."""
-    if within_rows(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 def catalog_join(left: DataFrame, catalog: DataFrame, keys: Sequence[str],
                  max_rows: int, how: str = "left") -> DataFrame:
     """Join a shared catalog onto a large table; null keys match nothing.
