@@ -8,8 +8,8 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import (advisories, bridge, exports, identity, landing, lookups, page_reports, profiles,
-                              reports, summaries)
+from fleetrecon.plans import (advisories, bridge, exports, identity, landing, lookups, page_reports, planning,
+                              profiles, reports, summaries)
 
 JOBS = {
     "first_network_element": lookups.first_network_element,
@@ -72,6 +72,10 @@ JOBS = {
     "hardware_bridged_network": bridge.hardware_bridged_network,
     "coverage_end_year_summary": summaries.coverage_end_year_summary,
     "eol_family_exposure": summaries.eol_family_exposure,
+    "replacement_candidates": planning.replacement_candidates,
+    "release_upgrade_targets": planning.release_upgrade_targets,
+    "idle_coverage": planning.idle_coverage,
+    "device_dossier": planning.device_dossier,
 }
 
 REFERENCE_SQL = {
@@ -122,4 +126,8 @@ REFERENCE_SQL = {
     "hardware_bridged_network": bridge.HARDWARE_BRIDGED_NETWORK_SQL,
     "coverage_end_year_summary": summaries.COVERAGE_END_YEAR_SUMMARY_SQL,
     "eol_family_exposure": summaries.EOL_FAMILY_EXPOSURE_SQL,
+    "replacement_candidates": planning.REPLACEMENT_CANDIDATES_SQL,
+    "release_upgrade_targets": planning.RELEASE_UPGRADE_TARGETS_SQL,
+    "idle_coverage": planning.IDLE_COVERAGE_SQL,
+    "device_dossier": planning.DEVICE_DOSSIER_SQL,
 }
