@@ -8,7 +8,7 @@ tests compare each job with it.
 
 from __future__ import annotations
 
-from fleetrecon.plans import (advisories, bridge, exports, identity, landing, lookups, page_reports, planning,
+from fleetrecon.plans import (advisories, bridge, changes, exports, identity, landing, lookups, page_reports, planning,
                               profiles, reports, summaries)
 
 JOBS = {
@@ -76,6 +76,7 @@ JOBS = {
     "release_upgrade_targets": planning.release_upgrade_targets,
     "idle_coverage": planning.idle_coverage,
     "device_dossier": planning.device_dossier,
+    "landing_cutover_check": changes.landing_cutover_check,
 }
 
 REFERENCE_SQL = {

@@ -123,12 +123,13 @@ def run_report_from_pages(spark: SparkSession, base: str, out_base: str, bridged
     run_time = run_time or dt.datetime.now()
     suffix = BRIDGED_REPORT_SUFFIX if bridged else FULL_REPORT_SUFFIX
     out = stamped_path(out_base, run_time, suffix)
-    pages = read_table(spark, base, "feed_pages")
-    rows = (page_reports.bridged_report_from_page_rows(pages) if bridged
-            else page_reports.full_report_from_page_rows(pages))
+    feeds = page_reports.BRIDGED_FEEDS if bridged else page_reports.REPORT_FEEDS
+    reading = page_reports.read_pages(read_table(spark, base, "feed_pages"), feeds)
+    rows = (page_reports.bridged_report_of_records if bridged
+            else page_reports.full_report_of_records)(reading.records)
     n = _write_report(rows, out)
-    refused = page_reports.refused_customers(pages)
-    truncated = page_reports.truncated_feeds(pages)
+    refused = page_reports.refused_customers(reading)
+    truncated = page_reports.truncated_feeds(reading)
     _write_list(refused, f"{out}/_refused")
     _write_list(truncated, f"{out}/_truncated")
     return ReportRun(out, n, refused, truncated)

@@ -15,8 +15,8 @@ from fleetrecon.plans.report import REPORT_COLUMNS
 FOLDERS = ["sf0.001", "odd"]
 
 
-def _tables(folder):
-    recs = accepted_records(load_pages(os.path.join(data_dir(folder), "feed_pages.parquet")))
+def _tables(folder, pages="feed_pages"):
+    recs = accepted_records(load_pages(os.path.join(data_dir(folder), f"{pages}.parquet")))
     t = defaultdict(lambda: defaultdict(list))
     keys = defaultdict(lambda: defaultdict(set))
     for cust, feed, _, _, seq, rec in recs:
@@ -39,8 +39,8 @@ def _name(dev):
     return h if h is not None and h != "" else dev.get("sysName")
 
 
-def expected_full(folder):
-    t, keys = _tables(folder)
+def expected_full(folder, pages="feed_pages"):
+    t, keys = _tables(folder, pages)
     out = Counter()
     for cust, hw_rows in t["hardware"].items():
         if "serialNumber" not in keys["hardware"][cust]:
