@@ -15,7 +15,7 @@ document travel.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.llm.arrays import groups, mix, powers, prefix_hash, short_batches, slices, text_bytes
+from fleetrecon.llm.arrays import SLICE_BYTES, groups, mix, powers, prefix_hash, short_batches, slices, text_bytes
 from fleetrecon.sources.tables import table_path
 
 MIN_BYTES = 50
@@ -77,18 +77,28 @@ def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM
     return owner[first], at[first], np.diff(np.append(first, len(at))) + least - 1, low[first]
 
 
-def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.ndarray, text: np.ndarray) -> bytes:
+def gram_places(sums: np.ndarray, at: np.ndarray, grams: np.ndarray, least: int) -> np.ndarray:
+    """How far into each fragment its smallest gram lies; a place takes less room than the gram's hash."""
+    own = stretch_hash(sums, np.arange(len(sums) - GRAM), GRAM)
+    return (np.lib.stride_tricks.sliding_window_view(own, least - GRAM + 1)[at] == grams[:, None]).argmax(axis=1)
+
+
+def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray, text: np.ndarray) -> bytes:
     """Fragments in compressed form; numbers are stored by byte place, so that high bytes vanish."""
-    numbers = [x.view(np.uint8).reshape(len(x), 8).T.tobytes() for x in (docs, starts, sizes)]
-    grams = grams.astype(np.uint32).tobytes()  # enough to tell the grams of one bucket apart
-    return zstandard.compress(b"".join([len(docs).to_bytes(8, "little"), *numbers, grams, text.tobytes()]), 6)
+    numbers = [x.view(np.uint8).reshape(len(x), 8).T.tobytes() for x in (np.diff(docs, prepend=0), starts, sizes, places)]
+    return zstandard.compress(b"".join([len(docs).to_bytes(8, "little"), *numbers, text.tobytes()]), 6)
 
 
 def unpacked(body: bytes) -> list[np.ndarray]:
+    """What was packed, but the smallest gram of each fragment in place of where it lies."""
     data = np.frombuffer(zstandard.decompress(body), np.uint8)
     n = int(data[:8].view(np.int64)[0])
-    numbers = [data[8 + 8 * n * k:8 + 8 * n * (k + 1)].reshape(8, n).T.copy().view(np.int64).ravel() for k in range(3)]
-    return [*numbers, data[8 + 24 * n:8 + 28 * n].copy().view(np.uint32).astype(np.uint64), data[8 + 28 * n:]]
+    docs, starts, sizes, places = (
+        data[8 + 8 * n * k:8 + 8 * n * (k + 1)].reshape(8, n).T.copy().view(np.int64).ravel() for k in range(4))
+    text = data[8 + 32 * n:]
+    grams = (stretch_hash(prefix_hash(text), np.cumsum(sizes) - sizes + places, GRAM) if len(text)
+             else np.zeros(n, np.uint64))
+    return [np.cumsum(docs), starts, sizes, grams, text]
 
 
 def earlier(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,13 +268,14 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 left = earlier(keys, docs)[0] == docs
                 docs, starts, keys = docs[left], starts[left], keys[left]
                 for bucket, some in dealt(keys):
-                    yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.uint64), data[:0])
+                    yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.int64), data[:0])
                 doc, start, at, size, grams = (x[~many] for x in (doc, start, at, size, grams))
             d, s, e = merged(*map(np.concatenate, zip(*found, strict=True)))
             if len(d):
                 yield row(int(d[0] % buckets), KNOWN, d, s, e - s, s, data[:0])
+            places = gram_places(sums, at, grams, least)
             for bucket, some in dealt(grams):
-                yield row(bucket, FRAGMENTS, doc[some], start[some], size[some], grams[some], data[ranges(at[some], size[some])])
+                yield row(bucket, FRAGMENTS, doc[some], start[some], size[some], places[some], data[ranges(at[some], size[some])])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in groups(batches, ["bucket"]):
@@ -312,10 +323,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = (repeated_stretches(docs, id_col, text_col, least).groupBy("id")
              .agg(F.collect_list("start").alias(starts_col), F.collect_list("stop").alias(stops_col))
              .withColumnRenamed("id", own_id))
-    rows = docs.join(found, F.col(id_col).cast("bigint") == F.col(own_id), "left").drop(own_id)
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_texts(b: pa.RecordBatch, change: Callable[[bytes], bytes], kind: pa.DataType) -> pa.RecordBatch:
+        texts = pa.array([None if x is None else change(x) for x in b[text_col].cast(pa.binary()).to_pylist()], pa.binary())
+        return b.set_column(b.schema.get_field_index(text_col), text_col, texts.cast(kind))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts move to their stretches in a form that takes a third less room than Spark's own."""
         for b in slices(batches, text_col):
+            yield with_texts(b, lambda x: zstandard.compress(x, 1), pa.binary())
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, text_col, SLICE_BYTES // 4):
+            yield with_texts(b, zstandard.decompress, pa.string())
+
+    moved = docs.mapInArrow(pack, docs.withColumn(text_col, F.col(text_col).cast("binary")).schema)
+    rows = moved.join(found, F.col(id_col).cast("bigint") == F.col(own_id), "left").drop(own_id)
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(unpack(batches), text_col):
             data, ends = text_bytes(b[text_col])
             kept, removed, spans = [], [], []
             for a, z, starts, stops in zip(ends[:-1].tolist(), ends[1:].tolist(), b[starts_col], b[stops_col], strict=True):
