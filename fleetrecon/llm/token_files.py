@@ -31,7 +31,7 @@ BLOCK_TOKENS = 1 << 17
 FILE_TOKENS = 1 << 24
 END_ID = 2
 _WORD = np.uint64(32)
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_000_000
 #: Letters from here on may be newer than a tokenizer's tables.
 _RARE_LETTERS = "\u0500"
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
