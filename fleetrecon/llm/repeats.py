@@ -8,14 +8,17 @@ Within a bucket the repeated suffixes are sorted and their common-prefix interva
 with a stack.  An interval whose members are preceded by different bytes is a maximal repeat; it is
 reported with all its occurrences.
 
-The fragments of a gram that very many documents have would be too much for one task.  Their windows
-are dealt out one by one, by hash, and of equal windows in a slice of text only those of its smallest
-document travel.
+Grams that very many fragments share would send too much text to one task.  They are therefore chosen
+last: a stretch meets others by a common gram only if it holds nothing else, and is then cut anew by
+a much longer gram.  Text that an earlier document has is settled as soon as it is seen, so that a
+passage of a million documents takes no more room than its variants.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,23 +26,26 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetrecon.llm.arrays import SLICE_BYTES, groups, mix, powers, prefix_hash, short_batches, slices, text_bytes
+from fleetrecon.llm.arrays import SLICE_BYTES, mix, powers, prefix_hash, short_batches, slices, text_bytes
 from fleetrecon.sources.tables import table_path
 
 MIN_BYTES = 50
 GRAM = 12
-#: Windows of a fragment at most, and bytes of text for each bucket.
-WINDOWS = 64
+#: The gram by which stretches made of common grams are cut.
+LONG_GRAM = 2 * GRAM
+#: Bytes of text for each bucket.
 BUCKET_BYTES = 8 << 20
-#: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
+#: Bytes of text whose suffixes are sorted at once.
 SORT_BYTES = 1 << 20
-#: A gram is common if it has this many fragments, judged by one in ``SAMPLE`` documents.
-COMMON = SORT_BYTES // (WINDOWS + MIN_BYTES)
+#: Grams are counted in this many slots by hash, in one of ``SAMPLE`` documents.  Those of a slot are
+#: common if they stand in this many places, and in twice the mean.
+SLOT_BITS = 22
+COMMON = SORT_BYTES // (2 * MIN_BYTES)
+SAMPLE = 64
 #: Bytes of text cut into fragments at once; what travels of them is compressed together.
 CUT_BYTES = 2 << 20
-SAMPLE = 64
-#: What a row holds: stretches known to be repeated, fragments with their text, or hashes of windows.
-KNOWN, FRAGMENTS, HASHES = range(3)
+#: Bytes of fragments that a bucket gathers before copies among them are settled.
+HELD_BYTES = 4 * BUCKET_BYTES
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -52,16 +58,20 @@ def stretch_hash(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int)
     return mix((sums[starts + sizes] - sums[starts]) * powers(len(sums))[1][starts])
 
 
-def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM
-              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, start, size, smallest gram) of fragments that hold each window of ``least`` bytes once."""
+def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM, common: np.ndarray | None = None
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, start, size, smallest gram, its place) of fragments that hold each window of ``least`` bytes once.
+
+    common: for each slot of gram hashes whether its grams are common.  These are larger than all others.
+    """
     n = len(data) - least + 1
     size = np.diff(ends)
     if n < 1 or size.max(initial=0) < least:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    sums = prefix_hash(data)
-    low = stretch_hash(sums, np.arange(len(data) - gram + 1), gram)
-    reach, width = 1, least - gram + 1
+        return *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    own = stretch_hash(prefix_hash(data), np.arange(len(data) - gram + 1), gram)
+    if common is not None:
+        own = own >> np.uint64(1) | common[own >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(63)
+    low, reach, width = own, 1, least - gram + 1
     while reach * 2 <= width:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
@@ -72,15 +82,28 @@ def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM
     new = np.ones(len(at), bool)
     new[1:] = (low[1:] != low[:-1]) | (owner[1:] != owner[:-1])
     first = np.flatnonzero(new)
-    run = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
-    first = np.flatnonzero(run % WINDOWS == 0)
-    return owner[first], at[first], np.diff(np.append(first, len(at))) + least - 1, low[first]
+    place = (np.lib.stride_tricks.sliding_window_view(own, width)[at[first]] == low[first][:, None]).argmax(axis=1)
+    return owner[first], at[first], np.diff(np.append(first, len(at))) + least - 1, low[first], place
+
 
+def parted(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Cut fragments anew by a longer gram: (number of the fragment, start in ``data``, size, gram, its place)."""
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    owner, start, *rest = fragments(data[ranges(at, sizes)], ends, least, LONG_GRAM)
+    return owner, at[owner] + start - ends[owner], *rest
 
-def gram_places(sums: np.ndarray, at: np.ndarray, grams: np.ndarray, least: int) -> np.ndarray:
-    """How far into each fragment its smallest gram lies; a place takes less room than the gram's hash."""
-    own = stretch_hash(sums, np.arange(len(sums) - GRAM), GRAM)
-    return (np.lib.stride_tricks.sliding_window_view(own, least - GRAM + 1)[at] == grams[:, None]).argmax(axis=1)
+
+def travelling_fragments(data: np.ndarray, ends: np.ndarray, least: int, common: np.ndarray) -> list[np.ndarray]:
+    """The same as ``fragments``, with those of common grams cut anew; places are doubled, plus one for long grams."""
+    found = fragments(data, ends, least, GRAM, common)
+    many = found[3] >> np.uint64(63) == 1
+    owner, at, size = (x[many] for x in found[:3])
+    new = np.ones(len(at) + 1, bool)  # neighbours are joined before they are cut anew
+    new[1:-1] = at[1:] != (at + size)[:-1] - least + 1
+    part, *again = parted(data, at[new[:-1]], (at + size)[new[1:]] - at[new[:-1]], least)
+    out = [np.concatenate([x[~many], y]) for x, y in zip(found, [owner[new[:-1]][part], *again], strict=True)]
+    out[4] = out[4] * 2 + (np.arange(len(out[4])) >= len(many) - many.sum())
+    return out
 
 
 def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray, text: np.ndarray) -> bytes:
@@ -90,17 +113,34 @@ def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.n
 
 
 def unpacked(body: bytes) -> list[np.ndarray]:
-    """What was packed, but the smallest gram of each fragment in place of where it lies."""
+    """What was packed, but the gram of each fragment in place of where it lies."""
     data = np.frombuffer(zstandard.decompress(body), np.uint8)
     n = int(data[:8].view(np.int64)[0])
     docs, starts, sizes, places = (
         data[8 + 8 * n * k:8 + 8 * n * (k + 1)].reshape(8, n).T.copy().view(np.int64).ravel() for k in range(4))
     text = data[8 + 32 * n:]
-    grams = (stretch_hash(prefix_hash(text), np.cumsum(sizes) - sizes + places, GRAM) if len(text)
-             else np.zeros(n, np.uint64))
+    grams = (stretch_hash(prefix_hash(text), np.cumsum(sizes) - sizes + places // 2, np.where(places % 2, LONG_GRAM, GRAM))
+             if len(text) else np.zeros(n, np.uint64))
     return [np.cumsum(docs), starts, sizes, grams, text]
 
 
+def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether the smallest document with the same stretch of text, byte for byte, is a smaller one."""
+    keys = stretch_hash(prefix_hash(data), at, sizes) + sizes.astype(np.uint64)
+    order = np.lexsort((docs, keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    first = np.empty(len(keys), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
+    later = np.flatnonzero((docs[first] < docs) & (sizes[first] == sizes))
+    out = np.zeros(len(keys), bool)
+    if len(later):
+        size = sizes[later]
+        same = data[ranges(at[later], size)] == data[ranges(at[first[later]], size)]
+        out[later] = np.logical_and.reduceat(same, np.cumsum(size) - size)
+    return out
+
+
 def earlier(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item the smallest document among the items with its key, and the number of those items."""
     order = np.lexsort((docs, keys))
@@ -116,8 +156,11 @@ def repeat_groups(data: np.ndarray, at: np.ndarray, left: np.ndarray, docs: np.n
 
     at: positions of the suffixes in ``data``; left: how many bytes each has; begin: whether a suffix
     opens its stretch of text, so that what precedes it is unknown.
+
+    Suffixes are compared by ``2 * least`` bytes.  Repeats that reach as far may go on, as they do in long
+    runs of one character, so these are reported from each of their places.
     """
-    depth = int(left.max(initial=0))
+    depth = min(int(left.max(initial=0)), 2 * least)
     text = np.append(data, np.zeros(depth, np.uint8))
     rows = np.lib.stride_tricks.sliding_window_view(text, depth)[at]
     rows[np.arange(depth, dtype=np.uint8 if depth < 256 else np.int64) >= left[:, None]] = 0
@@ -135,7 +178,7 @@ def repeat_groups(data: np.ndarray, at: np.ndarray, left: np.ndarray, docs: np.n
         while stack and stack[-1][0] > height:
             size, first, known = stack.pop()
             low = min(low, known)
-            if changes[i - 1] != changes[first]:
+            if size == 2 * least or changes[i - 1] != changes[first]:
                 yield size, order[first:i], low
         if height >= least:
             if stack and stack[-1][0] == height:
@@ -145,8 +188,11 @@ def repeat_groups(data: np.ndarray, at: np.ndarray, left: np.ndarray, docs: np.n
 
 
 def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, grams: np.ndarray, data: np.ndarray,
-                   least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start, stop) of stretches in the fragments of a bucket that a smaller document has."""
+                   least: int, parts: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, stop) of stretches in the fragments of a bucket that a smaller document has.
+
+    parts: whether fragments of one gram that are too much for one sort may be cut by a longer one.
+    """
     _, shared = earlier(grams, docs)
     offsets = np.cumsum(sizes) - sizes
     keep = np.flatnonzero(shared > 1)
@@ -157,22 +203,27 @@ def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram
     found = [(docs[:0], starts[:0], starts[:0])]
     for a, b in zip(cuts, [*cuts[1:], len(keep)], strict=True):
         some = keep[a:b]
-        text = data[ranges(offsets[some], sizes[some])]
-        found += fragment_repeats(docs[some], starts[some], sizes[some], text, least)
+        if parts and sizes[some].sum() > 2 * SORT_BYTES:
+            owner, at, size, longer, _ = parted(data, offsets[some], sizes[some], least)
+            owner = some[owner]
+            found.append(bucket_repeats(docs[owner], starts[owner] + at - offsets[owner], size, longer,
+                                        data[ranges(at, size)], least, False))
+        else:
+            text = data[ranges(offsets[some], sizes[some])]
+            found += fragment_repeats(docs[some], starts[some], sizes[some], text, least)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray, least: int
                      ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The same for fragments whose text lies in ``data``, one after the other."""
-    offsets, sums = np.cumsum(sizes) - sizes, prefix_hash(data)
-    first, _ = earlier(stretch_hash(sums, offsets, sizes) + sizes.astype(np.uint64), docs)
-    whole = first < docs  # a smaller document has the whole fragment
+    offsets = np.cumsum(sizes) - sizes
+    whole = copied(data, offsets, sizes, docs)
     found = [(docs[whole], starts[whole], starts[whole] + sizes[whole])]
     docs, starts, sizes, offsets = docs[~whole], starts[~whole], sizes[~whole], offsets[~whole]
     windows = sizes - least + 1
     at, owner = ranges(offsets, windows), np.repeat(np.arange(len(docs)), windows)
-    first, _ = earlier(keys := stretch_hash(sums, at, least), docs[owner])
+    first, _ = earlier(keys := stretch_hash(prefix_hash(data), at, least), docs[owner])
     repeated = np.isin(keys, keys[first < docs[owner]])
     at, owner = at[repeated], owner[repeated]
     if len(at):
@@ -185,24 +236,29 @@ def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, da
     return found
 
 
-def window_repeats(docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, least: int
-                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, start, stop) of the windows whose hash a smaller document has."""
-    first, _ = earlier(keys, docs)
-    later = first < docs
-    return docs[later], starts[later], starts[later] + least
+def common_grams(rows: DataFrame, total: int) -> np.ndarray:
+    """For each slot of gram hashes whether its grams are very frequent in ``rows`` (id, text); as bits.
 
-
-def common_grams(rows: DataFrame, least: int) -> np.ndarray:
-    """The smallest grams of so many fragments of ``rows`` (id, text) that one task should not get them all."""
+    total: bytes of all texts.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
         for b in slices(batches):
-            grams, n = np.unique(fragments(*text_bytes(b["text"]), least)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    found = (rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).mapInArrow(count, "gram bigint, n bigint")
-             .groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLE >= COMMON))
-    return found.select("gram").toArrow()["gram"].to_numpy().view(np.uint64)
+            data, _ = text_bytes(b["text"])
+            grams = stretch_hash(prefix_hash(data), np.arange(len(data) - GRAM + 1), GRAM)
+            found, n = np.unique(grams >> np.uint64(64 - SLOT_BITS), return_counts=True)
+            counts[found.astype(np.int64)] += n
+        found = np.flatnonzero(counts)
+        for at in range(0, len(found), 1 << 16):
+            some = found[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["slot", "n"])
+
+    found = (rows.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0).mapInArrow(count, "slot bigint, n bigint")
+             .groupBy("slot").agg(F.sum("n").alias("n"))
+             .where(F.col("n") * SAMPLE >= max(COMMON, 2 * total >> SLOT_BITS)))
+    marks = np.zeros(1 << SLOT_BITS, bool)
+    marks[found.select("slot").toArrow()["slot"].to_numpy()] = True
+    return np.packbits(marks)
 
 
 def merged(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,71 +282,65 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Stretches may overlap.  Null texts and null ids have none.
     """
-    if least < GRAM * 2:
-        raise ValueError(f"repeats of fewer than {GRAM * 2} bytes are not supported")
+    if least < LONG_GRAM:
+        raise ValueError(f"repeats of fewer than {LONG_GRAM} bytes are not supported")
     rows = docs.where(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= least)).select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // BUCKET_BYTES))
 
-    common = common_grams(rows, least)
-
-    def row(bucket: int, kind: int, *parts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([kind], pa.int32()), pa.array([packed(*parts)], pa.binary())],
-                                          names=["bucket", "kind", "body"])
+    common = common_grams(rows, total)
 
-    def dealt(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
-        for a, z in zip(cuts[:-1], cuts[1:], strict=True):
-            yield int(bucket[order[a]]), order[a:z]
+    def row(bucket: int, *parts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([packed(*parts)], pa.binary())], names=["bucket", "body"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(common).view(bool)
         for b in slices(batches, limit=CUT_BYTES):
             data, ends = text_bytes(b["text"])
-            owner, at, size, grams = fragments(data, ends, least)
+            owner, at, size, grams, places = travelling_fragments(data, ends, least, marks)
             doc, start = b["id"].to_numpy()[owner], at - ends[owner]
-            if not len(doc):
-                continue
             # what a smaller document of this batch has need not travel
-            sums = prefix_hash(data)
-            first, _ = earlier(stretch_hash(sums, at, size) + size.astype(np.uint64), doc)
-            whole = first < doc
-            found = [(doc[whole], start[whole], start[whole] + size[whole])]
-            doc, start, at, size, grams = (x[~whole] for x in (doc, start, at, size, grams))
-            many = np.isin(grams, common)
-            if many.any():
-                windows = size[many] - least + 1
-                keys = stretch_hash(sums, ranges(at[many], windows), least)
-                docs, starts = np.repeat(doc[many], windows), ranges(start[many], windows)
-                found.append(window_repeats(docs, starts, keys, least))
-                left = earlier(keys, docs)[0] == docs
-                docs, starts, keys = docs[left], starts[left], keys[left]
-                for bucket, some in dealt(keys):
-                    yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.int64), data[:0])
-                doc, start, at, size, grams = (x[~many] for x in (doc, start, at, size, grams))
-            d, s, e = merged(*map(np.concatenate, zip(*found, strict=True)))
+            whole = copied(data, at, size, doc)
+            d, s, e = merged(doc[whole], start[whole], start[whole] + size[whole])
             if len(d):
-                yield row(int(d[0] % buckets), KNOWN, d, s, e - s, s, data[:0])
-            places = gram_places(sums, at, grams, least)
-            for bucket, some in dealt(grams):
-                yield row(bucket, FRAGMENTS, doc[some], start[some], size[some], places[some], data[ranges(at[some], size[some])])
+                yield row(int(d[0] % buckets), d, s, e - s, s, data[:0])
+            left = np.flatnonzero(~whole)
+            bucket = (mix(grams[left]) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1)).tolist()
+            for a, z in zip(cuts[:-1], cuts[1:], strict=True):
+                some = left[order[a:z]]
+                yield row(int(bucket[order[a]]), doc[some], start[some], size[some], places[some], data[ranges(at[some], size[some])])
+
+    def stretches(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in merged(*map(np.concatenate, zip(*found, strict=True)))],
+                                          names=["id", "start", "stop"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for t in groups(batches, ["bucket"]):
-            rows, kinds = [unpacked(x.as_py()) for x in t["body"]], t["kind"].to_pylist()
-            parts = [[np.concatenate(x) for x in zip(*[r for r, k in zip(rows, kinds, strict=True) if k == kind], strict=True)]
-                     or [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64), np.zeros(0, np.uint8)]
-                     for kind in (KNOWN, FRAGMENTS, HASHES)]
-            docs, starts, sizes = parts[KNOWN][:3]
-            hashed, at, keys = parts[HASHES][:3]
-            found = [(docs, starts, starts + sizes), bucket_repeats(*parts[FRAGMENTS], least),
-                     window_repeats(hashed, at, keys.view(np.uint64), least)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged(*map(np.concatenate, zip(*found, strict=True)))],
-                                             names=["id", "start", "stop"])
-
-    return (rows.mapInArrow(cut, "bucket bigint, kind int, body binary").repartition("bucket").sortWithinPartitions("bucket")
+        rows = ((bucket, body.as_py()) for b in batches for bucket, body in zip(b["bucket"].to_pylist(), b["body"], strict=True))
+        for _, bodies in groupby(rows, itemgetter(0)):
+            held, found, size, limit = [], [], 0, HELD_BYTES
+            for _, body in bodies:
+                docs, starts, sizes, grams, text = unpacked(body)
+                if not len(text):
+                    found.append((docs, starts, starts + sizes))
+                    continue
+                held.append((docs, starts, sizes, grams, text))
+                size += len(text)
+                if size > limit:
+                    docs, starts, sizes, grams, text = map(np.concatenate, zip(*held, strict=True))
+                    at = np.cumsum(sizes) - sizes
+                    whole = copied(text, at, sizes, docs)
+                    yield stretches([*found, (docs[whole], starts[whole], starts[whole] + sizes[whole])])
+                    held = [(*(x[~whole] for x in (docs, starts, sizes, grams)), text[ranges(at[~whole], sizes[~whole])])]
+                    found, size = [], len(held[0][-1])
+                    limit = max(HELD_BYTES, 2 * size)
+            if held:
+                found.append(bucket_repeats(*map(np.concatenate, zip(*held, strict=True)), least))
+            yield stretches(found or [(np.zeros(0, np.int64),) * 3])
+
+    return (rows.mapInArrow(cut, "bucket bigint, body binary").repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(search, "id bigint, start bigint, stop bigint"))
 
 
