@@ -70,7 +70,9 @@ def fragments(data: np.ndarray, ends: np.ndarray, least: int, gram: int = GRAM,
         return *(np.zeros(0, np.int64),) * 3, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     own = stretch_hash(prefix_hash(data), np.arange(len(data) - gram + 1), gram)
     if common is not None:
-        own = own >> np.uint64(1) | common[own >> np.uint64(64 - SLOT_BITS)].astype(np.uint64) << np.uint64(63)
+        last = common.take((own >> np.uint64(64 - SLOT_BITS)).view(np.int64))
+        own >>= np.uint64(1)
+        own[last] |= np.uint64(1 << 63)
     low, reach, width = own, 1, least - gram + 1
     while reach * 2 <= width:
         low = np.minimum(low[:-reach], low[reach:])
@@ -124,9 +126,12 @@ def unpacked(body: bytes) -> list[np.ndarray]:
     return [np.cumsum(docs), starts, sizes, grams, text]
 
 
-def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether the smallest document with the same stretch of text, byte for byte, is a smaller one."""
-    keys = stretch_hash(prefix_hash(data), at, sizes) + sizes.astype(np.uint64)
+def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """Whether the smallest document with the same stretch of text, byte for byte, is a smaller one.
+
+    sums: the prefix hashes of ``data``, if they are known.
+    """
+    keys = stretch_hash(prefix_hash(data) if sums is None else sums, at, sizes) + sizes.astype(np.uint64)
     order = np.lexsort((docs, keys))
     new = np.ones(len(keys), bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
@@ -141,14 +146,15 @@ def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray
     return out
 
 
-def earlier(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item the smallest document among the items with its key, and the number of those items."""
-    order = np.lexsort((docs, keys))
+def shared_keys(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items whose key another document has too, by key, and where in them each key begins."""
+    order = np.argsort(keys)
     first = np.flatnonzero(np.diff(keys[order], prepend=keys[order][:1] ^ np.uint64(1)))
-    n = np.diff(np.append(first, len(keys)))
-    low, count = np.empty(len(keys), docs.dtype), np.empty(len(keys), np.int64)
-    low[order], count[order] = np.repeat(docs[order][first], n), np.repeat(n, n)
-    return low, count
+    if not len(first):
+        return order, first
+    n, owners = np.diff(np.append(first, len(keys))), docs[order]
+    shared = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
+    return order[np.repeat(shared, n)], np.cumsum(n[shared]) - n[shared]
 
 
 def repeat_groups(data: np.ndarray, at: np.ndarray, left: np.ndarray, docs: np.ndarray, least: int, begin: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
@@ -193,11 +199,9 @@ def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram
 
     parts: whether fragments of one gram that are too much for one sort may be cut by a longer one.
     """
-    _, shared = earlier(grams, docs)
     offsets = np.cumsum(sizes) - sizes
-    keep = np.flatnonzero(shared > 1)
-    keep = keep[np.argsort(grams[keep], kind="stable")]
-    new = np.concatenate([[0], np.flatnonzero(np.diff(grams[keep])) + 1, [len(keep)]])
+    keep, new = shared_keys(grams, docs)
+    new = np.append(new, len(keep))
     before = np.concatenate([[0], np.cumsum(sizes[keep])])[new]
     cuts = new[np.flatnonzero(np.diff(before // SORT_BYTES, prepend=-1))].tolist()
     found = [(docs[:0], starts[:0], starts[:0])]
@@ -217,14 +221,13 @@ def bucket_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, gram
 def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: np.ndarray, least: int
                      ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The same for fragments whose text lies in ``data``, one after the other."""
-    offsets = np.cumsum(sizes) - sizes
-    whole = copied(data, offsets, sizes, docs)
+    offsets, sums = np.cumsum(sizes) - sizes, prefix_hash(data)
+    whole = copied(data, offsets, sizes, docs, sums)
     found = [(docs[whole], starts[whole], starts[whole] + sizes[whole])]
     docs, starts, sizes, offsets = docs[~whole], starts[~whole], sizes[~whole], offsets[~whole]
     windows = sizes - least + 1
     at, owner = ranges(offsets, windows), np.repeat(np.arange(len(docs)), windows)
-    first, _ = earlier(keys := stretch_hash(prefix_hash(data), at, least), docs[owner])
-    repeated = np.isin(keys, keys[first < docs[owner]])
+    repeated = np.sort(shared_keys(stretch_hash(sums, at, least), docs[owner])[0])
     at, owner = at[repeated], owner[repeated]
     if len(at):
         ends = offsets + sizes
@@ -337,7 +340,8 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     found, size = [], len(held[0][-1])
                     limit = max(HELD_BYTES, 2 * size)
             if held:
-                found.append(bucket_repeats(*map(np.concatenate, zip(*held, strict=True)), least))
+                held = [np.concatenate(x) for x in zip(*held, strict=True)]
+                found.append(bucket_repeats(*held, least))
             yield stretches(found or [(np.zeros(0, np.int64),) * 3])
 
     return (rows.mapInArrow(cut, "bucket bigint, body binary").repartition("bucket").sortWithinPartitions("bucket")
