@@ -36,16 +36,18 @@ LONG_GRAM = 2 * GRAM
 #: Bytes of text for each bucket.
 BUCKET_BYTES = 8 << 20
 #: Bytes of text whose suffixes are sorted at once.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 19
 #: Grams are counted in this many slots by hash, in one of ``SAMPLE`` documents.  Those of a slot are
 #: common if they stand in this many places, and in twice the mean.
 SLOT_BITS = 22
-COMMON = SORT_BYTES // (2 * MIN_BYTES)
+COMMON = SORT_BYTES // MIN_BYTES
 SAMPLE = 64
 #: Bytes of text cut into fragments at once; what travels of them is compressed together.
 CUT_BYTES = 2 << 20
 #: Bytes of fragments that a bucket gathers before copies among them are settled.
 HELD_BYTES = 4 * BUCKET_BYTES
+#: Fragments whose text is copied or compared at once.
+STEP = 1 << 13
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -54,6 +56,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The text of many stretches, one after the other."""
+    return np.concatenate([data[:0], *(data[ranges(starts[i:i + STEP], sizes[i:i + STEP])] for i in range(0, len(starts), STEP))])
+
+
 def stretch_hash(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return mix((sums[starts + sizes] - sums[starts]) * powers(len(sums))[1][starts])
 
@@ -115,23 +122,25 @@ def packed(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.n
 
 
 def unpacked(body: bytes) -> list[np.ndarray]:
-    """What was packed, but the gram of each fragment in place of where it lies."""
+    """What was packed, but the hashes of each fragment's gram and of its text in place of where the gram lies."""
     data = np.frombuffer(zstandard.decompress(body), np.uint8)
     n = int(data[:8].view(np.int64)[0])
     docs, starts, sizes, places = (
         data[8 + 8 * n * k:8 + 8 * n * (k + 1)].reshape(8, n).T.copy().view(np.int64).ravel() for k in range(4))
     text = data[8 + 32 * n:]
-    grams = (stretch_hash(prefix_hash(text), np.cumsum(sizes) - sizes + places // 2, np.where(places % 2, LONG_GRAM, GRAM))
-             if len(text) else np.zeros(n, np.uint64))
-    return [np.cumsum(docs), starts, sizes, grams, text]
+    if not len(text):
+        return [np.cumsum(docs), starts, sizes, *(np.zeros(n, np.uint64),) * 2, text]
+    sums, at = prefix_hash(text), np.cumsum(sizes) - sizes
+    grams = stretch_hash(sums, at + places // 2, np.where(places % 2, LONG_GRAM, GRAM))
+    return [np.cumsum(docs), starts, sizes, grams, stretch_hash(sums, at, sizes), text]
 
 
-def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether the smallest document with the same stretch of text, byte for byte, is a smaller one.
 
-    sums: the prefix hashes of ``data``, if they are known.
+    keys: the hashes of the stretches.
     """
-    keys = stretch_hash(prefix_hash(data) if sums is None else sums, at, sizes) + sizes.astype(np.uint64)
+    keys = keys + sizes.astype(np.uint64)
     order = np.lexsort((docs, keys))
     new = np.ones(len(keys), bool)
     new[1:] = keys[order][1:] != keys[order][:-1]
@@ -139,10 +148,11 @@ def copied(data: np.ndarray, at: np.ndarray, sizes: np.ndarray, docs: np.ndarray
     first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))]
     later = np.flatnonzero((docs[first] < docs) & (sizes[first] == sizes))
     out = np.zeros(len(keys), bool)
-    if len(later):
-        size = sizes[later]
-        same = data[ranges(at[later], size)] == data[ranges(at[first[later]], size)]
-        out[later] = np.logical_and.reduceat(same, np.cumsum(size) - size)
+    for i in range(0, len(later), STEP):
+        some = later[i:i + STEP]
+        size = sizes[some]
+        same = data[ranges(at[some], size)] == data[ranges(at[first[some]], size)]
+        out[some] = np.logical_and.reduceat(same, np.cumsum(size) - size)
     return out
 
 
@@ -222,7 +232,7 @@ def fragment_repeats(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, da
                      ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The same for fragments whose text lies in ``data``, one after the other."""
     offsets, sums = np.cumsum(sizes) - sizes, prefix_hash(data)
-    whole = copied(data, offsets, sizes, docs, sums)
+    whole = copied(data, offsets, sizes, docs, stretch_hash(sums, offsets, sizes))
     found = [(docs[whole], starts[whole], starts[whole] + sizes[whole])]
     docs, starts, sizes, offsets = docs[~whole], starts[~whole], sizes[~whole], offsets[~whole]
     windows = sizes - least + 1
@@ -304,7 +314,7 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             owner, at, size, grams, places = travelling_fragments(data, ends, least, marks)
             doc, start = b["id"].to_numpy()[owner], at - ends[owner]
             # what a smaller document of this batch has need not travel
-            whole = copied(data, at, size, doc)
+            whole = copied(data, at, size, doc, stretch_hash(prefix_hash(data), at, size))
             d, s, e = merged(doc[whole], start[whole], start[whole] + size[whole])
             if len(d):
                 yield row(int(d[0] % buckets), d, s, e - s, s, data[:0])
@@ -325,23 +335,23 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         for _, bodies in groupby(rows, itemgetter(0)):
             held, found, size, limit = [], [], 0, HELD_BYTES
             for _, body in bodies:
-                docs, starts, sizes, grams, text = unpacked(body)
+                docs, starts, sizes, grams, keys, text = unpacked(body)
                 if not len(text):
                     found.append((docs, starts, starts + sizes))
                     continue
-                held.append((docs, starts, sizes, grams, text))
+                held.append((docs, starts, sizes, grams, keys, text))
                 size += len(text)
                 if size > limit:
-                    docs, starts, sizes, grams, text = map(np.concatenate, zip(*held, strict=True))
+                    docs, starts, sizes, grams, keys, text = map(np.concatenate, zip(*held, strict=True))
                     at = np.cumsum(sizes) - sizes
-                    whole = copied(text, at, sizes, docs)
+                    whole = copied(text, at, sizes, docs, keys)
                     yield stretches([*found, (docs[whole], starts[whole], starts[whole] + sizes[whole])])
-                    held = [(*(x[~whole] for x in (docs, starts, sizes, grams)), text[ranges(at[~whole], sizes[~whole])])]
+                    held = [(*(x[~whole] for x in (docs, starts, sizes, grams, keys)), gathered(text, at[~whole], sizes[~whole]))]
                     found, size = [], len(held[0][-1])
                     limit = max(HELD_BYTES, 2 * size)
             if held:
                 held = [np.concatenate(x) for x in zip(*held, strict=True)]
-                found.append(bucket_repeats(*held, least))
+                found.append(bucket_repeats(*held[:4], held[5], least))
             yield stretches(found or [(np.zeros(0, np.int64),) * 3])
 
     return (rows.mapInArrow(cut, "bucket bigint, body binary").repartition("bucket").sortWithinPartitions("bucket")

@@ -107,10 +107,10 @@ def test_fragments_are_parted_without_loss(monkeypatch, sort_bytes, all_common):
     assert removed == {i: n for i, (n, _, _) in plain_removal(texts, 50).items()}
 
 
-def test_equal_hashes_of_different_texts_remove_nothing(monkeypatch):
-    monkeypatch.setattr(repeats, "stretch_hash", lambda sums, starts, sizes: np.zeros(len(starts), np.uint64))
+def test_equal_hashes_of_different_texts_remove_nothing():
     data = np.frombuffer(b"abcabdabc", np.uint8)
-    assert repeats.copied(data, np.array([0, 3, 6]), np.array([3, 3, 3]), np.array([1, 2, 3])).tolist() == [False, False, True]
+    same = np.zeros(3, np.uint64)
+    assert repeats.copied(data, np.array([0, 3, 6]), np.array([3, 3, 3]), np.array([1, 2, 3]), same).tolist() == [False, False, True]
 
 
 def shingle_sets(texts):
