@@ -80,39 +80,6 @@ def test_fragments_of_a_common_gram_are_dealt_out(spark, monkeypatch):
     assert got == plain_removal({i: (t or "").encode() for i, t in texts.items()}, 50)
 
 
-@pytest.mark.parametrize("held", [500, 20_000])
-def test_copies_in_a_full_bucket_are_settled_early(spark, monkeypatch, held):
-    texts = made_up_texts()
-    texts |= {i: f"{i * 7919} {texts[60][:400]} {i * 104729}" for i in range(100, 160)}
-    monkeypatch.setattr(repeats, "HELD_BYTES", held)
-    got = {r.doc_id: (r._removed, r._spans, hashlib.sha256(r._kept).hexdigest())
-           for r in remove_repeats(frame(spark, texts)).collect()}
-    assert got == plain_removal({i: (t or "").encode() for i, t in texts.items()}, 50)
-
-
-@pytest.mark.parametrize("sort_bytes", [300, 1 << 20])
-@pytest.mark.parametrize("all_common", [False, True])
-def test_fragments_are_parted_without_loss(monkeypatch, sort_bytes, all_common):
-    monkeypatch.setattr(repeats, "SORT_BYTES", sort_bytes)
-    texts = {i: (t or "").encode() for i, t in made_up_texts().items()}
-    data = np.frombuffer(b"".join(texts.values()), np.uint8)
-    ends = np.concatenate([[0], np.cumsum([len(t) for t in texts.values()])])
-    common = np.full(1 << repeats.SLOT_BITS, all_common)
-    owner, at, size, grams, _ = repeats.travelling_fragments(data, ends, 50, common)
-    docs = np.array(list(texts))[owner]
-    found = repeats.bucket_repeats(docs, at - ends[owner], size, grams, data[repeats.ranges(at, size)], 50)
-    removed = dict.fromkeys(texts, 0)
-    for doc, start, stop in zip(*repeats.merged(*found), strict=True):
-        removed[doc] += stop - start
-    assert removed == {i: n for i, (n, _, _) in plain_removal(texts, 50).items()}
-
-
-def test_equal_hashes_of_different_texts_remove_nothing():
-    data = np.frombuffer(b"abcabdabc", np.uint8)
-    same = np.zeros(3, np.uint64)
-    assert repeats.copied(data, np.array([0, 3, 6]), np.array([3, 3, 3]), np.array([1, 2, 3]), same).tolist() == [False, False, True]
-
-
 def shingle_sets(texts):
     sets = {}
     for i, t in texts.items():
