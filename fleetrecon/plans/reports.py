@@ -81,9 +81,10 @@ def full_report_rows(hardware: DataFrame, network_elements: DataFrame, coverage:
     contracts = first_contracts(coverage).select("customerId", "serialNumber", *CONTRACT_COLUMNS)
     eol = eol_dates_of(eol_notices, eol_bulletins, tenant_catalogs)
 
-    joined = lookup_join(hw, devices, ["customerId", "neInstanceId"])
+    # narrow lookups first, as each join moves the columns of those before it
+    joined = lookup_join(hw, eol, ["customerId", "hwInstanceId"])
     joined = lookup_join(joined, contracts, ["customerId", "serialNumber"])
-    joined = lookup_join(joined, eol, ["customerId", "hwInstanceId"])
+    joined = lookup_join(joined, devices, ["customerId", "neInstanceId"])
     joined = joined.withColumn("Name", device_name(F.col("hostname"), F.col("sysName")))
     return conform(joined, FULL_REPORT_FIELDS, list(keys))
 

@@ -15,6 +15,8 @@ run a stream as a scheduled job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from fleetrecon.plans.report import COUNT_COLUMNS, REPORT_COLUMNS
 from fleetrecon.plans.reports import bridged_report_rows, full_report_rows
 from fleetrecon.session import materialize, remove_table, write_table
 from fleetrecon.sources import pages as P
+from fleetrecon.sources.tables import FEEDS
 from fleetrecon.streaming.sinks import BATCH_COL, BatchLog, KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -254,9 +257,15 @@ class ReportRefresh:
 
     The landed rows of all feeds arrive as one stream of (feed, row as
     JSON).  A batch appends them, typed, to one ``BatchLog`` per feed, finds
-    the report rows that they can change, and makes only those anew.
+    the report rows that they can change, and makes only those anew.  A batch
+    that holds a good share of all landed rows names most devices, and finding
+    and merging its changes would move more data than the report does: then
+    the whole report is made anew.  As the share is fixed, all such reports
+    together read at most ``1 / WHOLE_SHARE`` times what lands.
     """
 
+    WHOLE_SHARE = 0.1
+
     def __init__(self, out: str, schemas: dict[str, str]):
         self.out, self.schemas = out.rstrip("/"), schemas
         self.feeds = {f: BatchLog(f"{self.out}/feeds/{f}") for f in schemas}
@@ -270,7 +279,13 @@ class ReportRefresh:
         batch.unpersist()
         landed = {f: self.feeds[f].rows(spark, s).where(F.col(BATCH_COL) <= batch_id) for f, s in self.schemas.items()}
         new = {f: df.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL) for f, df in landed.items()}
-        self.report.write(self.changed_rows({f: df.drop(BATCH_COL) for f, df in landed.items()}, new), batch_id)
+        rows = {f: df.drop(BATCH_COL) for f, df in landed.items()}
+        batches = reduce(DataFrame.union, [df.select(BATCH_COL) for df in landed.values()])
+        n_landed, n_new = batches.agg(F.count(BATCH_COL), F.count_if(F.col(BATCH_COL) == batch_id)).first()
+        if n_new >= self.WHOLE_SHARE * n_landed:
+            self.report.replace(self.all_rows(rows), batch_id)
+        else:
+            self.report.write(self.changed_rows(rows, new), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.report.rows(spark)
@@ -288,6 +303,9 @@ class FullReportRefresh(ReportRefresh):
         super().__init__(out, schemas)
         self.report = KeyedTable(f"{self.out}/report", ["customerId", "seq"], f"customerId bigint, seq bigint, {REPORT_SCHEMA}")
 
+    def all_rows(self, landed: dict[str, DataFrame]) -> DataFrame:
+        return full_report_rows(*[landed[f] for f in FEEDS])
+
     def changed_rows(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
         def naming(feed: str, catalog: str, key: str) -> DataFrame:
             """Rows that landed, and earlier ones whose bulletin did."""
@@ -324,6 +342,9 @@ class BridgedReportRefresh(ReportRefresh):
         self.report = KeyedTable(f"{self.out}/report", ["customerId", "Serial_Number"],
                                  f"customerId bigint, seq bigint, bridgedElementId bigint, {REPORT_SCHEMA}")
 
+    def all_rows(self, landed: dict[str, DataFrame]) -> DataFrame:
+        return bridged_report_rows(landed["hardware"], landed["network_elements"], landed["coverage"])
+
     def changed_rows(self, landed: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
         device, serial = ["customerId", "neInstanceId"], ["customerId", "serialNumber"]
         pairs = candidate_pairs(landed["hardware"], landed["coverage"])

@@ -88,7 +88,10 @@ class KeyedTable:
                 changes if before is None else changes.where(batch < before))
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current rows, or those before a batch."""
+        """The current rows, or those before a batch; a base without later changes is read as it is."""
+        base, last = self.base.last_complete(spark, before), self.changes.last_complete(spark, before)
+        if base is not None and (last is None or last <= base):
+            return self.base.rows(spark, self.schema).where(F.col(BATCH_COL) == base).drop(BATCH_COL)
         return self._merged(*self._parts(spark, before, before))
 
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
@@ -99,6 +102,10 @@ class KeyedTable:
             current = current.where("gone IS NOT TRUE")
         return current.drop(BATCH_COL, "__newest")
 
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        """Take a batch's rows, one version of each key and none ``gone``, in place of the whole table."""
+        self.base.write(df, batch_id)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Take a batch's rows in place of those their keys had; a replay replaces its earlier attempt."""
         spark = df.sparkSession

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from compare import rows_of
+import pytest
+from compare import data_dir, rows_of
 
 from fleetrecon.plans.advisories import device_advisory_counts
 from fleetrecon.plans.lookups import CONTRACT_COLUMNS, first_contracts
 from fleetrecon.plans.landing import ingest_rows
+from fleetrecon.plans.reports import bridged_report, full_report
 from fleetrecon.sources import pages as P
+from fleetrecon.sources.tables import FEEDS, read_table
 from fleetrecon.streaming import jobs as S
 from fleetrecon.streaming.sinks import KeyedTable
 
@@ -135,3 +138,15 @@ def test_keyed_table_reads_one_base_and_the_changes_since(spark, scratch):
         assert got == want, batch
     base, changes = table._parts(spark, None, None)
     assert 2 * changes.count() <= max(base.count(), 1)
+
+
+@pytest.mark.parametrize("refresh, report, feeds", [
+    (S.FullReportRefresh, full_report, FEEDS), (S.BridgedReportRefresh, bridged_report, ("hardware", "network_elements", "coverage"))])
+def test_large_batches_make_the_report_anew_and_small_ones_change_it(spark, scratch, refresh, report, feeds):
+    tables = {f: read_table(spark, data_dir("sf0.001"), f) for f in feeds}
+    job = refresh(f"{scratch}/out", S._schemas(tables))
+    for batch, part in enumerate(("< 10", "BETWEEN 10 AND 18", "= 19")):  # a twentieth of the rows lands last
+        job.process(S.feed_rows_stream({f: t.where(f"seq % 20 {part}") for f, t in tables.items()}), batch)
+        assert job.report.changes.exists(spark) == (batch == 2)
+    want = report(spark, data_dir("sf0.001"))
+    assert rows_of(job.read(spark).select(want.columns)) == rows_of(want)
