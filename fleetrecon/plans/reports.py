@@ -27,7 +27,8 @@ from fleetrecon.plans.lookups import (CONTRACT_COLUMNS, ELEMENT_COLUMNS, eol_dat
                                       first_contracts, first_elements)
 from fleetrecon.plans.report import (BRIDGED_REPORT_FIELDS, FULL_REPORT_FIELDS, column_fallback,
                                      conform, device_name)
-from fleetrecon.sources.tables import Feeds, column_presence, empty_feed, read_stored, table_path
+from fleetrecon.sources.tables import (FEEDS, Feeds, column_presence, empty_feed, listed_together,
+                                       read_feed, read_stored, table_path)
 
 # Hardware columns each report needs, then the ones it uses when present.
 FULL_HARDWARE_KEYS = ["customerId", "seq", "hwInstanceId", "neInstanceId", "serialNumber"]
@@ -156,10 +157,10 @@ def mixed_columns_report(spark: SparkSession, base: str) -> DataFrame:
     falls back to basePid, other fields stay blank, and a tenant without the
     serialNumber column gets no rows (see ``refused_for_columns``).
     """
-    f = Feeds(spark, base)
-    hardware = ready_hardware(f.hardware, hardware_columns(spark, base), "productId", "basePid")
-    return full_report_rows(hardware, f.network_elements, f.coverage, f.advisories,
-                            f.advisory_bulletins, f.eol_notices, f.eol_bulletins)
+    with listed_together(spark):
+        hardware, *others = [read_feed(spark, base, name) for name in FEEDS]
+    hardware = ready_hardware(hardware, hardware_columns(spark, base), "productId", "basePid")
+    return full_report_rows(hardware, *others)
 
 
 # --- registered queries ----------------------------------------------------

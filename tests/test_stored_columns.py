@@ -51,3 +51,19 @@ def test_report_files_come_out_without_other_feeds(spark, scratch, missing):
     rows = Feeds(spark, base).hardware.count()
     assert exports.run_full_report(spark, base, f"{scratch}/out", WHEN).rows == rows
     assert exports.run_bridged_report(spark, base, f"{scratch}/out", WHEN).rows >= rows
+
+
+def test_many_customer_folders_are_listed_by_few_tasks(spark, scratch):
+    base, tasks, key = f"{scratch}/in", int(spark.conf.get("spark.sql.shuffle.partitions")), "test-listing"
+    customers = 3 * tasks + 40  # more than Spark lists without tasks
+    rows = spark.range(customers).selectExpr("id AS customerId", "id AS seq", "id AS hwInstanceId", "'s' AS serialNumber")
+    rows.coalesce(1).write.partitionBy("customerId").parquet(table_path(base, "hardware"))
+    spark.sparkContext.setJobGroup(key, "")
+    try:
+        report = reports.mixed_columns_report(spark, base)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    known = spark.sparkContext.statusTracker()
+    stages = [known.getStageInfo(s) for job in known.getJobIdsForGroup(key) for s in known.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= tasks
+    assert report.count() == customers
