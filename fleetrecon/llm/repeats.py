@@ -32,11 +32,13 @@ GRAM = 12
 WINDOWS = 64
 BUCKET_BYTES = 8 << 20
 #: Bytes of text whose suffixes are sorted at once; the fragments of one gram are never parted.
-SORT_BYTES = 1 << 20
+SORT_BYTES = 1 << 18
 #: A gram is common if it has this many fragments, judged by one in ``SAMPLE`` documents.
-COMMON = SORT_BYTES // (WINDOWS + MIN_BYTES)
-#: Bytes of text cut into fragments at once; what travels of them is compressed together.
+COMMON = (1 << 20) // (WINDOWS + MIN_BYTES)
+#: Bytes of text whose fragments are compared and compressed together.
 CUT_BYTES = 2 << 20
+#: Bytes of text cut into fragments at once, which takes about sixty times as much memory.
+HASH_BYTES = 1 << 18
 SAMPLE = 64
 #: What a row holds: stretches known to be repeated, fragments with their text, or hashes of windows.
 KNOWN, FRAGMENTS, HASHES = range(3)
@@ -220,6 +222,28 @@ def merged(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.
     return docs[first], starts[first], reach[np.append(first[1:] - 1, len(docs) - 1)] - shift[first]
 
 
+def cut_texts(b: pa.RecordBatch, least: int, common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Fragments (document, start, place in the text of ``b``, size, gram, place of the gram, hash), then the windows
+    (document, start, hash) of common grams that no smaller document has, and the stretches of those that one has."""
+    offset = 0
+    for part in slices(iter([b]), limit=HASH_BYTES):
+        data, ends = text_bytes(part["text"])
+        owner, at, size, grams = fragments(data, ends, least)
+        doc, start, sums = part["id"].to_numpy()[owner], at - ends[owner], prefix_hash(data)
+        hashes = stretch_hash(sums, at, size) + size.astype(np.uint64)
+        # what a smaller document has need not travel
+        whole = earlier(hashes, doc)[0] < doc
+        many = np.isin(grams, common) & ~whole
+        windows = size[many] - least + 1
+        keys = stretch_hash(sums, ranges(at[many], windows), least)
+        docs, starts = np.repeat(doc[many], windows), ranges(start[many], windows)
+        left = earlier(keys, docs)[0] == docs
+        places = gram_places(sums, at, grams, least) if len(at) else at
+        yield (doc, start, at + offset, size, grams, places, hashes, docs[left], starts[left], keys[left],
+               *window_repeats(docs, starts, keys, least))
+        offset += len(data)
+
+
 def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        least: int = MIN_BYTES) -> DataFrame:
     """(id, start, stop): bytes of a document covered by strings of ``least`` bytes of smaller documents.
@@ -248,39 +272,29 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, limit=CUT_BYTES):
-            data, ends = text_bytes(b["text"])
-            owner, at, size, grams = fragments(data, ends, least)
-            doc, start = b["id"].to_numpy()[owner], at - ends[owner]
+            data, _ = text_bytes(b["text"])
+            doc, start, at, size, grams, places, hashes, docs, starts, keys, *known = map(
+                np.concatenate, zip(*cut_texts(b, least, common), strict=True))
             if not len(doc):
                 continue
-            # what a smaller document of this batch has need not travel
-            sums = prefix_hash(data)
-            first, _ = earlier(stretch_hash(sums, at, size) + size.astype(np.uint64), doc)
-            whole = first < doc
-            found = [(doc[whole], start[whole], start[whole] + size[whole])]
-            doc, start, at, size, grams = (x[~whole] for x in (doc, start, at, size, grams))
-            many = np.isin(grams, common)
-            if many.any():
-                windows = size[many] - least + 1
-                keys = stretch_hash(sums, ranges(at[many], windows), least)
-                docs, starts = np.repeat(doc[many], windows), ranges(start[many], windows)
-                found.append(window_repeats(docs, starts, keys, least))
-                left = earlier(keys, docs)[0] == docs
-                docs, starts, keys = docs[left], starts[left], keys[left]
-                for bucket, some in dealt(keys):
-                    yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.int64), data[:0])
-                doc, start, at, size, grams = (x[~many] for x in (doc, start, at, size, grams))
+            whole = earlier(hashes, doc)[0] < doc
+            found = [known, (doc[whole], start[whole], start[whole] + size[whole]), window_repeats(docs, starts, keys, least)]
+            left = earlier(keys, docs)[0] == docs
+            docs, starts, keys = docs[left], starts[left], keys[left]
+            for bucket, some in dealt(keys):
+                yield row(bucket, HASHES, docs[some], starts[some], keys[some], np.zeros(len(some), np.int64), data[:0])
+            left = ~whole & ~np.isin(grams, common)
+            doc, start, at, size, grams, places = (x[left] for x in (doc, start, at, size, grams, places))
             d, s, e = merged(*map(np.concatenate, zip(*found, strict=True)))
             if len(d):
                 yield row(int(d[0] % buckets), KNOWN, d, s, e - s, s, data[:0])
-            places = gram_places(sums, at, grams, least)
             for bucket, some in dealt(grams):
                 yield row(bucket, FRAGMENTS, doc[some], start[some], size[some], places[some], data[ranges(at[some], size[some])])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in groups(batches, ["bucket"]):
-            rows, kinds = [unpacked(x.as_py()) for x in t["body"]], t["kind"].to_pylist()
-            parts = [[np.concatenate(x) for x in zip(*[r for r, k in zip(rows, kinds, strict=True) if k == kind], strict=True)]
+            kinds = t["kind"].to_numpy()
+            parts = [[np.concatenate(x) for x in zip(*(unpacked(x.as_py()) for x in t["body"].filter(pa.array(kinds == kind))), strict=True)]
                      or [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64), np.zeros(0, np.uint8)]
                      for kind in (KNOWN, FRAGMENTS, HASHES)]
             docs, starts, sizes = parts[KNOWN][:3]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,18 @@ def test_fragments_of_a_common_gram_are_dealt_out(spark, monkeypatch):
     assert got == plain_removal({i: (t or "").encode() for i, t in texts.items()}, 50)
 
 
+def test_cutting_takes_little_memory():
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 123, 4000, np.uint8).tobytes().decode() for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(500)), "text": texts})
+    tracemalloc.start()
+    cut = list(repeats.cut_texts(batch, 50, np.zeros(0, np.uint64)))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(int((part[3] - 49).sum()) for part in cut) == 500 * (4000 - 49)  # each window lies in one fragment
+    assert most < 20 * 2_000_000
+
+
 def shingle_sets(texts):
     sets = {}
     for i, t in texts.items():
