@@ -12,7 +12,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ _WORD = np.uint64(32)
 _CACHED_WORDS = 1_000_000
 #: Letters from here on may be newer than a tokenizer's tables.
 _RARE_LETTERS = "\u0500"
+#: Which bytes are marks that no token shares with a letter; apostrophes and what special tokens are made of are not.
+_MARKS = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;=?@'))
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 #: How byte-level vocabularies write bytes: printed characters stand for themselves, the others follow from 256 on.
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTED)}
@@ -67,18 +69,24 @@ class FrequencyTable:
         table.slot = np.repeat(np.arange(len(symbols), dtype=np.uint32), scaled)
         return table
 
+    @cached_property
+    def place(self) -> np.ndarray:
+        """Where each token stands among the symbols."""
+        place = np.zeros(int(self.symbols.max(initial=0)) + 1, np.uint32)
+        place[self.symbols] = np.arange(len(self.symbols))
+        return place
+
     def encode(self, tokens: np.ndarray) -> bytes:
         """Lane states and words of one block; lane k has tokens k, k + LANES, ..."""
-        at = np.searchsorted(self.symbols, tokens)
-        at = np.concatenate([at, np.full(-len(at) % LANES, self.scaled.argmax())]).reshape(-1, LANES)
+        at = self.place[tokens]
+        at = np.concatenate([at, np.full(-len(at) % LANES, self.scaled.argmax(), at.dtype)]).reshape(-1, LANES)[::-1]
+        sizes, first = self.scaled[at], self.first[at]
         state, words = np.full(LANES, 1 << 32, np.uint64), []
-        for row in at[::-1]:
-            f = self.scaled[row]
-            full = state >= f << np.uint64(64 - SCALE)
+        for f, most, gap, low in zip(sizes, sizes << np.uint64(64 - SCALE), np.uint64(1 << SCALE) - sizes, first, strict=True):
+            full = state >= most
             words.append(state[full].astype(np.uint32))
             state = np.where(full, state >> _WORD, state)
-            whole, rest = np.divmod(state, f)
-            state = (whole << np.uint64(SCALE)) + rest + self.first[row]
+            state += state // f * gap + low  # the quotient moves up by SCALE bits, the rest stays
         return state.tobytes() + b"".join(w.tobytes() for w in reversed(words))
 
     def decode(self, data: bytes, n: int) -> np.ndarray:
@@ -116,8 +124,8 @@ def read_frame(data: memoryview, at: int, kind: bytes) -> tuple[list[memoryview]
 
 
 class WordEncoder:
-    """Token ids of texts from a tokenizer whose tokens hold no white space and never both a letter and a
-    comma or full stop, and which lower-cases.
+    """Token ids of texts from a tokenizer whose tokens hold no white space and never both a letter and one
+    of the marks ``!"#$%&()*+,-./:;=?@``, and which lower-cases.
 
     Distinct words are encoded once; the words that a task met last are kept.  Ids take two bytes if
     the vocabulary allows it.
@@ -134,19 +142,22 @@ class WordEncoder:
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def run_of_letters(self, word: str) -> str | None:
-        """A word as the model reads it, if it is one run of common letters, which the model cuts up by itself."""
-        if word.isascii():
-            return word.lower() if word.isalpha() else None
-        if not word.isalpha() or max(word) >= _RARE_LETTERS:
-            return None
-        word = self.tokenizer.normalizer.normalize_str(word)
-        return word.encode().decode("latin-1").translate(_BYTE_LETTERS) if word.isalpha() else None
+    def runs_of_letters(self, words: list[str]) -> list[str | None]:
+        """Words as the model reads them, if they are one run of common letters, which the model cuts up by itself."""
+        found = [w.lower() if w.isascii() and w.isalpha() else None for w in words]
+        other = [k for k, w in enumerate(words) if not w.isascii() and w.isalpha() and max(w) < _RARE_LETTERS]
+        for at in range(0, len(other), 1000):
+            some = other[at:at + 1000]
+            read = self.tokenizer.normalizer.normalize_str(" ".join(words[k] for k in some))
+            letters = read.encode().decode("latin-1").translate(_BYTE_LETTERS).split(chr(_BYTE_LETTERS[32]))
+            for k, w, own in zip(some, read.split(" "), letters, strict=True):
+                found[k] = own if w.isalpha() else None
+        return found
 
     def learn(self, words: list[bytes]) -> None:
         kind, plain, odd = "H" if self.kind.itemsize == 2 else "I", [], []
-        for w in words:
-            if letters := self.run_of_letters(w.decode()):
+        for w, letters in zip(words, self.runs_of_letters([w.decode() for w in words]), strict=True):
+            if letters:
                 self.known[w] = array(kind, [t.id for t in self.model.tokenize(letters)]).tobytes()
             else:
                 (odd if b"\x01" in w else plain).append(w)
@@ -164,8 +175,10 @@ class WordEncoder:
         data, ends = text_bytes(texts)
         space = (data == 32) | ((data >= 9) & (data <= 13))
         letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+        # the second bytes of the letters from U+00C0 to U+00FF, without the signs for times and divided by
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] & 0xDF != 0x97)
         new = np.zeros(len(data) + 1, bool)
-        new[1:-1] = ~space[1:] & space[:-1] | letter[:-1] & ((data[1:] == 44) | (data[1:] == 46))
+        new[1:-1] = ~space[1:] & space[:-1] | letter[:-1] & _MARKS[data[1:]]
         new[ends] = True
         start = np.flatnonzero(new)
         words = pa.LargeBinaryArray.from_buffers(
@@ -213,13 +226,25 @@ def token_ids(n: pa.Scalar, ids: pa.Scalar) -> np.ndarray:
 def count_tokens(tokens: DataFrame) -> FrequencyTable:
     """Frequencies over all rows; the table is as large as the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+        total, parts, held = np.zeros(0, np.int64), [], 0
+
+        def add() -> None:
+            nonlocal total, held
+            n = np.bincount(np.concatenate(parts))
+            if len(n) > len(total):
+                total, n = n, total
+            total[:len(n)] += n
+            parts.clear()
+            held = 0
+
         for b in batches:
             for size, ids in zip(b["n"], b["ids"], strict=True):
-                n = np.bincount(token_ids(size, ids))
-                if len(n) > len(total):
-                    total, n = n, total
-                total[:len(n)] += n
+                parts.append(token_ids(size, ids))
+                held += len(parts[-1])
+                if held >= BLOCK_TOKENS:
+                    add()
+        if parts:
+            add()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
     rows = (tokens.select("n", "ids").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))

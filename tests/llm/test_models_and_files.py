@@ -48,6 +48,13 @@ def test_words_have_the_ids_of_the_whole_tokenizer():
     assert got == encoder.ids(words)
 
 
+def test_words_before_marks_are_learned_once():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["alpha! alpha? alpha;alpha%%% alpha café: café) café", "a<|endoftext|>!b ×, a×! a÷- it's! it!'s é\u0301, A\u0301."]
+    assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(pa.array(texts))] == encoder.ids(texts)
+    assert {w for w in encoder.known if w.startswith((b"alpha", b"caf"))} == {b"alpha", "café".encode()}
+
+
 def test_archives_read_back(spark):
     pages = [(i, f"http://a.example/{i} b", t) for i, t in enumerate([*TEXTS, *TEXTS[:3]])] + [(99, None, "x"), (None, "u", "x")]
     folder = web_archive.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
